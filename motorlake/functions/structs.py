@@ -1,0 +1,13 @@
+"""Helpers for composite values."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(expression: Column) -> Column:
+    """The expression, evaluated once per row however many later filters use it.
+
+    Spark pushes a filter below a projection by copying the projected expression into every use, which would parse a
+    line or a message once per tested field. It does not push filters through a generator.
+    """
+    return F.explode_outer(F.array(expression))
