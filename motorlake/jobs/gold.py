@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.jobs.concurrency import run_together
 from motorlake.operators.audits import count_where, require_key, stack
 from motorlake.operators.scd2 import Dimension, merge_snapshot, open_versions
 from motorlake.plans.star import POLICYHOLDER, VEHICLE, claims_fact, snapshot, telemetry_fact
@@ -67,10 +68,13 @@ def load_star(
     gather_days: bool = True,
 ) -> None:
     """Load both dimensions from silver policies and replace both facts. Repeating the load changes nothing."""
-    load_policyholders(warehouse, policies, as_of)
-    vehicles = load_dimension(warehouse, policies, VEHICLE, as_of)
-    warehouse.replace(FACT_CLAIMS, claims_fact(claims, vehicles))
-    store_by_day(warehouse, FACT_TELEMATICS, readings, gather_days)
+
+    def load_book() -> DataFrame:
+        load_policyholders(warehouse, policies, as_of)
+        vehicles = load_dimension(warehouse, policies, VEHICLE, as_of)
+        return warehouse.replace(FACT_CLAIMS, claims_fact(claims, vehicles))
+
+    run_together(warehouse.spark, load_book, lambda: store_by_day(warehouse, FACT_TELEMATICS, readings, gather_days))
 
 
 def star_report(warehouse: Warehouse) -> DataFrame:

@@ -21,7 +21,7 @@ REPAIRED_HISTORY, UNREPAIRABLE = "repaired_vehicle_history", "unrepairable_polic
 def validate_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Store the rows that may be merged and, with their reason, those that may not. Returns the counts per extract."""
     accepted = warehouse.replace(ACCEPTED_EXTRACTS, accepted_rows(extracts))
-    rejected = warehouse.replace(REJECTED_EXTRACTS, rejected_rows(extracts))
+    rejected = warehouse.replace(REJECTED_EXTRACTS, rejected_rows(extracts, accepted))
     return validation_report(extracts, accepted, rejected)
 
 

@@ -5,12 +5,13 @@ Stages hand over only through stored tables, so each can run alone, and any can
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.times import as_utc
+from motorlake.jobs.concurrency import run_together
 from motorlake.jobs.gold import STAR_TABLES, load_star
 from motorlake.operators.audits import stack
 from motorlake.plans.claims import derive_claims
@@ -38,6 +39,11 @@ class Night:
     fleet: Fleet = Fleet()
     fill_values: Mapping[str, float] = field(default_factory=FROZEN_MEDIANS.copy)
 
+    @property
+    def day(self) -> date:
+        """The UTC date of the run."""
+        return as_utc(self.as_of).date()
+
     @property
     def run_id(self) -> str:
         """The name of the run in the run log."""
@@ -77,22 +83,31 @@ def unfinished_stages(warehouse: Warehouse, night: Night) -> tuple[str, ...]:
 def bronze_stage(warehouse: Warehouse, policies: DataFrame, telemetry: DataFrame) -> None:
     """Replace both bronze tables. A source that lacks a column fails before anything is written."""
     raw_policies, raw_telemetry = keyed_policies(policies), conform(telemetry, RAW_TELEMETRY)
-    warehouse.replace(BRONZE_POLICIES, type_policies(raw_policies))
-    warehouse.replace(BRONZE_READINGS, conform_readings(raw_telemetry))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(BRONZE_POLICIES, type_policies(raw_policies)),
+        lambda: warehouse.replace(BRONZE_READINGS, conform_readings(raw_telemetry)),
+    )
 
 
 def silver_stage(warehouse: Warehouse, night: Night) -> None:
     """Replace both silver tables from bronze."""
-    today = as_utc(night.as_of).date()
-    warehouse.replace(SILVER_POLICIES, clean_policies(warehouse.read(BRONZE_POLICIES), today, night.fill_values))
-    warehouse.replace(SILVER_READINGS, clean_readings(warehouse.read(BRONZE_READINGS)))
+    policies, readings = map(warehouse.read, BRONZE_TABLES)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(SILVER_POLICIES, clean_policies(policies, night.day, night.fill_values)),
+        lambda: warehouse.replace(SILVER_READINGS, clean_readings(readings)),
+    )
 
 
 def generate_stage(warehouse: Warehouse, night: Night) -> None:
     """Replace the claim events and the synthetic fleet from silver."""
     policies, observed = warehouse.read(SILVER_POLICIES), ordinary(warehouse.read(SILVER_READINGS))
-    warehouse.replace(CLAIM_EVENTS, derive_claims(policies, as_utc(night.as_of).date(), night.seed))
-    warehouse.replace(SYNTHETIC_FLEET, synthesize_fleet(observed, night.as_of, night.seed, night.fleet))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(CLAIM_EVENTS, derive_claims(policies, night.day, night.seed)),
+        lambda: warehouse.replace(SYNTHETIC_FLEET, synthesize_fleet(observed, night.as_of, night.seed, night.fleet)),
+    )
 
 
 def gold_stage(warehouse: Warehouse, night: Night) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.operators.audits import counts_by, stack
-from motorlake.operators.joins import join_salted
+from motorlake.operators.joins import join_small
 from motorlake.operators.scd2 import mark_changes
 from motorlake.plans.policies import clean_policies, type_policies
 from motorlake.plans.star import POLICYHOLDER, VEHICLE, people
@@ -19,15 +19,23 @@ NULL_KEY, CONFLICT = "null_key", "conflict"
 
 
 def accepted_rows(extracts: DataFrame) -> DataFrame:
-    """One row per policy and extract, leaving out rows without a key and keys whose rows disagree."""
-    sound = _extremes(extracts).where("least = greatest")
-    return sound.select("policy_id", "least.*", EXTRACT)
+    """One row per policy and extract, leaving out rows without a key and keys whose rows disagree.
 
+    A key's rows are all equal exactly when its least and greatest are, and those can be found before the shuffle.
+    """
+    row = F.struct(*KEYLESS_POLICIES.names)
+    keys = extracts.where("policy_id IS NOT NULL").groupBy(*EXTRACT_KEY)
+    extremes = keys.agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
+    return extremes.where("least = greatest").select("policy_id", "least.*", EXTRACT)
 
-def rejected_rows(extracts: DataFrame) -> DataFrame:
-    """The distinct rows that ``accepted_rows`` leaves out, each with its ``reason``."""
-    disputed = _extremes(extracts).where("least != greatest").select(*EXTRACT_KEY)
-    conflicting = join_salted(extracts.where("policy_id IS NOT NULL"), disputed, EXTRACT_KEY, "left_semi")
+
+def rejected_rows(extracts: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The distinct rows that were not accepted, each with its ``reason``."""
+    keyed = extracts.where("policy_id IS NOT NULL")
+    repeated = keyed.groupBy(*EXTRACT_KEY).count().where("count > 1")
+    settled = accepted.select(*EXTRACT_KEY, F.lit(True).alias("settled"))
+    disputed = repeated.join(settled, EXTRACT_KEY, "left").where("settled IS NULL").select(*EXTRACT_KEY)
+    conflicting = join_small(keyed, disputed, EXTRACT_KEY, "left_semi")
     rejected = extracts.where("policy_id IS NULL").unionByName(conflicting).select(*POLICY_EXTRACTS.names).distinct()
     return rejected.withColumn("reason", F.when(F.isnull("policy_id"), NULL_KEY).otherwise(CONFLICT))
 
@@ -67,10 +75,3 @@ def change_report(extracts: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("dimension").orderBy(EXTRACT).rowsBetween(Window.unboundedPreceding, -1)
     known = F.zeroifnull(F.sum("new_keys").over(earlier))
     return counts.withColumn("absent_keys", known - F.col("changed_keys") - F.col("unchanged_keys"))
-
-
-def _extremes(extracts: DataFrame) -> DataFrame:
-    """The least and greatest row per key and extract. They are equal exactly when all its rows are."""
-    row = F.struct(*KEYLESS_POLICIES.names)
-    keys = extracts.where("policy_id IS NOT NULL").groupBy(*EXTRACT_KEY)
-    return keys.agg(F.min(row).alias("least"), F.max(row).alias("greatest"))

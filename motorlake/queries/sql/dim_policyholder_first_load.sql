@@ -1,7 +1,8 @@
 -- uses: silver_policies
 WITH spelt AS (
     -- From ten million on, Spark writes a double as 1.24E7.
-    SELECT *, list_transform([income, home_val, yoj], lambda number: if(abs(number) < 1e7, number::VARCHAR,
+    SELECT *, list_transform([income, home_val, yoj], lambda number: if(
+        abs(number) < 1e7, if(number = 0, 0, number)::VARCHAR,
         regexp_replace(printf('%.14E', number), '(\.\d+?)0*E\+0?', '\1E'))) AS doubles
     FROM silver_policies
 )

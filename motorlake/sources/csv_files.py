@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from motorlake.operators.joins import join_small
 from motorlake.sources.staging import stage
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Well-formed CSV files with a header, in a declared schema or with inferred types. A bad line is an error."""
-    return spark.read.csv(path, schema, header=True, inferSchema=schema is None, escape='"', mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """Well-formed CSV files with a header. A bad line is an error.
+
+    All columns are text, ready for ``conform``, unless their types are to be inferred in an extra pass.
+    """
+    return spark.read.csv(path, header=True, inferSchema=infer_types, escape='"', mode="FAILFAST")
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from motorlake.schemas import INPUT_TABLES, SOURCE_NAMES
 from motorlake.sources import files
 
+# By default the file source would pass over a file that is a week older than the newest one.
+STREAM_OPTIONS = {"ignoreMissingFiles": "true", "maxFileAge": "36500d"}
+
 
 class MissingColumnError(ValueError):
     """A source lacks columns that its schema declares."""
@@ -50,7 +53,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).options(ignoreMissingFiles="true", **options).parquet(path)
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS | options).parquet(path)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

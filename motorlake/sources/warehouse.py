@@ -24,6 +24,9 @@ class Warehouse:
         self.location = files.qualified(spark, str(location))
         self.platform = platform
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, self.location])
+        bound_to = files.qualified(spark, spark.catalog.getDatabase(namespace).locationUri)
+        if bound_to != self.location:
+            raise ValueError(f"the namespace {namespace} already belongs to {bound_to}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
