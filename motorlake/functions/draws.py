@@ -18,7 +18,7 @@ def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
     return F.shiftrightunsigned(bits, 64 - MANTISSA_BITS) * 2.0**-MANTISSA_BITS
 
 
-def uniform_below(bound: int, seed: int, purpose: str, *key: Column | str) -> Column:
+def uniform_below(bound: Column | int, seed: int, purpose: str, *key: Column | str) -> Column:
     """A uniform draw from the integers 0 to ``bound - 1``."""
     return F.floor(uniform(seed, purpose, *key) * bound)
 

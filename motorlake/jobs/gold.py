@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.jobs.concurrency import run_together
+from motorlake.concurrency import run_together
 from motorlake.operators.audits import count_where, require_key, stack
 from motorlake.operators.scd2 import Dimension, merge_snapshot, open_versions
 from motorlake.plans.star import POLICYHOLDER, VEHICLE, claims_fact, snapshot, telemetry_fact

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from motorlake.jobs.gold import store_by_day
 from motorlake.operators.audits import counts_by
 from motorlake.operators.joins import join_small
+from motorlake.plans.readings import unseen_readings
 from motorlake.plans.star import telemetry_fact
-from motorlake.schemas import READINGS
 from motorlake.sources.staging import stage
 from motorlake.sources.warehouse import Warehouse
 
@@ -26,8 +26,7 @@ def merge_live_readings(warehouse: Warehouse, live: DataFrame) -> DataFrame:
     offered = stage(telemetry_fact(live))
     dates = offered.select("event_date").distinct()
     known = join_small(warehouse.read(ALL_READINGS), dates, ["event_date"], "left_semi")
-    same_reading = [offered[name].eqNullSafe(known[name]) for name in READINGS.names]
-    inserted = stage(offered.join(known, same_reading, "left_anti"))
+    inserted = stage(unseen_readings(offered, known))
     stored = warehouse.append(ALL_READINGS, inserted.hint("rebalance", "event_date"))
     return counts_by("event_date", offered=offered, inserted=inserted, rows_after=stored).selectExpr(
         "event_date",

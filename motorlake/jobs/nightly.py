@@ -10,8 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.concurrency import run_together
 from motorlake.functions.times import as_utc
-from motorlake.jobs.concurrency import run_together
 from motorlake.jobs.gold import STAR_TABLES, load_star
 from motorlake.operators.audits import stack
 from motorlake.plans.claims import derive_claims

@@ -4,17 +4,23 @@ Both are Spark ML pipelines that start from silver policies, so a stored model s
 Categories are hashed: the model's size does not depend on the data, and null or unseen values need no special case.
 """
 
+import logging
+import math
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.numbers import is_finite
-from motorlake.operators.audits import require
+
+log = logging.getLogger(__name__)
 
 COUNTS = ("kidsdriv", "homekids", "yoj", "travtime", "tif", "mvr_pts", "car_age", "age")
 SKEWED = ("income", "home_val", "bluebook", "oldclaim", "clm_freq")
@@ -24,6 +30,8 @@ HASHED_FEATURES = 512
 COUNT_LIMIT, MONEY_LIMIT = 150, 1e9
 MIDDLE_AGE = 45
 PROPENSITY_PENALTY, SEVERITY_PENALTY = 0.02, 0.01
+# The cost that is assumed for a book in which nobody has claimed yet.
+PRIOR_AMOUNT = 5_000.0
 # One policy in this many is kept from training, to measure the models on.
 HOLD_OUT_EVERY = 5
 
@@ -40,7 +48,7 @@ def with_amount_label(policies: DataFrame) -> DataFrame:
 
 def fit_propensity(labelled: DataFrame) -> PipelineModel:
     """A ridge logistic regression, fitted on the labelled policies that are not held out."""
-    return _fit(labelled, LogisticRegression(regParam=PROPENSITY_PENALTY, probabilityCol="chances"))
+    return _fit(labelled, LogisticRegression(regParam=PROPENSITY_PENALTY, probabilityCol="chances"), prior=[0.0, 1.0])
 
 
 def score_propensity(model: PipelineModel, policies: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def propensity_metrics(scored: DataFrame) -> DataFrame:
 def fit_severity(labelled: DataFrame) -> PipelineModel:
     """A ridge regression of the log amount. It predicts the median cost, which has the least absolute error."""
     logs = labelled.where(is_finite("label")).withColumn("label", F.log("label"))
-    return _fit(logs, LinearRegression(regParam=SEVERITY_PENALTY, solver="normal"))
+    return _fit(logs, LinearRegression(regParam=SEVERITY_PENALTY, solver="normal"), prior=[math.log(PRIOR_AMOUNT)])
 
 
 def score_severity(model: PipelineModel, policies: DataFrame) -> DataFrame:
@@ -95,7 +103,8 @@ def _numeric_features() -> dict[str, str]:
     return features | {"age_squared": f"pow({features['age_clamped']} - {MIDDLE_AGE}, 2)"}
 
 
-def _fit(labelled: DataFrame, estimator: Estimator) -> PipelineModel:
+def _fit(labelled: DataFrame, estimator: Estimator, prior: Sequence[float]) -> PipelineModel:
+    """Where there is nothing to learn from, the ``prior`` labels give a model that predicts one value for all."""
     numbers = _numeric_features()
     derived = ", ".join(f"{sql} AS {name}" for name, sql in numbers.items())
     derive = SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__")
@@ -104,7 +113,11 @@ def _fit(labelled: DataFrame, estimator: Estimator) -> PipelineModel:
     training = labelled.where("label IS NOT NULL AND NOT held_out")
     examples = encode.transform(derive.transform(training)).select("label", "features").persist()
     try:
-        require(not examples.isEmpty(), "there are labelled policies to learn from")
-        return PipelineModel([derive, encode, estimator.fit(examples)])
+        if not examples.isEmpty():
+            return PipelineModel([derive, encode, estimator.fit(examples)])
     finally:
         examples.unpersist()
+    log.warning("there are no labelled policies to learn from; %s falls back to its prior", type(estimator).__name__)
+    blanks = [(label, Vectors.sparse(HASHED_FEATURES, {})) for label in prior]
+    constant = estimator.fit(examples.sparkSession.createDataFrame(blanks, examples.columns))
+    return PipelineModel([derive, encode, constant])

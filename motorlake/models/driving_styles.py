@@ -1,10 +1,13 @@
 """Driving styles: k-means clusters of devices by their usual speed, revs and throttle."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.concurrency import run_together
 from motorlake.operators.statistics import exact_mean
 from motorlake.plans.driving import channel_value
 from motorlake.sources.tables import literal_rows
@@ -34,7 +37,8 @@ def fit_styles(habits: DataFrame, styles: int = STYLES, seed: int = 0) -> DataFr
     if devices:
         points = habits.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
         starts = (KMeans(k=styles, seed=seed + start, tol=0.0, maxIter=MOST_ITERATIONS) for start in range(STARTS))
-        best = min((start.fit(points) for start in starts), key=lambda fit: fit.summary.trainingCost)
+        fits = run_together(habits.sparkSession, *(partial(start.fit, points) for start in starts))
+        best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
     rows = [(number, centre, means, deviations) for number, centre in enumerate(centres, start=1)]
     return literal_rows(habits.sparkSession, rows, MODEL)

@@ -1,10 +1,10 @@
-"""Joins of many rows to a table of few rows per key, where one key may hold a large share of the rows."""
+"""Joins that avoid shuffling a large table where they can, and stay balanced when one key holds much of it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
@@ -15,6 +15,9 @@ HOT_ROWS = 1_000
 # So many of the heaviest keys are split. Any other key holds less than one part in this many of all rows.
 HOT_KEYS = 10_000
 
+# The most 64-bit words that a prefilter broadcasts; with their numbers they take 32 MB.
+FILTER_WORDS = 2**21
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -74,3 +77,27 @@ def join_salted(
     salted = hot.mark(rows).withColumn("_salt", salt).drop("_hot_rows")
     copies = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_hot_rows")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def prefilter(rows: DataFrame, partner: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Keep all rows whose keys occur in ``partner`` and few others, so that an exact step after it shuffles little.
+
+    This is a Bloom filter with one hash. Its size is bounded whatever the partner's: it only gets less selective.
+    """
+    if [kind for _, kind in rows.select(*keys).dtypes] != [kind for _, kind in partner.select(*keys).dtypes]:
+        raise TypeError("keys of different types hash differently")
+    digest = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)), F.pmod(digest, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    words = partner.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], near: Sequence[Column | str] = ()) -> DataFrame:
+    """The rows whose keys, nulls being equal, a much larger stored table lacks.
+
+    Only the stored rows that may share ``near`` with one of them are shuffled. That is a coarser form of the keys,
+    with fewer values; by default, the keys themselves.
+    """
+    nearby = prefilter(stored, rows, near or keys).select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
+    return rows.join(nearby, [F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys], "left_anti")

@@ -28,13 +28,18 @@ def segment_report(feed: DataFrame, silver_policies: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("policy_id", "urbanicity")).alias("lowest"), *totals)
     )
     area = F.when(F.isnotnull("person_id"), F.min("lowest").over(Window.partitionBy("person_id"))["urbanicity"])
-    grain = F.when(F.grouping("urbanicity") == 1, "total").when(F.grouping("car_type") == 1, "area").otherwise("segment")
-    rolled = per_holder.withColumn("urbanicity", area).rollup("urbanicity", "car_type").agg(grain.alias("grain"), *totals)
+    grain = (
+        F.when(F.grouping("urbanicity") == 1, "total").when(F.grouping("car_type") == 1, "area").otherwise("segment")
+    )
+    segments = per_holder.withColumn("urbanicity", area)
+    rolled = segments.rollup("urbanicity", "car_type").agg(grain.alias("grain"), *totals)
     # A rollup of no rows has no total, so one is supplied.
     total = feed.sparkSession.sql("SELECT 'total' AS grain")
     report = rolled.unionByName(total, allowMissingColumns=True).groupBy("grain", "urbanicity", "car_type").agg(*totals)
-    return report.withColumns(
-        {"claims_per_policy": F.try_divide("claims", "policies"), "cost_per_policy": F.try_divide("claim_total", "policies")}
+    return report.select(
+        "*",
+        F.try_divide("claims", "policies").alias("claims_per_policy"),
+        F.try_divide("claim_total", "policies").alias("cost_per_policy"),
     )
 
 

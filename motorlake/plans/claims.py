@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.draws import uniform, uniform_below
@@ -23,7 +23,7 @@ def derive_claims(policies: DataFrame, as_of: date, seed: int) -> DataFrame:
     its own row before it is expanded: there is one scan and no shuffle.
     """
 
-    def weight(slot):
+    def weight(slot: Column) -> Column:
         return uniform(seed, "weight", "policy_id", slot) ** 2 + LEAST_WEIGHT
 
     past, has_current = F.greatest("clm_freq", F.lit(0)), F.col("claim_flag") == 1
@@ -35,10 +35,10 @@ def derive_claims(policies: DataFrame, as_of: date, seed: int) -> DataFrame:
     )
     slot = F.col("slot")
 
-    def by_kind(current, historical):
+    def by_kind(current: object, historical: object) -> Column:
         return F.when(slot == 0, current).otherwise(historical)
 
-    days_ago = by_kind(*(uniform_below(days, seed, "date", "policy_id", slot) for days in (CURRENT_DAYS, HISTORICAL_DAYS)))
+    days_ago = uniform_below(by_kind(CURRENT_DAYS, HISTORICAL_DAYS), seed, "date", "policy_id", slot)
     share = F.col("oldclaim") * (weight(slot) / F.col("total_weight"))
     return slots.select(
         "person_id",

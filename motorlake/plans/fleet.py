@@ -42,7 +42,8 @@ def synthesize_fleet(observed: DataFrame, as_of: datetime, seed: int, fleet: Fle
     channels = value_profile(observed, ["pid"]).join(bands, "pid", "left")
     # Rounding keeps order, so clamping to the rounded range equals rounding after the clamp.
     channels = channels.withColumns({bound: F.round(bound, DECIMALS) for bound in ("min_val", "max_val")})
-    slots = _per_device(channels, fleet).withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(fleet.readings_per_pid))))
+    series = _per_device(channels, fleet)
+    slots = series.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(fleet.readings_per_pid))))
 
     drawn = F.col("mean_val") + F.col("std_val") * standard_normal(seed, "value", "series", "slot")
     rounded = F.rint(drawn * 10**DECIMALS) / 10**DECIMALS + 0.0

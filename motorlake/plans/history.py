@@ -1,6 +1,6 @@
 """Reading, auditing and repairing stored vehicle history, which earlier loads may have damaged in any way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
 
@@ -14,9 +14,10 @@ from motorlake.operators.intervals import with_best_interval
 from motorlake.operators.ordered import KeyOrder, after, before
 from motorlake.plans.claims import distinct_claims
 from motorlake.plans.star import VEHICLE
-from motorlake.schemas import STRING, VEHICLE_HISTORY
+from motorlake.schemas import DOUBLE, STRING, VEHICLE_HISTORY, schema_of
 
 POLICY = ["policy_id"]
+ATTRIBUTE_CHANGE = schema_of(attribute=STRING, old_text=STRING, new_text=STRING, old_number=DOUBLE, new_number=DOUBLE)
 # The dates of one pass over the history are bits of a positive 64-bit number.
 DATES_PER_PASS = 62
 
@@ -30,11 +31,11 @@ def attribute_changes(history: DataFrame) -> DataFrame:
     """One row per tracked attribute that differs from the policy's previous version, with its old and new value."""
 
     def change(name: str) -> Column:
-        sides = {"old": F.col("previous")[name], "new": F.col(name)}
+        old, new = F.col("previous")[name], F.col(name)
+        no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
         is_text = VEHICLE_HISTORY[name].dataType == STRING
-        texts = (F.lit(value if is_text else None).cast("string").alias(f"{side}_text") for side, value in sides.items())
-        numbers = (F.lit(None if is_text else value).cast("double").alias(f"{side}_number") for side, value in sides.items())
-        return F.when(~sides["old"].eqNullSafe(sides["new"]), F.struct(F.lit(name).alias("attribute"), *texts, *numbers))
+        values = (old, new, no_number, no_number) if is_text else (no_text, no_text, old, new)
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(name), *values).cast(ATTRIBUTE_CHANGE))
 
     later = _in_sequence(history, _by_start(history)).where("previous IS NOT NULL")
     changes = later.withColumn("change", F.explode(F.array(*map(change, VEHICLE.tracked)))).where("change IS NOT NULL")
@@ -67,7 +68,7 @@ def integrity_report(history: DataFrame) -> DataFrame:
     order = KeyOrder(history, POLICY, [start, end.isNull(), end, version_no], span=first_midnight(start))
     placed = order.scan(spells, earlier=before(F.sum, copies), next_start=after(F.min, start))
 
-    def count_successions(faulty) -> Column:
+    def count_successions(faulty: Callable[[Column], Column]) -> Column:
         """Each copy of a spell but the last is followed by the spell itself, and the last one by the next spell."""
         return F.sum(F.when(faulty(start), copies - 1).otherwise(0) + is_true(faulty(F.col("next_start"))).cast("long"))
 
@@ -112,7 +113,8 @@ def _book_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     start, end = first_midnight(F.col("effective_start")), first_midnight(F.col("effective_end"))
     valid = F.expr(f"{dates_before('high')} & ~{dates_before('low')}")
     versions = history.withColumns({"low": start, "high": end}).withColumn("valid", valid)
-    contested = KeyOrder(history, POLICY, _precedence(), span=-start).scan(versions, taken=before(F.bit_or, F.col("valid")))
+    best_first = KeyOrder(history, POLICY, _precedence(), span=-start)
+    contested = best_first.scan(versions, taken=before(F.bit_or, F.col("valid")))
     patterns = contested.groupBy("car_type", F.expr("valid & ~zeroifnull(taken) AS won")).agg(
         F.count("*").alias("policies"), F.sum(finite_or_null(F.col("bluebook"))).alias("insured_value")
     )

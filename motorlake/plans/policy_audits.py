@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.numbers import is_true
@@ -65,18 +65,17 @@ def grain_report(raw: DataFrame) -> DataFrame:
         .groupBy("person_id", *tracked)
         .agg(F.sum("policies").alias("policies"), F.count("*").alias("distinct_policies"))
     )
-    differing = (F.expr(f"IF(min({c}) != max({c}) OR count({c}) BETWEEN 1 AND count(*) - 1, '{c}', NULL)") for c in tracked)
     people = variants.groupBy("person_id").agg(
         F.sum("policies").alias("policies"),
         F.sum("distinct_policies").alias("distinct_policies"),
         F.count("*").alias("person_variants"),
-        F.concat_ws(",", *differing).alias("differing_columns"),
+        F.concat_ws(",", *(F.when(_varies(name), name) for name in tracked)).alias("differing_columns"),
     )
     return people.where("policies >= 2")
 
 
 def rule_violations(raw: DataFrame) -> DataFrame:
-    """One row per policy and ``rule_name`` that it breaks, among the rules that cleaning and claim derivation assume."""
+    """One row per policy and ``rule_name`` that it breaks, among those that cleaning and claim derivation assume."""
     money_texts = sum(F.isnotnull(name).cast("int") for name in MONEY_COLUMNS)
     bronze = type_policies(raw.withColumn("_money_texts", money_texts))
     flag, amount, count, total = map(F.col, ("claim_flag", "clm_amt", "clm_freq", "oldclaim"))
@@ -94,3 +93,8 @@ def rule_violations(raw: DataFrame) -> DataFrame:
     }
     broken = F.array(*(F.when(breaks, name) for name, breaks in rules.items()))
     return bronze.select("policy_id", F.explode(broken).alias("rule_name")).where("rule_name IS NOT NULL")
+
+
+def _varies(column: str) -> Column:
+    """An aggregate: whether the column has more than one value, null being one."""
+    return F.expr(f"min({column}) != max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1")

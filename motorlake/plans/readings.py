@@ -5,8 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.numbers import null_outside
+from motorlake.functions.numbers import floor_div, null_outside
 from motorlake.functions.parsing import is_sensor_value, parse_epoch_seconds
+from motorlake.functions.times import HOUR_MS
+from motorlake.operators.joins import unseen
 from motorlake.operators.statistics import OUTLIER_SIGMAS, flag_outliers
 from motorlake.schemas import READINGS
 from motorlake.sources.staging import stage
@@ -14,7 +16,8 @@ from motorlake.sources.staging import stage
 # Channel names with a meaning of their own. A position report holds "lat,lon,alt".
 UNNAMED = "PIDNameNotAvailable"
 POSITION = "POSITION"
-LATITUDE, LONGITUDE, ALTITUDE = POSITION_PARTS = ("POSITION_LAT", "POSITION_LON", "POSITION_ALT")
+LATITUDE, LONGITUDE, ALTITUDE = "POSITION_LAT", "POSITION_LON", "POSITION_ALT"
+POSITION_PARTS = (LATITUDE, LONGITUDE, ALTITUDE)
 SPEED = "VEHICLE_SPEED"
 
 LOWEST_ALARM_CLASS, HIGHEST_ALARM_CLASS = 0, 4
@@ -58,6 +61,11 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
     return readings.select(*READINGS.names).distinct().withColumn("alarm_class", valid_alarm_class())
 
 
+def unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """The readings that are not stored yet. Only the stored hours in which their devices report are compared."""
+    return unseen(readings, stored, READINGS.names, near=["device_id", floor_div(F.col("event_ms"), HOUR_MS)])
+
+
 def clean_readings(readings: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
     """Silver: deduplicate, then add ``value_outlier`` against each channel's own values. Outliers stay.
 

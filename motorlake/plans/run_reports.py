@@ -15,7 +15,8 @@ def duration_comparison(runs: DataFrame) -> DataFrame:
     """The typical and the slow duration of each stage on each platform, and the platform's rank by the median."""
     micros = F.unix_micros("end_ts") - F.unix_micros("start_ts")
     seconds = floor_div(micros + HUNDREDTH_MICROS // 2, HUNDREDTH_MICROS) / 100
-    timed = runs.select(*STAGE_RUNS.names).where("end_ts >= start_ts").distinct().select(*STAGE, seconds.alias("seconds"))
+    sound = runs.select(*STAGE_RUNS.names).where("end_ts >= start_ts").distinct()
+    timed = sound.select(*STAGE, seconds.alias("seconds"))
     totals = timed.groupBy(*STAGE).agg(F.count("*").alias("runs"), F.avg("seconds").alias("mean_seconds"))
     report = totals.join(exact_percentiles(timed, STAGE, "seconds", median_seconds=50, p95_seconds=95), STAGE)
     return report.withColumn("speed_rank", F.rank().over(Window.partitionBy("layer").orderBy("median_seconds")))

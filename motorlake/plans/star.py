@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.hashing import change_hash
-from motorlake.functions.numbers import is_true
 from motorlake.functions.times import utc_date
 from motorlake.operators.joins import join_salted
 from motorlake.operators.scd2 import Dimension, current_rows
@@ -57,7 +56,7 @@ def snapshot(silver_policies: DataFrame, dimension: Dimension) -> DataFrame:
 def claims_fact(claims: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every claim row once, ``matched`` if a current vehicle version has both its policy and its person."""
     owners = current_rows(vehicles).select(*OWNERSHIP).distinct().withColumn("matched", F.lit(True))
-    return join_salted(claims, owners, OWNERSHIP).select(*CLAIM_FACT_COLUMNS, is_true(F.col("matched")).alias("matched"))
+    return join_salted(claims, owners, OWNERSHIP).select(*CLAIM_FACT_COLUMNS, F.isnotnull("matched").alias("matched"))
 
 
 def telemetry_fact(readings: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def derived_claim_events(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 
 def synthetic_fleet(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store a fleet of 500 devices that follows the observed channels, and summarise it by device, channel and class."""
+    """Store 500 devices that follow the observed channels, and summarise them by device, channel and class."""
     readings = synthesize_fleet(ordinary(Inputs(spark, data_dir).silver_readings()), AS_OF, SEED)
     return fleet_summary(target(spark, warehouse).replace(nightly.SYNTHETIC_FLEET, readings))
 

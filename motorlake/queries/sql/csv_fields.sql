@@ -1,5 +1,6 @@
 -- The lines of both CSV sets that are no headers, split into fields, with the reason to reject them if there is one.
--- Cut at its quotes, a line's pieces lie outside and inside quotes by turns; an empty inner "outside" is a doubled quote.
+-- Cut at its quotes, a line's pieces lie outside and inside quotes by turns.
+-- An empty piece between two inside ones is a doubled quote.
 WITH lines AS (
     SELECT 'policy_csv' AS source, *, 27 AS width, [1] AS bigints, [2, 4, 5, 6, 14, 17, 21, 23, 25, 26] AS ints
     FROM policy_csv

@@ -41,13 +41,19 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader_options(self) -> dict[str, str]:
-        """Start at the earliest message, and go on where retention has already removed some."""
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
+    def reader_options(self, spark: SparkSession) -> dict[str, str]:
+        """Start at the earliest message, go on where retention has removed some, and share out busy partitions."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(spark)).load())
 
     def send(self, bodies: DataFrame, publication: str) -> None:
         tag = F.struct(F.lit(TAG).alias("key"), F.lit(publication).cast("binary").alias("value"))
@@ -56,7 +62,7 @@ class KafkaTopic:
         records.write.format("kafka").options(**options).mode("append").save()
 
     def delivered(self, spark: SparkSession, publication: str) -> DataFrame:
-        records = spark.read.format("kafka").options(**self.reader_options(), includeHeaders="true").load()
+        records = spark.read.format("kafka").options(**self.reader_options(spark), includeHeaders="true").load()
         tagged = F.exists("headers", lambda tag: (tag["key"] == TAG) & (tag["value"].cast("string") == publication))
         return from_kafka_records(records.where(tagged))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +25,7 @@ class Warehouse:
         self.location = files.qualified(spark, str(location))
         self.platform = platform
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, self.location])
-        bound_to = files.qualified(spark, spark.catalog.getDatabase(namespace).locationUri)
+        bound_to = files.qualified(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
         if bound_to != self.location:
             raise ValueError(f"the namespace {namespace} already belongs to {bound_to}")
 

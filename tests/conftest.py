@@ -54,7 +54,7 @@ def rough_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, unique_name("test"), str(tmp_path / "warehouse"))
+    return Warehouse(spark, unique_name("test"), str(tmp_path / "the warehouse"))
 
 
 @pytest.fixture

@@ -32,7 +32,7 @@ TIMES = [
     "2024-04-07 03:15:00.5",
 ]
 MONEY = ["$1,2,3", "-$0", "$ 5", "5 $ 5", "1e3", "Infinity", "NaN", "($7)", "$", "12d", "$.5"]
-BIRTHS = ["29FEB00", "29FEB23", "29feb28", "01FEB24", "02FEB24", "00JAN90", "1JAN90", "01JAN1990", "01XXX90", "01JAN90 "]
+BIRTHS = [*"29FEB00 29FEB23 29feb28 01FEB24 02FEB24 00JAN90 1JAN90 01JAN1990 01XXX90".split(), "01JAN90 "]
 CATEGORIES = ["", "z_", "z_z_No", "Z_No", "a||b", "\\N", "Über", " padded "]
 BODIES = [
     b"",

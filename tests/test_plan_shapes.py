@@ -18,7 +18,8 @@ from tests.helpers import physical_plan, session_settings
 
 @pytest.fixture
 def inputs(spark, tiny_dir):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}):
+    unabridged = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}
+    with session_settings(spark, unabridged):
         yield Inputs(spark, tiny_dir)
 
 
