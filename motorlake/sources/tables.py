@@ -5,9 +5,9 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from motorlake.schemas import INPUT_TABLES, SOURCE_NAMES
+from motorlake.schemas import INPUT_TABLES, SOURCE_NAMES, STRING
 from motorlake.sources import files
 
 # By default the file source would pass over a file that is a week older than the newest one.
@@ -25,11 +25,22 @@ def source_column(columns: Sequence[str], name: str) -> str | None:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Give a source the names, order and types of a schema, or fail if it lacks a column."""
+    """Give a source the names, order and types of a schema, or fail if it lacks a column.
+
+    A value that does not fit its type becomes null.
+    """
     found = {name: source_column(rows.columns, name) for name in schema.names}
     if missing := [name for name, source in found.items() if source is None]:
         raise MissingColumnError(f"the source lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*(f"CAST(`{found[f.name]}` AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
+
+    def converted(field: StructField) -> str:
+        value = f"`{found[field.name]}`"
+        if rows.schema[found[field.name]].dataType == STRING and isinstance(field.dataType, IntegralType):
+            # Exports often write the whole numbers of a column with gaps as 45.0.
+            value = f"try_cast({value} AS decimal(38, 9))"
+        return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+    return rows.selectExpr(*map(converted, schema))
 
 
 def table_path(data_dir: str, name: str) -> str:

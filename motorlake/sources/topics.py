@@ -15,6 +15,8 @@ from motorlake.sources.tables import no_rows, stream_parquet
 TAG = "publication"
 # Spark's row serial holds the position within the task in its lower 33 bits.
 POSITIONS_PER_TASK = 2**33
+# Decoding JSON is slow per byte, so files are cut into small row groups that many tasks can share.
+ROW_GROUP_BYTES = 2 * 2**20
 
 
 class Topic(Protocol):
@@ -89,7 +91,8 @@ class FolderTopic:
         messages = join_small(numbered, ends, ["msg_partition"]).withColumns(
             {"msg_offset": F.zeroifnull("end") + F.col("position"), "msg_time": F.now(), TAG: F.lit(publication)}
         )
-        messages.select(*MESSAGES.names, TAG).write.mode("append").parquet(self.path)
+        writer = messages.select(*MESSAGES.names, TAG).write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.mode("append").parquet(self.path)
 
     def delivered(self, spark: SparkSession, publication: str) -> DataFrame:
         return self._stored(spark).where(F.col(TAG) == publication).drop(TAG)
