@@ -14,6 +14,7 @@ BROADCAST_BYTES = 32 * 2**20
 HOT_ROWS = 1_000
 # So many of the heaviest keys are split. Any other key holds less than one part in this many of all rows.
 HOT_KEYS = 10_000
+SLICES_PER_TASK = 8
 
 # The most 64-bit words that a prefilter broadcasts; with their numbers they take 32 MB.
 FILTER_WORDS = 2**21
@@ -39,6 +40,11 @@ class HotKeys:
         return rows.join(F.broadcast(self.counts), same_key, "left").drop(*(f"_hot_{key}" for key in self.keys))
 
 
+def most_slices(rows: DataFrame) -> int:
+    """Into how many parts a hot key is cut at most: enough to load the tasks of a shuffle evenly."""
+    return SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def if_small(table: DataFrame) -> DataFrame | None:
     """The table, computed once and held in memory, if it is within the broadcast limits."""
     head = table.limit(BROADCAST_ROWS + 1).toArrow()
@@ -70,8 +76,7 @@ def join_salted(
     hot = HotKeys.find(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.coalesce("_hot_rows", F.lit(1)) / HOT_ROWS), F.lit(most_slices))
+    slices = F.least(F.ceil(F.coalesce("_hot_rows", F.lit(1)) / HOT_ROWS), F.lit(most_slices(rows)))
     # The partition number parts identical rows and, unlike a random salt, is the same when a task is retried.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
     salted = hot.mark(rows).withColumn("_salt", salt).drop("_hot_rows")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlake.operators.joins import HotKeys
+from motorlake.operators.joins import HotKeys, most_slices
 
 
 class Fold(NamedTuple):
@@ -34,14 +34,16 @@ def after(merge: Callable[[str], Column], value: Column) -> Fold:
 class KeyOrder:
     """The order of the rows within each key, for windows that stay balanced under skew.
 
-    ``span`` is a coarse version of ``order``, such as the day of a time: it is never null and never falls as the order
-    rises. A hot key is cut into spans that are sorted apart. Each span then gets two extra rows, holding the totals
-    of all earlier and of all later spans. Other keys take a plain window.
+    The rows of hot keys are cut into spans at quantiles of the first ``order`` column, which must be a number or a
+    time and never null. Spans are sorted apart. Each gets two extra rows, which hold the totals of all earlier and of
+    all later spans of its key. Other keys take a plain window.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], span: Column):
-        self.keys, self.order, self.span = list(keys), list(order), span
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]):
+        self.keys, self.order = list(keys), list(order)
         self.hot = HotKeys.find(rows, keys)
+        if self.hot is not None:
+            self.span = _quantile_span(self.hot.mark(rows).where("_hot_rows IS NOT NULL"), order[0].cast("double"))
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column for each fold. ``rows`` are those that the order was made for, or rows derived from them."""
@@ -60,6 +62,19 @@ class KeyOrder:
         return carried.withColumn("_edge", F.explode(F.lit([-1, 1])))
 
 
+def _quantile_span(rows: DataFrame, position: Column) -> Column:
+    """How many of the rows' estimated quantiles lie below a position. A poor estimate only makes spans uneven."""
+    spans = most_slices(rows)
+    fractions = [number / spans for number in range(1, spans)]
+    cuts = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.25 / spans)
+    table = F.split(F.lit(",".join(map(repr, sorted(cuts)))), ",").cast("array<double>")
+
+    def binary_search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) < position, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(spans.bit_length()))]), F.lit(0), binary_search)
+
+
 def _fold(rows: DataFrame, folds: Mapping[str, Fold], keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     # Later rows are reached by reversing the order, since Spark takes quadratic time over a shrinking frame.
     earlier = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.ordered import KeyOrder, after, before
 
-# Values within about a thousandth of each other share a span; the greatest double lies below span 710 * 1024.
-SPANS_PER_LOG_UNIT = 1024
-LOG_LIMIT = 710.0
-
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """For each group, the observed value at position ``ceil(percent / 100 * n)`` of its n non-null values.
@@ -20,8 +16,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percen
     """
     number = F.col(value)
     tally = rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    magnitude = F.floor(F.least(F.log1p(F.abs(number)), F.lit(LOG_LIMIT)) * SPANS_PER_LOG_UNIT)
-    order = KeyOrder(tally, keys, [number], span=F.when(number < 0, -magnitude).otherwise(magnitude))
+    order = KeyOrder(tally, keys, [number])
     placed = order.scan(tally, _below=before(F.sum, F.col("_copies")), _above=after(F.sum, F.col("_copies")))
     reached = F.zeroifnull("_below") + F.col("_copies")
     total = reached + F.zeroifnull("_above")

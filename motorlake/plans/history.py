@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.numbers import finite_or_null, is_true
@@ -65,7 +65,7 @@ def integrity_report(history: DataFrame) -> DataFrame:
     spells = history.groupBy(*POLICY, start, end, version_no).agg(
         F.count("*").alias("copies"), F.count_if("is_current").alias("current_rows")
     )
-    order = KeyOrder(history, POLICY, [start, end.isNull(), end, version_no], span=first_midnight(start))
+    order = KeyOrder(history, POLICY, [start, end.isNull(), end, version_no])
     placed = order.scan(spells, earlier=before(F.sum, copies), next_start=after(F.min, start))
 
     def count_successions(faulty: Callable[[Column], Column]) -> Column:
@@ -86,12 +86,11 @@ def integrity_report(history: DataFrame) -> DataFrame:
 def claims_with_vehicle(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Each claim with the vehicle version that was valid at the start of its UTC day."""
     claims = distinct_claims(feed, *POLICY, "claim_date", "claim_amount")
-    shown = ("version_no", "effective_start", "car_type", "bluebook")
     versions = history.select(
         *POLICY,
         first_midnight(F.col("effective_start")).alias("low"),
         first_midnight(F.col("effective_end")).alias("high"),
-        F.struct(F.struct(*_precedence()), F.struct(*shown).alias("version")).alias("choice"),
+        _ranked("version_no", "effective_start", "car_type", "bluebook").alias("choice"),
     )
     matched = with_best_interval(claims.withColumn("point", F.unix_date("claim_date")), versions, *POLICY)
     return matched.select(*claims.columns, "best.version.*")
@@ -103,18 +102,26 @@ def book_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 
 def _book_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Versions are not multiplied by dates. Each carries a bit per date, and keeps those that no better version has."""
+    """Versions are not multiplied by dates. Each carries a bit per date, and keeps those that no better version has.
+
+    Only the best version per run of dates is sorted, which leaves a policy under 2,000 rows however many it has.
+    """
     days = [(day - EPOCH.date()).days for day in dates]
 
     def dates_before(day: str) -> str:
+        """SQL for the bits of the dates before a day; all of them if the day is null."""
         branches = " ".join(f"WHEN {day} <= {number} THEN {2**position - 1}L" for position, number in enumerate(days))
         return f"CASE {branches} ELSE {2 ** len(days) - 1}L END"
 
     start, end = first_midnight(F.col("effective_start")), first_midnight(F.col("effective_end"))
     valid = F.expr(f"{dates_before('high')} & ~{dates_before('low')}")
-    versions = history.withColumns({"low": start, "high": end}).withColumn("valid", valid)
-    best_first = KeyOrder(history, POLICY, _precedence(), span=-start)
-    contested = best_first.scan(versions, taken=before(F.bit_or, F.col("valid")))
+    versions = (
+        history.withColumns({"low": start, "high": end})
+        .groupBy(*POLICY, valid.alias("valid"))
+        .agg(F.min(_ranked("car_type", "bluebook")).alias("best"))
+    )
+    better = Window.partitionBy(*POLICY).orderBy("best").rowsBetween(Window.unboundedPreceding, -1)
+    contested = versions.select("valid", "best.version.*", F.bit_or("valid").over(better).alias("taken"))
     patterns = contested.groupBy("car_type", F.expr("valid & ~zeroifnull(taken) AS won")).agg(
         F.count("*").alias("policies"), F.sum(finite_or_null(F.col("bluebook"))).alias("insured_value")
     )
@@ -126,9 +133,12 @@ def _book_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def _precedence() -> list[Column]:
-    """Sorts the winner among overlapping versions first: latest start, highest number and value, first car type."""
-    return [
+def _ranked(*columns: str) -> Column:
+    """The columns as the struct ``version``, behind a sort key that is least for the winner of overlapping versions.
+
+    The latest start wins, then the highest number, the highest value and the first car type, with nulls last.
+    """
+    precedence = F.struct(
         -F.unix_micros("effective_start"),
         -F.col("version_no").cast("long"),
         F.isnull("bluebook"),
@@ -136,12 +146,12 @@ def _precedence() -> list[Column]:
         -F.col("bluebook"),
         F.isnull("car_type"),
         F.col("car_type"),
-    ]
+    )
+    return F.struct(precedence, F.struct(*columns).alias("version"))
 
 
 def _by_start(history: DataFrame) -> KeyOrder:
-    start = F.col("effective_start")
-    return KeyOrder(history, POLICY, [start], span=first_midnight(start))
+    return KeyOrder(history, POLICY, [F.col("effective_start")])
 
 
 def _starts(history: DataFrame) -> DataFrame:

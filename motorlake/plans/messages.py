@@ -14,8 +14,6 @@ from motorlake.schemas import MESSAGE_BODY, READINGS
 
 ENVELOPE = ("msg_time", "msg_offset", "msg_partition")
 MEMBER_OF = dict(zip(READINGS.names, MESSAGE_BODY.names))
-# A topic partition is sorted in runs of 2**13 offsets.
-OFFSET_SPAN_BITS = 13
 
 
 def encode(readings: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two delivered messages of a partition."""
     offset = F.col("msg_offset")
-    order = KeyOrder(messages, ["msg_partition"], [offset], span=F.shiftright(offset, OFFSET_SPAN_BITS))
+    order = KeyOrder(messages, ["msg_partition"], [offset])
     chained = order.scan(messages.select(*ENVELOPE).distinct(), lower=before(F.max, F.struct(offset, "msg_time")))
     return chained.where("lower.msg_offset + 1 < msg_offset").selectExpr(
         "msg_partition",
