@@ -38,7 +38,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("motorlake").setLevel(logging.INFO)
     spark = spark or build_session()
-    warehouse = Warehouse(spark, options.namespace, options.warehouse, options.platform) if options.warehouse else None
+    warehouse = None
+    if options.warehouse:
+        warehouse = Warehouse(spark, options.namespace, options.warehouse, options.platform, options.format)
     options.run(spark, warehouse, options).show(SHOWN_ROWS, truncate=False)
 
 
@@ -128,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--warehouse", required=run is not _query, help="the folder of the stored tables")
         added.add_argument("--namespace", default="motorlake", help="their namespace in the catalog")
         added.add_argument("--platform", default="spark", help="what the run log calls this cluster")
+        added.add_argument("--format", default="parquet", choices=("parquet", "orc"), help="of the stored tables")
         added.set_defaults(run=run)
         return added
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from motorlake.concurrency import run_together
 from motorlake.functions.times import as_utc
 from motorlake.jobs.gold import STAR_TABLES, load_star
+from motorlake.jobs.policy_keys import keyed_policies
 from motorlake.operators.audits import stack
 from motorlake.plans.claims import derive_claims
 from motorlake.plans.fleet import Fleet, synthesize_fleet
-from motorlake.plans.policies import FROZEN_MEDIANS, clean_policies, keyed_policies, type_policies
+from motorlake.plans.policies import FROZEN_MEDIANS, clean_policies, type_policies
 from motorlake.plans.readings import clean_readings, conform_readings, ordinary
 from motorlake.schemas import RAW_TELEMETRY
 from motorlake.sources.run_log import last_finished_layer, logged_stage
@@ -82,7 +83,8 @@ def unfinished_stages(warehouse: Warehouse, night: Night) -> tuple[str, ...]:
 
 def bronze_stage(warehouse: Warehouse, policies: DataFrame, telemetry: DataFrame) -> None:
     """Replace both bronze tables. A source that lacks a column fails before anything is written."""
-    raw_policies, raw_telemetry = keyed_policies(policies), conform(telemetry, RAW_TELEMETRY)
+    raw_telemetry = conform(telemetry, RAW_TELEMETRY)
+    raw_policies = keyed_policies(warehouse, policies)
     run_together(
         warehouse.spark,
         lambda: warehouse.replace(BRONZE_POLICIES, type_policies(raw_policies)),

@@ -10,9 +10,6 @@ from motorlake.functions.numbers import null_below
 from motorlake.functions.parsing import parse_money, parse_short_date
 from motorlake.functions.text import strip_prefix
 from motorlake.operators.imputation import fit_medians, impute
-from motorlake.operators.keys import with_surrogate_key
-from motorlake.schemas import KEYLESS_POLICIES, RAW_POLICIES
-from motorlake.sources.tables import conform
 
 # The columns that arrive as dollar text.
 MONEY_COLUMNS = ("income", "home_val", "bluebook", "oldclaim", "clm_amt")
@@ -25,13 +22,6 @@ PREFIXED_COLUMNS = ("mstatus", "gender", "education", "occupation", "car_type",
 FROZEN_MEDIANS = {"age": 45.0, "yoj": 11.0, "income": 53758.0, "home_val": 160485.0, "car_age": 8.0}
 
 
-def keyed_policies(source: DataFrame) -> DataFrame:
-    """A policy source in the declared schema. One that comes without ``policy_id`` gets a surrogate key."""
-    if "policy_id" in map(str.lower, source.columns):
-        return conform(source, RAW_POLICIES)
-    return with_surrogate_key(conform(source, KEYLESS_POLICIES), "policy_id")
-
-
 def type_policies(raw: DataFrame) -> DataFrame:
     """Bronze: money text becomes numbers, or null where it cannot be read. Every row stays."""
     return raw.withColumns({name: parse_money(F.col(name)) for name in MONEY_COLUMNS})

@@ -1,4 +1,4 @@
-"""A Parquet folder that can be rewritten from its own rows, all at once or not at all."""
+"""A table in a folder that can be rewritten from its own rows, all at once or not at all."""
 
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ class SwapFolder:
 
     spark: SparkSession
     location: str
+    table_format: str = "parquet"
 
     def generation(self) -> int:
         """How many writes have finished."""
@@ -35,12 +36,12 @@ class SwapFolder:
     def read(self, schema: StructType | None = None) -> DataFrame | None:
         """The rows of the latest finished write, if any."""
         folder = self.live_folder()
-        return self.spark.read.load(folder, "parquet", schema) if folder else None
+        return self.spark.read.load(folder, self.table_format, schema) if folder else None
 
     def write(self, rows: DataFrame) -> None:
         """Replace the rows. The new ones may be computed from ``read()``."""
         generation = self.generation() + 1
-        rows.write.mode("overwrite").parquet(self._side(generation))
+        rows.write.save(self._side(generation), self.table_format, mode="overwrite")
         files.touch(self.spark, f"{self._side(generation)}/{MARKER}{generation}")
 
     def _side(self, generation: int) -> str:

@@ -1,4 +1,4 @@
-"""The target of the jobs: a catalog namespace whose Parquet tables lie under one folder."""
+"""The target of the jobs: a catalog namespace whose tables lie under one folder."""
 
 from collections.abc import Sequence
 from typing import Self
@@ -13,17 +13,20 @@ from motorlake.sources.swap_folder import SwapFolder
 
 
 class Warehouse:
-    """Named tables in ``namespace``, stored in ``location``.
+    """Named tables in ``namespace``, stored in ``location`` in a self-describing file format such as Parquet or ORC.
 
     Everything a later run needs is in the folder, so a session whose catalog does not outlive it finds the tables
     again. ``platform`` is the name under which the run log records where a stage ran.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, location: str, platform: str = "spark"):
+    def __init__(
+        self, spark: SparkSession, namespace: str, location: str, platform: str = "spark", table_format: str = "parquet"
+    ):
         self.spark = spark
         self.namespace = namespace
         self.location = files.qualified(spark, str(location))
         self.platform = platform
+        self.table_format = table_format
         spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [namespace, self.location])
         bound_to = files.qualified(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
         if bound_to != self.location:
@@ -56,7 +59,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with rows that do not depend on it, and return them as stored."""
-        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*partition_by)
+        writer = rows.write.format(self.table_format).mode("overwrite").partitionBy(*partition_by)
         writer.options(path=self.folder(name), partitionOverwriteMode="static").saveAsTable(self.table_name(name))
         return self.spark.table(self.table_name(name))
 
@@ -72,7 +75,7 @@ class Warehouse:
 
         This is for tables that cannot be rebuilt, such as history: a stop leaves the old rows or the new ones.
         """
-        folder = SwapFolder(self.spark, self.folder(name))
+        folder = SwapFolder(self.spark, self.folder(name), self.table_format)
         folder.write(rows)
         self._register(name, folder.live_folder(), rows.schema)
         return self.spark.table(self.table_name(name))
@@ -81,12 +84,13 @@ class Warehouse:
         folder = self.folder(name)
         if live := SwapFolder(self.spark, folder).live_folder():
             return live
-        return folder if files.any_match(self.spark, f"{folder}/{{*.parquet,*=*,_SUCCESS,_spark_metadata}}") else None
+        signs = ("_SUCCESS", "_spark_metadata", f"*.{self.table_format}", "*=*")
+        return folder if any(files.any_match(self.spark, f"{folder}/{sign}") for sign in signs) else None
 
     def _register(self, name: str, location: str, schema: StructType | None = None) -> None:
         catalog, table = self.spark.catalog, self.table_name(name)
         if not catalog.tableExists(table):
-            catalog.createTable(table, location, "parquet", schema)
+            catalog.createTable(table, location, self.table_format, schema)
             if files.any_match(self.spark, f"{location}/*=*"):
                 catalog.recoverPartitions(table)
             return

@@ -37,8 +37,8 @@ def land(
     table = landing_table(replay)
     checkpoint = f"{progress or warehouse.folder('progress')}/{warehouse.namespace}/{table}"
     rows = decode(messages).drop("body").withColumns({"ingested_at": F.now(), "run_id": F.lit(run_id).cast("string")})
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    writer.toTable(warehouse.table_name(table), path=warehouse.folder(table)).awaitTermination()
+    writer = rows.writeStream.options(checkpointLocation=checkpoint, path=warehouse.folder(table))
+    writer.trigger(availableNow=True).toTable(warehouse.table_name(table), warehouse.table_format).awaitTermination()
     return warehouse.read(table)
 
 
