@@ -1,9 +1,10 @@
 """Adding live readings to the stored batch readings, so that one table holds everything that was observed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorlake.jobs.gold import store_by_day
-from motorlake.operators.audits import counts_by
+from motorlake.operators.audits import counts_by, union_all
 from motorlake.operators.joins import join_small
 from motorlake.plans.readings import unseen_readings
 from motorlake.plans.star import telemetry_fact
@@ -11,6 +12,7 @@ from motorlake.sources.staging import stage
 from motorlake.sources.warehouse import Warehouse
 
 ALL_READINGS = "all_readings"
+DATE = "event_date"
 
 
 def store_batch_readings(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
@@ -23,15 +25,15 @@ def merge_live_readings(warehouse: Warehouse, live: DataFrame) -> DataFrame:
 
     Only the dates of the live readings are compared. A merge that stops half-way is completed by running it again.
     """
-    offered = stage(telemetry_fact(live))
-    dates = offered.select("event_date").distinct()
-    known = join_small(warehouse.read(ALL_READINGS), dates, ["event_date"], "left_semi")
-    inserted = stage(unseen_readings(offered, known))
-    stored = warehouse.append(ALL_READINGS, inserted.hint("rebalance", "event_date"))
-    return counts_by("event_date", offered=offered, inserted=inserted, rows_after=stored).selectExpr(
-        "event_date",
-        "rows_after - inserted AS rows_before",
-        "inserted",
-        "offered - inserted AS already_present",
-        "rows_after",
+    target, offered = warehouse.read(ALL_READINGS), stage(telemetry_fact(live))
+    same_dates = join_small(target, offered.select(DATE).distinct(), [DATE], "left_semi")
+    inserted = stage(unseen_readings(offered, same_dates))
+    planned = stage(counts_by(DATE, rows_before=target, inserted=inserted, offered=offered))
+    stored = warehouse.append(ALL_READINGS, inserted.hint("rebalance", DATE))
+    counts = union_all([planned, counts_by(DATE, rows_after=stored)]).fillna(0)
+    return counts.groupBy(DATE).agg(
+        F.sum("rows_before").alias("rows_before"),
+        F.sum("inserted").alias("inserted"),
+        (F.sum("offered") - F.sum("inserted")).alias("already_present"),
+        F.sum("rows_after").alias("rows_after"),
     )

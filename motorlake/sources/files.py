@@ -33,6 +33,12 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    system, path = _resolve(spark, location)
+    system.mkdirs(path)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     system, path = _resolve(spark, location)

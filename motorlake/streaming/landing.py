@@ -36,6 +36,8 @@ def land(
     """
     table = landing_table(replay)
     checkpoint = f"{progress or warehouse.folder('progress')}/{warehouse.namespace}/{table}"
+    _require_shared_past(warehouse, table, checkpoint)
+    files.make_folder(warehouse.spark, warehouse.folder(table))
     rows = decode(messages).drop("body").withColumns({"ingested_at": F.now(), "run_id": F.lit(run_id).cast("string")})
     writer = rows.writeStream.options(checkpointLocation=checkpoint, path=warehouse.folder(table))
     writer.trigger(availableNow=True).toTable(warehouse.table_name(table), warehouse.table_format).awaitTermination()
@@ -68,3 +70,11 @@ def replay_report(landed: DataFrame, silver: DataFrame) -> DataFrame:
         F.count_if(F.isnull("landing")).alias("silver_rows"),
         F.count_if("value_outlier").alias("outlier_rows"),
     )
+
+
+def _require_shared_past(warehouse: Warehouse, table: str, checkpoint: str) -> None:
+    """Spark would silently skip messages if a used table met new progress, or used progress a new table."""
+    logs = f"{warehouse.folder(table)}/_spark_metadata", f"{checkpoint}/offsets", f"{checkpoint}/commits"
+    landed, started, finished = (files.any_match(warehouse.spark, f"{log}/[0-9]*") for log in logs)
+    if (landed and not started) or (finished and not landed):
+        raise RuntimeError(f"the progress in {checkpoint} is not that of {table}; name a replay to read the topic anew")
