@@ -76,8 +76,8 @@ def grain_report(raw: DataFrame) -> DataFrame:
 
 def rule_violations(raw: DataFrame) -> DataFrame:
     """One row per policy and ``rule_name`` that it breaks, among those that cleaning and claim derivation assume."""
-    money_texts = sum(F.isnotnull(name).cast("int") for name in MONEY_COLUMNS)
-    bronze = type_policies(raw.withColumn("_money_texts", money_texts))
+    filled_money_columns = sum(F.isnotnull(name).cast("int") for name in MONEY_COLUMNS)
+    bronze = type_policies(raw.withColumn("filled_before_typing", filled_money_columns))
     flag, amount, count, total = map(F.col, ("claim_flag", "clm_amt", "clm_freq", "oldclaim"))
     rules = {
         "no_person": F.isnull("person_id"),
@@ -88,7 +88,7 @@ def rule_violations(raw: DataFrame) -> DataFrame:
         "total_without_count": (count == 0) & (total != 0),
         "count_without_total": (count > 0) & ~is_true(total > 0),
         "negative_car_age": F.col("car_age") < 0,
-        "unreadable_money": money_texts < F.col("_money_texts"),
+        "unreadable_money": filled_money_columns < F.col("filled_before_typing"),
         "unreadable_birth": F.isnotnull("birth") & parse_short_date(F.col("birth"), None).isNull(),
     }
     broken = F.array(*(F.when(breaks, name) for name, breaks in rules.items()))

@@ -40,7 +40,8 @@ def claim_propensity_model(spark: SparkSession, data_dir: str, warehouse: Wareho
     warehouse = target(spark, warehouse)
     policies = claim_models.with_claim_label(Inputs(spark, data_dir).silver_policies())
     model = claim_models.store_model(claim_models.fit_propensity(policies), warehouse.folder("claim_propensity_model"))
-    scores = claim_models.score_propensity(model, policies).select("policy_id", "label", "held_out", "probability")
+    scored = claim_models.score_propensity(model, policies).select("policy_id", "label", "held_out", "probability")
+    scores = warehouse.replace("claim_propensity_scores", scored)
     report(warehouse, "claim_propensity_metrics", claim_models.propensity_metrics(scores))
     return scores
 
@@ -50,7 +51,8 @@ def claim_severity_model(spark: SparkSession, data_dir: str, warehouse: Warehous
     warehouse = target(spark, warehouse)
     policies = claim_models.with_amount_label(Inputs(spark, data_dir).silver_policies())
     model = claim_models.store_model(claim_models.fit_severity(policies), warehouse.folder("claim_severity_model"))
-    scores = claim_models.score_severity(model, policies).select("policy_id", "label", "held_out", "predicted_amount")
+    scored = claim_models.score_severity(model, policies).select("policy_id", "label", "held_out", "predicted_amount")
+    scores = warehouse.replace("claim_severity_scores", scored)
     report(warehouse, "claim_severity_metrics", claim_models.severity_metrics(scores))
     return scores
 

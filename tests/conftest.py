@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from motorlake.operators import joins
 from motorlake.session import build_session
-from motorlake.sources.database import Database
+from motorlake.sources.database import Database, trial_database
 from motorlake.sources.staging import unique_name
 from motorlake.sources.warehouse import Warehouse
 from tests.helpers import session_settings
@@ -23,7 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -58,9 +57,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def database() -> Database:
-    """An embedded database in the memory of Spark's own process."""
-    return Database(f"jdbc:derby:memory:{unique_name('test')};create=true", connections=4)
+def database(spark: SparkSession) -> Iterator[Database]:
+    with trial_database(spark) as settings:
+        yield settings
 
 
 @pytest.fixture
