@@ -1,4 +1,4 @@
-"""Helpers for composite values."""
+"""Control over how often a costly expression is evaluated."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -9,11 +9,6 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < float("inf")
 
 
-def finite_or_null(number: Column) -> Column:
-    """The number if it is finite, so that one bad value cannot spoil a sum."""
-    return F.when(is_finite(number), number)
-
-
 def null_outside(number: Column, low: float, high: float) -> Column:
     """The number if it lies from ``low`` to ``high``, both included."""
     return F.when(number.between(low, high), number)

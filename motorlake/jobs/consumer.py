@@ -7,7 +7,8 @@ the flag of an old one, and silver and gold are rebuilt from everything landed.
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from motorlake.operators.audits import distinct_count, require, side_by_side
+from motorlake.functions.aggregates import distinct_count
+from motorlake.operators.audits import require, side_by_side
 from motorlake.plans.readings import clean_readings
 from motorlake.plans.risk import HIGH_ALARM_CLASS, device_risk, flag_anomalies
 from motorlake.sources.run_log import logged_stage, report

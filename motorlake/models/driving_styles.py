@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.concurrency import run_together
-from motorlake.operators.statistics import exact_mean
+from motorlake.functions.aggregates import exact_mean
 from motorlake.plans.driving import channel_value
 from motorlake.sources.tables import literal_rows
 

@@ -59,11 +59,6 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: count_where(rows) for name, rows in tables.items()}, "table_name")
 
 
-def distinct_count(column: str) -> Column:
-    """The exact number of different values, with null counting as one of them."""
-    return F.count_distinct(F.struct(column))
-
-
 def column_report(rows: DataFrame, columns: Sequence[str], **measures: str | Mapping[str, str]) -> DataFrame:
     """One row per column, named in ``column_name``, even if there are no rows to measure.
 

@@ -30,14 +30,14 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self | None:
         """Count the rows per key, null included, and return the hot keys if there are any."""
-        counts = rows.groupBy(*keys).count().toDF(*(f"_hot_{key}" for key in keys), "_hot_rows")
+        counts = rows.groupBy(*keys).count().toDF(*(f"_key_{key}" for key in keys), "_hot_rows")
         heaviest = counts.where(f"_hot_rows > {HOT_ROWS}").orderBy(F.desc("_hot_rows")).limit(HOT_KEYS).toArrow()
         return cls(keys, rows.sparkSession.createDataFrame(heaviest, counts.schema)) if heaviest.num_rows else None
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_hot_rows``: the size of the row's key if that is hot, else null."""
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        return rows.join(F.broadcast(self.counts), same_key, "left").drop(*(f"_hot_{key}" for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in self.keys]
+        return rows.join(F.broadcast(self.counts), same_key, "left").drop(*(f"_key_{key}" for key in self.keys))
 
 
 def most_slices(rows: DataFrame) -> int:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.aggregates import exact_mean
 from motorlake.functions.numbers import is_finite
 from motorlake.operators.joins import join_small
 
@@ -14,11 +15,6 @@ LONE_VALUE_DEVIATION = 0.01
 PROFILE_COLUMNS = ("readings", "mean_val", "std_val", "min_val", "max_val")
 
 
-def exact_mean(value: Column | str) -> Column:
-    """An aggregate for the mean that gives a constant group exactly its value, which a sum of doubles may miss."""
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
-
-
 def deviation(count: Column, low: Column, high: Column, variance: Column) -> Column:
     """The standard deviation from a sample variance: exactly 0 for equal values, and a stand-in for a single one."""
     return F.when(count == 1, LONE_VALUE_DEVIATION).when(low == high, 0.0).otherwise(F.sqrt(variance))

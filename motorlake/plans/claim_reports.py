@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlake.functions.numbers import cents, finite_or_null, is_true
+from motorlake.functions.aggregates import finite_sum
+from motorlake.functions.numbers import cents, is_true
 from motorlake.operators.components import connected_components
 from motorlake.operators.joins import join_salted
 from motorlake.plans.claims import distinct_claims
@@ -17,7 +18,7 @@ def segment_report(feed: DataFrame, silver_policies: DataFrame) -> DataFrame:
     per_policy = (
         distinct_claims(feed, "policy_id", "claim_amount")
         .groupBy("policy_id")
-        .agg(F.count("*").alias("claims"), F.sum(finite_or_null(F.col("claim_amount"))).alias("claim_total"))
+        .agg(F.count("*").alias("claims"), finite_sum("claim_amount").alias("claim_total"))
     )
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("policies", "claims", "claim_total")]
     # A person's rows are reduced to one per car type before the area of their lowest policy is spread over them.
@@ -50,15 +51,16 @@ def monthly_trend(feed: DataFrame) -> DataFrame:
     """
     dated = distinct_claims(feed.where("claim_date IS NOT NULL"), "claim_date", "claim_amount")
     busy = dated.groupBy(F.trunc("claim_date", "month").alias("busy_month")).agg(
-        F.count("*").alias("claims"), F.sum(finite_or_null(F.col("claim_amount"))).alias("claim_total")
+        F.count("*").alias("claims"), finite_sum("claim_amount").alias("claim_total")
     )
-    quiet_until = F.coalesce(F.add_months(F.lead("busy_month").over(Window.orderBy("busy_month")), -1), "busy_month")
+    until_next = F.months_between(F.lead("busy_month").over(Window.orderBy("busy_month")), "busy_month").cast("int")
     months = (
-        busy.withColumn("quiet_until", quiet_until)
-        .withColumn("month_start", F.expr("explode(sequence(busy_month, quiet_until, INTERVAL 1 MONTH))"))
-        .select(
-            "month_start",
-            *(F.zeroifnull(F.when(F.expr("month_start = busy_month"), F.col(c))).alias(c) for c in busy.columns[1:]),
+        busy.withColumn("quiet_months", F.zeroifnull(until_next - 1))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "quiet_months")))
+        .selectExpr(
+            "add_months(busy_month, step) AS month_start",
+            "IF(step = 0, claims, 0) AS claims",
+            "IF(step = 0, claim_total, 0) AS claim_total",
         )
     )
     in_order = Window.orderBy("month_start")
@@ -125,6 +127,7 @@ def linked_people(policies: DataFrame, feed: DataFrame) -> DataFrame:
     hubs = touches.groupBy("policy_id").agg(F.min("person_id").alias("hub"))
     links = join_salted(touches, hubs, ["policy_id"], "inner").select("person_id", "hub")
     members = connected_components(links).toDF("person_id", "group_id")
+    # A policy lies in the group of its hub, so counting per hub counts each policy once.
     hub_policies = hubs.groupBy(F.col("hub").alias("person_id")).count()
     groups = (
         members.join(hub_policies, "person_id", "left")

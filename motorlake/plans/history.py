@@ -7,7 +7,8 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlake.functions.numbers import finite_or_null, is_true
+from motorlake.functions.aggregates import finite_sum
+from motorlake.functions.numbers import is_true
 from motorlake.functions.times import EPOCH, first_midnight
 from motorlake.operators.audits import union_all
 from motorlake.operators.intervals import with_best_interval
@@ -123,13 +124,13 @@ def _book_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     better = Window.partitionBy(*POLICY).orderBy("best").rowsBetween(Window.unboundedPreceding, -1)
     contested = versions.select("valid", "best.version.*", F.bit_or("valid").over(better).alias("taken"))
     patterns = contested.groupBy("car_type", F.expr("valid & ~zeroifnull(taken) AS won")).agg(
-        F.count("*").alias("policies"), F.sum(finite_or_null(F.col("bluebook"))).alias("insured_value")
+        F.count("*").alias("policies"), finite_sum("bluebook").alias("insured_value")
     )
     by_date = patterns.select("*", F.posexplode(F.expr(f"array({', '.join(map(str, days))})")).alias("bit", "day"))
     return (
         by_date.where("getbit(won, bit) = 1")
         .groupBy(F.date_from_unix_date("day").alias("day"), "car_type")
-        .agg(F.sum("policies").alias("policies"), F.zeroifnull(F.sum("insured_value")).alias("insured_value"))
+        .agg(F.sum("policies").alias("policies"), F.sum("insured_value").alias("insured_value"))
     )
 
 

@@ -6,8 +6,8 @@ A partition and an offset name a message. Rows that share them are redeliveries.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.evaluation import computed_once
 from motorlake.functions.numbers import is_finite
-from motorlake.functions.structs import computed_once
 from motorlake.functions.times import HOUR_MS, MINUTE_MS, floor_ms
 from motorlake.operators.ordered import KeyOrder, before
 from motorlake.schemas import MESSAGE_BODY, READINGS

@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.aggregates import varies
 from motorlake.functions.numbers import is_true
 from motorlake.functions.parsing import parse_short_date
 from motorlake.operators.audits import column_report
@@ -69,7 +70,7 @@ def grain_report(raw: DataFrame) -> DataFrame:
         F.sum("policies").alias("policies"),
         F.sum("distinct_policies").alias("distinct_policies"),
         F.count("*").alias("person_variants"),
-        F.concat_ws(",", *(F.when(_varies(name), name) for name in tracked)).alias("differing_columns"),
+        F.concat_ws(",", *(F.when(varies(name), name) for name in tracked)).alias("differing_columns"),
     )
     return people.where("policies >= 2")
 
@@ -93,8 +94,3 @@ def rule_violations(raw: DataFrame) -> DataFrame:
     }
     broken = F.array(*(F.when(breaks, name) for name, breaks in rules.items()))
     return bronze.select("policy_id", F.explode(broken).alias("rule_name")).where("rule_name IS NOT NULL")
-
-
-def _varies(column: str) -> Column:
-    """An aggregate: whether the column has more than one value, null being one."""
-    return F.expr(f"min({column}) != max({column}) OR count({column}) BETWEEN 1 AND count(*) - 1")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from typing import Self
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -70,6 +70,12 @@ class Warehouse:
         rows.select(*self.read(name).columns).write.insertInto(self.table_name(name))
         return self.spark.table(self.table_name(name))
 
+    def append_to_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
+        """Add rows under one value of a partition column. Jobs may add under different values at the same time."""
+        rows.write.save(f"{self.folder(name)}/{column}={quote(value, safe='')}", self.table_format, mode="append")
+        self._register(name, self.folder(name))
+        self.spark.catalog.recoverPartitions(self.table_name(name))
+
     def swap(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in one step with rows that may depend on it, and return them as stored.
 

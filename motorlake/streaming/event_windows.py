@@ -6,9 +6,10 @@ Each micro-batch reads the days that it touches and writes only the results that
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlake.functions.aggregates import merged
 from motorlake.functions.times import HOUR_MS, MINUTE_MS, epoch_day, floor_ms
 from motorlake.operators.joins import join_salted
-from motorlake.operators.time_series import merged, sessions, slot_intervals, with_trailing
+from motorlake.operators.time_series import sessions, slot_intervals, with_slot, with_trailing
 from motorlake.plans.driving import DEVICE, PAUSE_MS
 from motorlake.plans.readings import SPEED, valid_alarm_class
 from motorlake.plans.risk import is_high_alarm
@@ -92,7 +93,7 @@ def track_drive_sessions(messages: DataFrame, folder: str) -> DataFrame:
 
     def update(arrival: Arrival) -> None:
         counts = F.count("*").alias("readings"), F.count_if(is_high_alarm()).alias("high_alarms")
-        added = slot_intervals(arrival.fresh(), [*key, BATCH], PAUSE_MS, *counts)
+        added = slot_intervals(with_slot(arrival.fresh(), PAUSE_MS), [*key, BATCH], *counts)
         known = pieces.latest(key, arrival.days, before=arrival.batch_id)
         joined = sessions(known.unionByName(added), key, PAUSE_MS, merges | {BATCH: F.max})
         days = joined.withColumn(BATCH, F.max(BATCH).over(Window.partitionBy(*key)))

@@ -6,7 +6,7 @@ import pytest
 
 from motorlake.plans import driving
 from motorlake.plans.claims import derive_claims
-from motorlake.plans.csv_lines import judge_lines, readings_from_lines
+from motorlake.plans.csv_lines import check_lines, readings_from_lines
 from motorlake.plans.fleet import synthesize_fleet
 from motorlake.plans.messages import distinct_readings
 from motorlake.plans.policy_audits import cleaning_report, rule_violations
@@ -58,7 +58,7 @@ def test_a_report_reads_only_its_columns(spark, tiny_dir, inputs):
 
 def test_messages_and_lines_are_parsed_once(inputs):
     assert physical_plan(distinct_readings(inputs.table("telemetry_messages"))).count("from_json") == 1
-    readings = readings_from_lines(judge_lines(inputs.table("telemetry_csv"), RAW_TELEMETRY))
+    readings = readings_from_lines(check_lines(inputs.table("telemetry_csv"), RAW_TELEMETRY))
     assert physical_plan(readings).count("regexp_extract_all") == 1
 
 
