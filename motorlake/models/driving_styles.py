@@ -36,7 +36,8 @@ def fit_styles(habits: DataFrame, styles: int = STYLES, seed: int = 0) -> DataFr
     centres = []
     if devices:
         points = habits.select(array_to_vector(F.array(*_scaled(means, deviations))).alias("features"))
-        starts = (KMeans(k=styles, seed=seed + start, tol=0.0, maxIter=MOST_ITERATIONS) for start in range(STARTS))
+        settings = dict(k=styles, initSteps=styles, tol=0.0, maxIter=MOST_ITERATIONS)
+        starts = (KMeans(seed=seed + start, **settings) for start in range(STARTS))
         fits = run_together(habits.sparkSession, *(partial(start.fit, points) for start in starts))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())

@@ -47,7 +47,7 @@ def fit_tariff(cells: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> Tar
         return _fit_by_sweeps(cells, columns)
 
     members = np.column_stack([encoded.indices.to_numpy() + sum(sizes[:i]) for i, encoded in enumerate(levels)])
-    factors, frequencies = _newton(members, totals["policies"].to_numpy(), totals["claims"].to_numpy())
+    factors, frequencies = _balance(members, totals["policies"].to_numpy(), totals["claims"].to_numpy())
     names = [(column, level) for column, encoded in zip(columns, levels) for level in encoded.dictionary.to_pylist()]
     return Tariff(
         spark.createDataFrame(totals.append_column("fitted_frequency", pa.array(frequencies))),
@@ -55,30 +55,41 @@ def fit_tariff(cells: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> Tar
     )
 
 
-def _newton(members: np.ndarray, policies: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The factor per level and the frequency per cell. A row of ``members`` holds the numbers of a cell's levels."""
+def _balance(members: np.ndarray, policies: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The factor per level and the frequency per cell. A row of ``members`` holds the numbers of a cell's levels.
 
-    def per_level(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(members.ravel(), np.repeat(amounts, members.shape[1]))
+    Some tariffs balance only in the limit where certain cells are 0. Which cells those are depends only on where there
+    are claims at all, so they are found first, on that well-scaled pattern.
+    """
+    start = (_per_level(members, claims) > 0).astype(float)
+    start, shrinking = _newton(members, np.ones(len(claims)), np.sign(claims), start)
+    factors, _ = _newton(members, policies * ~shrinking, claims, start)
+    return factors, factors[members].prod(axis=1) * ~shrinking
 
-    wanted = per_level(claims)
-    factors = (wanted > 0).astype(float)
+
+def _newton(
+    members: np.ndarray, policies: np.ndarray, claims: np.ndarray, factors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The factors once they balance, and the cells that a further step would still shrink."""
+    wanted = _per_level(members, claims)
     scale = 1 / np.sqrt(np.maximum(wanted, 1))
     for _ in range(NEWTON_STEPS):
-        frequencies = factors[members].prod(axis=1)
-        expected = policies * frequencies
-        shortfall = wanted - per_level(expected)
+        expected = policies * factors[members].prod(axis=1)
+        shortfall = wanted - _per_level(members, expected)
         curvature = np.zeros((len(wanted), len(wanted)))
         np.add.at(curvature, (members[:, :, None], members[:, None, :]), expected[:, None, None])
         step = scale * np.linalg.lstsq(curvature * np.outer(scale, scale), shortfall * scale, rcond=1e-14)[0]
         moves = step[members].sum(axis=1)
         if (np.abs(shortfall) <= NEWTON_TOLERANCE * wanted).all():
-            # A cell that still shrinks when all else has settled balances only in the limit, where it is 0.
-            return factors, np.where((claims == 0) & (moves < -0.1), 0.0, frequencies)
-        factors *= np.exp(step / max(1.0, moves[expected > 0].max()))
+            return factors, moves < -0.1
+        factors = factors * np.exp(step / max(1.0, moves[expected > 0].max()))
     raise ArithmeticError(f"the rating factors did not balance in {NEWTON_STEPS} steps")
 
 
+def _per_level(members: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    return np.bincount(members.ravel(), np.repeat(amounts, members.shape[1]))
+
+
 def _fit_by_sweeps(cells: DataFrame, columns: Sequence[str]) -> Tariff:
     factor_of = {column: f"{column}_factor" for column in columns}
     frequency = F.expr(" * ".join(factor_of.values()))
