@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WORD_BITS = 64
+
 
 def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -37,3 +39,8 @@ def rounded_rate(part: Column, whole: Column) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition, with false in place of null."""
     return condition.eqNullSafe(True)
+
+
+def word_with_bit(integer: Column) -> Column:
+    """A 64-bit word in which only the bit for the integer's remainder by 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(integer, F.lit(WORD_BITS)).cast("int"))

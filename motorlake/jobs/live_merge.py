@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from motorlake.jobs.gold import store_by_day
 from motorlake.operators.audits import counts_by, union_all
-from motorlake.operators.joins import join_small
-from motorlake.plans.readings import unseen_readings
+from motorlake.operators.joins import join_small, unseen
+from motorlake.plans.readings import device_hour
 from motorlake.plans.star import telemetry_fact
+from motorlake.schemas import READINGS
 from motorlake.sources.staging import stage
 from motorlake.sources.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ def merge_live_readings(warehouse: Warehouse, live: DataFrame) -> DataFrame:
     """
     target, offered = warehouse.read(ALL_READINGS), stage(telemetry_fact(live))
     same_dates = join_small(target, offered.select(DATE).distinct(), [DATE], "left_semi")
-    inserted = stage(unseen_readings(offered, same_dates))
+    inserted = stage(unseen(offered, same_dates, READINGS.names, near=device_hour()))
     planned = stage(counts_by(DATE, rows_before=target, inserted=inserted, offered=offered))
     stored = warehouse.append(ALL_READINGS, inserted.hint("rebalance", DATE))
     counts = union_all([planned, counts_by(DATE, rows_after=stored)]).fillna(0)

@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.numbers import word_with_bit
+
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
 
@@ -92,10 +94,9 @@ def prefilter(rows: DataFrame, partner: DataFrame, keys: Sequence[Column | str])
     if [kind for _, kind in rows.select(*keys).dtypes] != [kind for _, kind in partner.select(*keys).dtypes]:
         raise TypeError("keys of different types hash differently")
     digest = F.xxhash64(*keys)
-    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)), F.pmod(digest, F.lit(64)).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    words = partner.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    word, bit = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)), word_with_bit(digest)
+    words = partner.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], near: Sequence[Column | str] = ()) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators.ordered import KeyOrder, after, before
+from motorlake.sources.staging import stage
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
@@ -15,7 +16,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percen
     a large group by ranges of values.
     """
     number = F.col(value)
-    tally = rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    tally = stage(rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
     order = KeyOrder(tally, keys, [number])
     placed = order.scan(tally, _below=before(F.sum, F.col("_copies")), _above=after(F.sum, F.col("_copies")))
     reached = F.zeroifnull("_below") + F.col("_copies")

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.evaluation import computed_once
-from motorlake.functions.numbers import is_finite
+from motorlake.functions.numbers import WORD_BITS, floor_div, is_finite, word_with_bit
 from motorlake.functions.times import HOUR_MS, MINUTE_MS, floor_ms
+from motorlake.operators.joins import prefilter
 from motorlake.operators.ordered import KeyOrder, before
 from motorlake.schemas import MESSAGE_BODY, READINGS
+from motorlake.sources.staging import stage
 
 ENVELOPE = ("msg_time", "msg_offset", "msg_partition")
 MEMBER_OF = dict(zip(READINGS.names, MESSAGE_BODY.names))
@@ -60,16 +62,16 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two delivered messages of a partition."""
-    offset = F.col("msg_offset")
-    order = KeyOrder(messages, ["msg_partition"], [offset])
-    chained = order.scan(messages.select(*ENVELOPE).distinct(), lower=before(F.max, F.struct(offset, "msg_time")))
-    return chained.where("lower.msg_offset + 1 < msg_offset").selectExpr(
+    stretches = stage(_delivered_stretches(messages))
+    order = KeyOrder(stretches, ["msg_partition"], [F.col("first_offset")])
+    chained = order.scan(stretches, lower=before(F.max, F.struct("last_offset", "last_time")))
+    return chained.where("try_add(lower.last_offset, 1) < first_offset").selectExpr(
         "msg_partition",
-        "lower.msg_offset + 1 AS first_missing",
-        "msg_offset - 1 AS last_missing",
-        "msg_offset - lower.msg_offset - 1 AS missing_messages",
-        "lower.msg_time AS time_before",
-        "msg_time AS time_after",
+        "lower.last_offset + 1 AS first_missing",
+        "first_offset - 1 AS last_missing",
+        "first_offset - lower.last_offset - 1 AS missing_messages",
+        "lower.last_time AS time_before",
+        "first_time AS time_after",
     )
 
 
@@ -88,3 +90,23 @@ def lateness_report(messages: DataFrame) -> DataFrame:
         F.count_if(event < arrival - HOUR_MS).alias("later"),
         F.max(F.try_subtract(arrival, event)).alias("max_lag_ms"),
     )
+
+
+def _delivered_stretches(messages: DataFrame) -> DataFrame:
+    """Unbroken stretches of offsets that together cover all delivered ones, and may overlap.
+
+    Nearly every block of 64 offsets is complete, which a bit per offset shows before any shuffle. Such a block is one
+    stretch. Only the messages of the other blocks are stretches of their own.
+    """
+    offset = F.col("msg_offset")
+    blocked, block = messages.withColumn("block", floor_div(offset, WORD_BITS)), ["msg_partition", "block"]
+    ends = (
+        F.min(offset).alias("first_offset"),
+        F.min_by("msg_time", offset).alias("first_time"),
+        F.max(offset).alias("last_offset"),
+        F.max_by("msg_time", offset).alias("last_time"),
+    )
+    complete = F.bit_count(F.bit_or(word_with_bit(offset))) == WORD_BITS
+    blocks = blocked.groupBy(*block).agg(*ends, complete.alias("complete"))
+    singles = prefilter(blocked, blocks.where("NOT complete"), block).groupBy("msg_partition", offset).agg(*ends)
+    return singles.drop("msg_offset").unionByName(blocks.where("complete").drop("block", "complete"))

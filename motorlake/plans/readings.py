@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from motorlake.functions.numbers import floor_div, null_outside
 from motorlake.functions.parsing import is_sensor_value, parse_epoch_seconds
 from motorlake.functions.times import HOUR_MS
-from motorlake.operators.joins import unseen
 from motorlake.operators.statistics import OUTLIER_SIGMAS, flag_outliers
 from motorlake.schemas import READINGS
 from motorlake.sources.staging import stage
@@ -61,9 +60,9 @@ def deduplicate_readings(readings: DataFrame) -> DataFrame:
     return readings.select(*READINGS.names).distinct().withColumn("alarm_class", valid_alarm_class())
 
 
-def unseen_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The readings that are not stored yet. Only the stored hours in which their devices report are compared."""
-    return unseen(readings, stored, READINGS.names, near=["device_id", floor_div(F.col("event_ms"), HOUR_MS)])
+def device_hour() -> list[Column]:
+    """A coarse key that all copies of a reading share, by which a search for them is narrowed."""
+    return [F.col("device_id"), floor_div(F.col("event_ms"), HOUR_MS)]
 
 
 def clean_readings(readings: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:

@@ -1,14 +1,22 @@
 """Checks at the door: unusable messages are quarantined, and claims are screened against the policy book."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from motorlake.functions.times import epoch_day
 from motorlake.plans.claims import distinct_claims, screen, with_policy
 from motorlake.plans.messages import dead_letters
 from motorlake.schemas import BIGINT, BINARY, BOOLEAN, INT, STRING, TIMESTAMP, schema_of
-from motorlake.streaming.micro_batches import BATCH, BatchLog, drain
+from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, drain
 
 DEAD_LETTERS = schema_of(
-    msg_partition=INT, msg_offset=BIGINT, msg_time=TIMESTAMP, reason=STRING, body_bytes=INT, body=BINARY
+    msg_partition=INT,
+    msg_offset=BIGINT,
+    msg_time=TIMESTAMP,
+    reason=STRING,
+    body_bytes=INT,
+    body=BINARY,
+    event_day=BIGINT,
 )
 SCREENED_CLAIMS = schema_of(
     claim_id=BIGINT,
@@ -18,6 +26,7 @@ SCREENED_CLAIMS = schema_of(
     bad_amount=BOOLEAN,
     above_value=BOOLEAN,
     needs_review=BOOLEAN,
+    event_day=BIGINT,
 )
 
 
@@ -26,10 +35,11 @@ def quarantine_messages(messages: DataFrame, folder: str) -> DataFrame:
     letters = BatchLog(messages.sparkSession, f"{folder}/dead_letters", DEAD_LETTERS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        letters.add_unseen(dead_letters(batch), ["msg_partition", "msg_offset"], batch_id)
+        unusable = dead_letters(batch).withColumn(DAY, epoch_day(F.unix_millis("msg_time")))
+        letters.add_unseen(unusable, ["msg_partition", "msg_offset"], batch_id)
 
     drain(messages, folder, store)
-    return letters.read().drop(BATCH)
+    return letters.read().drop(DAY, BATCH)
 
 
 def screen_claims(claims: DataFrame, bronze_policies: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +47,10 @@ def screen_claims(claims: DataFrame, bronze_policies: DataFrame, folder: str) ->
     screened = BatchLog(claims.sparkSession, f"{folder}/screened_claims", SCREENED_CLAIMS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        once = distinct_claims(batch, "policy_id", "person_id", "claim_amount")
+        # Claims are few and dated years back, so those of one year are kept together, under its first day.
+        new_year = F.zeroifnull(F.unix_date(F.trunc("claim_date", "year")))
+        once = distinct_claims(batch.withColumn(DAY, new_year), "policy_id", "person_id", "claim_amount", DAY)
         screened.add_unseen(screen(with_policy(once, bronze_policies, sized_by=batch)), ["claim_id"], batch_id)
 
     drain(claims, folder, store)
-    return screened.read().drop(BATCH)
+    return screened.read().drop(DAY, BATCH)
