@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from motorlake.operators import joins
 from motorlake.session import build_session
 from motorlake.sources.database import Database, trial_database
 from motorlake.sources.staging import unique_name
 from motorlake.sources.warehouse import Warehouse
-from tests.helpers import session_settings
+from tests.helpers import large_table_paths
 from tests.rough_tables import write_rough_tables
 
 
@@ -63,12 +62,8 @@ def database(spark: SparkSession) -> Iterator[Database]:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths meant for large ones, in a session far from UTC."""
-    monkeypatch.setattr(joins, "HOT_ROWS", 10)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Chatham"}
-    with session_settings(spark, settings):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_table_paths(spark):
         yield
 
 

@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from motorlake.operators import joins
 from motorlake.schemas import BOOLEAN, MESSAGE_BODY, READINGS, schema_of
 from motorlake.sources.tables import literal_rows
 
@@ -61,3 +63,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths meant for large ones, in a session far from UTC."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Chatham"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(joins, "HOT_ROWS", 10)
+        patch.setattr(joins, "BROADCAST_ROWS", 1)
+        yield
