@@ -30,7 +30,7 @@ def merge_live_readings(warehouse: Warehouse, live: DataFrame) -> DataFrame:
     same_dates = join_small(target, offered.select(DATE).distinct(), [DATE], "left_semi")
     inserted = stage(unseen(offered, same_dates, READINGS.names, near=device_hour()))
     planned = stage(counts_by(DATE, rows_before=target, inserted=inserted, offered=offered))
-    stored = warehouse.append(ALL_READINGS, inserted.hint("rebalance", DATE))
+    stored = warehouse.append(ALL_READINGS, inserted)
     counts = union_all([planned, counts_by(DATE, rows_after=stored)]).fillna(0)
     return counts.groupBy(DATE).agg(
         F.sum("rows_before").alias("rows_before"),
