@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.operators.joins import join_salted
 from motorlake.plans.claim_reports import with_claim_history
 from motorlake.plans.claims import screen, with_policy
 
@@ -26,7 +27,9 @@ POINTS = {
 # A claim also earns up to this many points in proportion to the share of the vehicle's value that it asks for.
 VALUE_SHARE_POINTS = 10
 REVIEW_POINTS = 30
-RAPID_DAYS, FREQUENT_CLAIMS, EVEN_DOLLARS = 14, 3, 500
+# These hold for one vehicle. They scale with the claimant's policies, because a fleet claims all the time.
+RAPID_DAYS, FREQUENT_CLAIMS = 14, 3
+EVEN_DOLLARS = 500
 
 
 def score_claims(
@@ -37,10 +40,13 @@ def score_claims(
     ``policies`` are bronze. The score is a half at ``review_points``, and each further such amount halves its
     distance to 1.
     """
-    claims = screen(with_policy(with_claim_history(feed), policies, "revoked", sized_by=feed)).withColumns(
+    screened = screen(with_policy(with_claim_history(feed), policies, "revoked", sized_by=feed))
+    holdings = policies.groupBy("person_id").agg(F.count("*").alias("policies_held"))
+    vehicles = F.coalesce("policies_held", F.lit(1))
+    claims = join_salted(screened, holdings, ["person_id"], sized_by=feed).withColumns(
         {
-            "rapid_repeat": F.col("days_since_last") <= RAPID_DAYS,
-            "frequent_claimant": F.col("prior_year_claims") >= FREQUENT_CLAIMS,
+            "rapid_repeat": F.col("days_since_last") * vehicles <= RAPID_DAYS,
+            "frequent_claimant": F.col("prior_year_claims") >= FREQUENT_CLAIMS * vehicles,
             "licence_revoked": F.lower("policy.revoked") == "yes",
             "even_amount": ~F.col("bad_amount") & (F.col("claim_amount") % EVEN_DOLLARS == 0),
         }
