@@ -28,7 +28,8 @@ def merge_live_readings(warehouse: Warehouse, live: DataFrame) -> DataFrame:
     """
     target, offered = warehouse.read(ALL_READINGS), stage(telemetry_fact(live))
     same_dates = join_small(target, offered.select(DATE).distinct(), [DATE], "left_semi")
-    inserted = stage(unseen(offered, same_dates, READINGS.names, near=device_hour()))
+    beyond_the_calendar = target.where(F.isnull(DATE) & F.isnotnull("event_ms"))
+    inserted = stage(unseen(offered, same_dates.unionByName(beyond_the_calendar), READINGS.names, near=device_hour()))
     planned = stage(counts_by(DATE, rows_before=target, inserted=inserted, offered=offered))
     stored = warehouse.append(ALL_READINGS, inserted)
     counts = union_all([planned, counts_by(DATE, rows_after=stored)]).fillna(0)
