@@ -48,6 +48,14 @@ def make_temporary_folder(spark: SparkSession, location: str) -> None:
     system.deleteOnExit(path)
 
 
+def remove_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder early that ``make_temporary_folder`` created in this application. Any other is refused."""
+    system, path = _resolve(spark, location)
+    if not system.cancelDeleteOnExit(path):
+        raise ValueError(f"{location} is not a temporary folder of this application")
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="motorlake-"))
+    folder = f"{tempfile.gettempdir()}/{unique_name('motorlake')}"
+    files.make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -28,14 +31,48 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet, for a plan that uses them several times.
+class Scratch:
+    """Staged tables that are freed when its ``with`` block ends, or else when the application does.
 
-    This cuts the lineage and survives the loss of executors, and later scans still prune columns and push filters.
-    The files are removed when the application ends.
+    It removes only the folders that it created itself.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/{unique_name('staged')}"
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        for table in list(self._folders):
+            self.free(table)
+
+    def stage(self, rows: DataFrame, instead_of: DataFrame | None = None) -> DataFrame:
+        """Compute the rows once and read them back from Parquet, then free the table that they supersede.
+
+        This cuts the lineage and survives the loss of executors, and later scans still prune columns and push filters.
+        """
+        folder = temporary_folder(self.spark, "staged")
+        rows.write.mode("append").parquet(folder)
+        table = self.spark.read.schema(rows.schema).parquet(folder)
+        self._folders[table] = folder
+        self.free(instead_of)
+        return table
+
+    def free(self, table: DataFrame | None) -> None:
+        """Remove a table that was staged here and that no plan will read again. Any other table is left alone."""
+        if table in self._folders:
+            files.remove_temporary_folder(self.spark, self._folders.pop(table))
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that every executor can reach, removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{unique_name(purpose)}"
     files.make_temporary_folder(spark, folder)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Stage rows that a returned plan reads several times. They stay until the application ends."""
+    return Scratch(rows.sparkSession).stage(rows)
