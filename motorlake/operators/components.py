@@ -6,36 +6,44 @@ Chains shrink by half or more with each step, and a node's neighbours are only e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.joins import join_salted
-from motorlake.sources.staging import stage
+from motorlake.operators.joins import HotKeys, with_key_totals
+from motorlake.sources.staging import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """From links between non-null ids in two columns, each linked ``node`` and the least id of its ``component``."""
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """From links between non-null ids in two columns, each linked ``node`` and the least id of its ``component``.
+
+    The result is read from a table staged in ``scratch``. Those of earlier steps are freed on the way.
+    """
+    scratch = scratch or Scratch(links.sparkSession)
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    edges = stage(edges.distinct())
+    edges = scratch.stage(edges.distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        # The first step gives no node more lower neighbours, so the hot nodes of both steps are known now.
+        hot = HotKeys.find(_ends(edges), ["node"])
+        edges = scratch.stage(_small_star(_large_star(edges, hot), hot), instead_of=edges)
     centres = edges.select("low").distinct().select("low", "low")
     return edges.toDF("node", "component").union(centres)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Move each node's higher neighbours to its least neighbour."""
-    least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return join_salted(edges, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
+    around = with_key_totals(_ends(edges), "node", hot, least=F.min("low"))
+    return around.where("node = low").select("high", F.col("least").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return join_salted(edges, least, ["high"]).select(moved, "least").toDF("high", "low").distinct()
+    return with_key_totals(edges, "high", hot, least=F.min("low")).select(moved, "least").toDF("high", "low").distinct()
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("node", F.explode(F.array("high", "low")))
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that links downwards has no other link."""
-    ends = edges.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.min("side").alias("side"))
-    return degrees.where("side = 0 AND links > 1").isEmpty()
+    degrees = _ends(edges).groupBy("node").agg(F.count("*").alias("links"), F.min("low").alias("least"))
+    return not degrees.where("least < node AND links > 1").orderBy("node").take(1)

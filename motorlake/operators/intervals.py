@@ -30,22 +30,21 @@ def _join_through_tree(points: DataFrame, spans: DataFrame, key: str, hot: HotKe
     """Nodes are numbered as in a heap, from the root 1; node 0 holds the intervals of ordinary keys."""
     first, last = points.agg(F.zeroifnull(F.min("point")), F.zeroifnull(F.max("point"))).first()
     depth = (last - first).bit_length()
-    levels, is_hot = range(depth + 1), F.col("_hot_rows").isNotNull()
+    levels, is_hot = range(depth + 1), hot.holds()
 
     def leaf(position: Column) -> Column:
         return position.cast("long") - first + 2**depth
 
     start, stop = leaf(F.greatest("low", F.lit(first))), leaf(F.least("high", F.lit(last + 1)))
     cover = F.array_compact(F.array(*(node for level in levels for node in _cover_at(level, start, stop))))
-    marked = hot.mark(spans)
-    covered = marked.where(is_hot).withColumn("_node", F.explode(cover))
+    covered = spans.where(is_hot).withColumn("_node", F.explode(cover))
     winners = covered.groupBy(key, "_node").agg(F.min(F.struct("choice", "low", "high")).alias("_winner"))
-    ordinary = marked.where(~is_hot).drop("_hot_rows").withColumn("_node", F.lit(0))
+    ordinary = spans.where(~is_hot).withColumn("_node", F.lit(0))
     nodes = winners.select(key, "_node", "_winner.*").unionByName(ordinary)
 
     above = F.array(*(F.shiftright(leaf(F.col("point")), level) for level in levels))
-    probes = hot.mark(points).withColumn("_node", F.explode(F.when(is_hot, above).otherwise(F.lit([0]))))
-    return join_salted(probes.drop("_hot_rows"), nodes, [key, "_node"])
+    probes = points.withColumn("_node", F.explode(F.when(is_hot, above).otherwise(F.lit([0]))))
+    return join_salted(probes, nodes, [key, "_node"])
 
 
 def _cover_at(level: int, start: Column, stop: Column) -> tuple[Column, Column]:

@@ -1,21 +1,28 @@
 """Joins that avoid shuffling a large table where they can, and stay balanced when one key holds much of it."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from motorlake.functions.numbers import word_with_bit
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
+# Rows up to this size are fetched along with their sizes. Wider ones wait until the table's size is known.
+NARROW_ROW_BYTES = 256
 
-# A key with more rows than this is worth splitting.
+# A key with fewer rows than this is never worth splitting, however small the table is.
 HOT_ROWS = 1_000
-# So many of the heaviest keys are split. Any other key holds less than one part in this many of all rows.
-HOT_KEYS = 10_000
+# So many rows of such a key are expected in the sample that finds the hot keys.
+SAMPLED_ROWS = 16
 SLICES_PER_TASK = 8
 
 # The most 64-bit words that a prefilter broadcasts; with their numbers they take 32 MB.
@@ -24,35 +31,63 @@ FILTER_WORDS = 2**21
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold too many rows for one task. They steer the partitioning, never the result."""
+    """The keys that would crowd a task of a shuffle. They steer the partitioning, never the result.
+
+    Each holds more than one part in ``most_slices`` of all rows, which bounds their number. They are known by their
+    hashes, under the number of slices that each needs.
+    """
 
     keys: Sequence[str]
-    counts: DataFrame
+    types: Sequence[DataType]
+    hashes: Mapping[int, Sequence[int]]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self | None:
-        """Count the rows per key, null included, and return the hot keys if there are any."""
-        counts = rows.groupBy(*keys).count().toDF(*(f"_key_{key}" for key in keys), "_hot_rows")
-        heaviest = counts.where(f"_hot_rows > {HOT_ROWS}").orderBy(F.desc("_hot_rows")).limit(HOT_KEYS).toArrow()
-        return cls(keys, rows.sparkSession.createDataFrame(heaviest, counts.schema)) if heaviest.num_rows else None
-
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``_hot_rows``: the size of the row's key if that is hot, else null."""
-        same_key = [F.col(key).eqNullSafe(F.col(f"_key_{key}")) for key in self.keys]
-        return rows.join(F.broadcast(self.counts), same_key, "left").drop(*(f"_key_{key}" for key in self.keys))
+        """Estimate the rows per key, null included, from a sample, and return the hot keys if there are any."""
+        fraction, most = min(1.0, SAMPLED_ROWS / HOT_ROWS), most_slices(rows)
+        sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(most + 1).collect())
+        rows_per_slice = max(HOT_ROWS * fraction, counts.pop(None, 0) / most)
+        hashes = defaultdict(list)
+        for digest, count in counts.items():
+            if count > rows_per_slice:
+                hashes[2 ** math.ceil(math.log2(count / rows_per_slice))].append(digest)
+        return cls(keys, [rows.schema[key].dataType for key in keys], hashes) if hashes else None
+
+    def slices(self, *columns: str) -> Column:
+        """Into how many slices the key in these columns, by default those it was found in, is cut. 1 unless hot."""
+        digest = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in zip(columns or self.keys, self.types)))
+        return F.coalesce(*(F.when(digest.isin(*hashes), count) for count, hashes in self.hashes.items()), F.lit(1))
+
+    def holds(self, *columns: str) -> Column:
+        """Whether the key in these columns is hot."""
+        return self.slices(*columns) > 1
 
 
 def most_slices(rows: DataFrame) -> int:
-    """Into how many parts a hot key is cut at most: enough to load the tasks of a shuffle evenly."""
+    """Into how many parts a table is cut at most: enough to load the tasks of a shuffle evenly."""
     return SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, which should be cheap to scan, is within the broadcast limits. Only its size is fetched."""
+    count, size = table.agg(F.count("*"), F.zeroifnull(F.sum(_row_bytes()))).first()
+    return count <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def if_small(table: DataFrame) -> DataFrame | None:
-    """The table, computed once and held in memory, if it is within the broadcast limits."""
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+    """The table, computed and held in memory, if it is within the broadcast limits."""
+    sized = table.select(_row_bytes().alias("bytes"), F.struct("*").alias("row"))
+    head = sized.withColumn("row", F.when(F.col("bytes") <= NARROW_ROW_BYTES, F.col("row")))
+    head = head.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > BROADCAST_ROWS or pc.sum(head["bytes"], min_count=0).as_py() > BROADCAST_BYTES:
         return None
-    return table.sparkSession.createDataFrame(head, table.schema)
+    whole = table.toArrow() if head["row"].null_count else pa.table(head["row"].flatten(), table.columns)
+    return table.sparkSession.createDataFrame(whole, table.schema)
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.struct("*").cast("string"))
 
 
 def join_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -66,6 +101,13 @@ def join_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(F.broadcast(small), list(keys), how)
 
 
+def join_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """As ``join_small``, for a stored table: it is measured by a scan, and its rows never pass through Python."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_salted(rows, table, keys, how)
+
+
 def join_salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sized_by: DataFrame | None = None
 ) -> DataFrame:
@@ -78,14 +120,23 @@ def join_salted(
     hot = HotKeys.find(rows if sized_by is None else sized_by, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    slices = F.least(F.ceil(F.coalesce("_hot_rows", F.lit(1)) / HOT_ROWS), F.lit(most_slices(rows)))
-    # The partition number parts identical rows and, unlike a random salt, is the same when a task is retried.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
-    salted = hot.mark(rows).withColumn("_salt", salt).drop("_hot_rows")
-    copies = hot.mark(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1))).drop("_hot_rows")
+    # The partition number parts identical rows, reads no column and is the same when a task is retried.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.slices())
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.slices() - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_key_totals(rows: DataFrame, key: str, hot: HotKeys | None, **totals: Column) -> DataFrame:
+    """Add aggregates over all rows of each row's key. The rows of hot keys are aggregated where they lie."""
+    windows = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    if hot is None:
+        return rows.withColumns(windows)
+    crowded = rows.where(hot.holds(key))
+    summary = crowded.groupBy(F.col(key).alias("_key")).agg(*(total.alias(name) for name, total in totals.items()))
+    attached = crowded.join(F.broadcast(summary), F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    return rows.where(~hot.holds(key)).withColumns(windows).unionByName(attached)
+
+
 def prefilter(rows: DataFrame, partner: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Keep all rows whose keys occur in ``partner`` and few others, so that an exact step after it shuffles little.
 

@@ -43,18 +43,18 @@ class KeyOrder:
         self.keys, self.order = list(keys), list(order)
         self.hot = HotKeys.find(rows, keys)
         if self.hot is not None:
-            self.span = _quantile_span(self.hot.mark(rows).where("_hot_rows IS NOT NULL"), order[0].cast("double"))
+            self.span = _quantile_span(rows.where(self.hot.holds()), order[0].cast("double"))
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column for each fold. ``rows`` are those that the order was made for, or rows derived from them."""
         seeded = rows.withColumns({name: fold.value for name, fold in folds.items()})
         if self.hot is None:
             return _fold(seeded, folds, self.keys, self.order)
-        spanned = self.hot.mark(seeded).withColumn("_span", F.when(F.col("_hot_rows").isNotNull(), self.span))
-        edges = self._edges(spanned.where("_hot_rows IS NOT NULL"), folds)
+        spanned = seeded.withColumn("_span", F.when(self.hot.holds(), self.span))
+        edges = self._edges(spanned.where(self.hot.holds()), folds)
         padded = spanned.withColumn("_edge", F.lit(0)).unionByName(edges, allowMissingColumns=True)
         folded = _fold(padded, folds, [*self.keys, "_span"], [F.col("_edge"), *self.order])
-        return folded.where("_edge = 0").drop("_hot_rows", "_span", "_edge")
+        return folded.where("_edge = 0").drop("_span", "_edge")
 
     def _edges(self, hot_rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         totals = hot_rows.groupBy(*self.keys, "_span").agg(*(f.merge(name).alias(name) for name, f in folds.items()))

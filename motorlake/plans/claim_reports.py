@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from motorlake.functions.aggregates import finite_sum
 from motorlake.functions.numbers import cents, is_true
 from motorlake.operators.components import connected_components
-from motorlake.operators.joins import join_salted
+from motorlake.operators.joins import HotKeys, join_salted, with_key_totals
 from motorlake.plans.claims import distinct_claims
 from motorlake.sources.staging import stage
 
@@ -123,15 +123,11 @@ def linked_people(policies: DataFrame, feed: DataFrame) -> DataFrame:
     Everyone on a policy is linked to its lowest person, which connects them without forming their pairs.
     """
     pair = ["policy_id", "person_id"]
-    touches = stage(policies.select(*pair).unionByName(feed.select(*pair)).dropna().distinct())
-    hubs = touches.groupBy("policy_id").agg(F.min("person_id").alias("hub"))
-    links = join_salted(touches, hubs, ["policy_id"], "inner").select("person_id", "hub")
+    touches = policies.select(*pair).unionByName(feed.select(*pair)).dropna()
+    hot = HotKeys.find(touches, ["policy_id"])
+    links = stage(with_key_totals(touches.distinct(), "policy_id", hot, hub=F.min("person_id")).drop("policy_id"))
     members = connected_components(links).toDF("person_id", "group_id")
     # A policy lies in the group of its hub, so counting per hub counts each policy once.
-    hub_policies = hubs.groupBy(F.col("hub").alias("person_id")).count()
-    groups = (
-        members.join(hub_policies, "person_id", "left")
-        .groupBy("group_id")
-        .agg(F.count("*").alias("group_people"), F.sum("count").alias("group_policies"))
-    )
-    return join_salted(members, groups, ["group_id"], "inner").select("person_id", *groups.columns)
+    counted = members.join(links.where("person_id = hub").groupBy("person_id").count(), "person_id", "left")
+    totals = {"group_people": F.count("*"), "group_policies": F.sum("count")}
+    return with_key_totals(counted, "group_id", HotKeys.find(members, ["group_id"]), **totals).drop("count")
