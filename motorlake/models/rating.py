@@ -1,28 +1,30 @@
 """Multiplicative claim-frequency factors that balance on every level of every rating column (Bailey, 1963).
 
 Balance is what a Poisson regression achieves, and it depends on the policies only through the totals per cell, a
-combination of levels. A tariff of ordinary size is solved from those totals by Newton's method. One with too many
-cells or levels for that is solved on the cluster by iterative proportional fitting.
+combination of levels. Tariffs of every size are solved by Newton's method, with each step found by conjugate
+gradients. All sums over cells run on the cluster; what comes back is a few numbers per level, the size of the model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators.audits import stack
 from motorlake.operators.joins import join_small
-from motorlake.sources.staging import stage
-from motorlake.sources.tables import literal_rows
+from motorlake.sources.staging import Scratch, stage
 
 RATING_COLUMNS = ("car_type", "car_use", "urbanicity")
-FACTORS = "rating_column string, level string, factor double"
-NEWTON_CELLS, NEWTON_LEVELS = 100_000, 1_000
-NEWTON_STEPS, NEWTON_TOLERANCE = 500, 1e-10
-MOST_SWEEPS, SWEEP_TOLERANCE = 1_000, 1e-8
+NEWTON_STEPS, TOLERANCE = 500, 1e-9
+GRADIENT_STEPS, GRADIENT_TOLERANCE = 200, 1e-3
+# The curvature among so many of the commonest levels preconditions the search. It changes only how fast that ends.
+CORE_LEVELS = 1_000
+# Factors can be traded between columns without changing any product; this keeps the curvature invertible even so.
+DAMPING = 1e-13
 
 
 class Tariff(NamedTuple):
@@ -39,71 +41,97 @@ def rating_cells(silver_policies: DataFrame, columns: Sequence[str] = RATING_COL
 
 
 def fit_tariff(cells: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> Tariff:
-    """Fit the factors. A level without claims gets the factor 0."""
-    spark, totals = cells.sparkSession, cells.limit(NEWTON_CELLS + 1).toArrow()
-    levels = [totals[name].combine_chunks().dictionary_encode() for name in columns]
-    sizes = [len(encoded.dictionary) for encoded in levels]
-    if totals.num_rows > NEWTON_CELLS or sum(sizes) > NEWTON_LEVELS:
-        return _fit_by_sweeps(cells, columns)
-
-    members = np.column_stack([encoded.indices.to_numpy() + sum(sizes[:i]) for i, encoded in enumerate(levels)])
-    factors, frequencies = _balance(members, totals["policies"].to_numpy(), totals["claims"].to_numpy())
-    names = [(column, level) for column, encoded in zip(columns, levels) for level in encoded.dictionary.to_pylist()]
-    return Tariff(
-        spark.createDataFrame(totals.append_column("fitted_frequency", pa.array(frequencies))),
-        literal_rows(spark, [(*name, factor) for name, factor in zip(names, factors.tolist())], FACTORS),
-    )
-
-
-def _balance(members: np.ndarray, policies: np.ndarray, claims: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The factor per level and the frequency per cell. A row of ``members`` holds the numbers of a cell's levels.
+    """Fit the factors. A level without claims gets the factor 0.
 
     Some tariffs balance only in the limit where certain cells are 0. Which cells those are depends only on where there
-    are claims at all, so they are found first, on that well-scaled pattern.
+    are claims at all, so they are found first, on that well-scaled pattern, and then held at 0.
     """
-    start = (_per_level(members, claims) > 0).astype(float)
-    start, shrinking = _newton(members, np.ones(len(claims)), np.sign(claims), start)
-    factors, _ = _newton(members, policies * ~shrinking, claims, start)
-    return factors, factors[members].prod(axis=1) * ~shrinking
-
-
-def _newton(
-    members: np.ndarray, policies: np.ndarray, claims: np.ndarray, factors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The factors once they balance, and the cells that a further step would still shrink."""
-    wanted = _per_level(members, claims)
-    scale = 1 / np.sqrt(np.maximum(wanted, 1))
-    for _ in range(NEWTON_STEPS):
-        expected = policies * factors[members].prod(axis=1)
-        shortfall = wanted - _per_level(members, expected)
-        curvature = np.zeros((len(wanted), len(wanted)))
-        np.add.at(curvature, (members[:, :, None], members[:, None, :]), expected[:, None, None])
-        step = scale * np.linalg.lstsq(curvature * np.outer(scale, scale), shortfall * scale, rcond=1e-14)[0]
-        moves = step[members].sum(axis=1)
-        if (np.abs(shortfall) <= NEWTON_TOLERANCE * wanted).all():
-            return factors, moves < -0.1
-        factors = factors * np.exp(step / max(1.0, moves[expected > 0].max()))
-    raise ArithmeticError(f"the rating factors did not balance in {NEWTON_STEPS} steps")
-
-
-def _per_level(members: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return np.bincount(members.ravel(), np.repeat(amounts, members.shape[1]))
-
-
-def _fit_by_sweeps(cells: DataFrame, columns: Sequence[str]) -> Tariff:
-    factor_of = {column: f"{column}_factor" for column in columns}
-    frequency = F.expr(" * ".join(factor_of.values()))
-    correction = F.coalesce(F.try_divide(F.sum("claims"), F.sum(F.col("policies") * frequency)), F.lit(1.0))
-    state = stage(cells.withColumns(dict.fromkeys(factor_of.values(), F.lit(1.0))))
-    for _ in range(MOST_SWEEPS):
-        balanced = True
-        for column, factor in factor_of.items():
-            ratios = state.groupBy(column).agg(correction.alias("ratio"))
-            if not ratios.where(F.abs(F.col("ratio") - 1) > SWEEP_TOLERANCE).isEmpty():
-                corrected = join_small(state, ratios, [column]).withColumn(factor, F.col(factor) * F.col("ratio"))
-                state, balanced = stage(corrected.drop("ratio")), False
-        if balanced:
-            levels = {name: state.select(name, factor_of[name]).distinct().toDF("level", "factor") for name in columns}
-            fitted = state.select(*cells.columns, frequency.alias("fitted_frequency"))
-            return Tariff(fitted, stack(levels, "rating_column"))
-    raise ArithmeticError(f"the rating factors did not balance in {MOST_SWEEPS} sweeps")
+    spark, members = cells.sparkSession, [f"{column}_number" for column in columns]
+    with Scratch(spark) as scratch:
+        numbered = scratch.stage(cells)
+        sums = F.count("*").alias("cells"), F.count_if(F.col("claims") > 0), F.sum("claims"), F.sum("policies")
+        per_level = {name: numbered.groupBy(F.col(name).alias("level")).agg(*sums) for name in columns}
+        levels = stack(per_level, "rating_column").toArrow()
+        levels = levels.sort_by([("cells", "descending"), ("rating_column", "ascending"), ("level", "ascending")])
+        names = levels.select(["rating_column", "level"])
+        numbers = spark.createDataFrame(names.append_column("number", [np.arange(len(levels), dtype=np.int32)]))
+        for column, member in zip(columns, members):
+            own = numbers.where(F.col("rating_column") == column).drop("rating_column").toDF(column, member)
+            numbered = join_small(numbered, own, [column])
+        design = _Design(stage(numbered), members, len(levels))
+
+    n_cells, claiming, claims, policies = (totals.to_numpy() for totals in levels.columns[2:])
+    _, last_step = design.balance(F.lit(1), claiming, (claiming / n_cells) ** (1 / len(columns)))
+    stays = (sum(design.at_levels(last_step)) >= -0.1).cast("int")
+    factors, _ = design.balance(F.col("policies") * stays, claims, (claims / policies) ** (1 / len(columns)))
+    fitted = design.cells.select(*cells.columns, design.product(stays, factors).alias("fitted_frequency"))
+    return Tariff(fitted, spark.createDataFrame(names.append_column("factor", [factors])))
+
+
+@dataclass(frozen=True)
+class _Design:
+    """The ``cells``, with the numbers of their levels in the columns ``members``."""
+
+    cells: DataFrame
+    members: Sequence[str]
+    n_levels: int
+
+    def at_levels(self, values: np.ndarray) -> list[Column]:
+        table = F.split(F.lit(",".join(map(repr, values.tolist() or [0]))), ",").cast("array<double>")
+        return [table[F.col(member)] for member in self.members]
+
+    def product(self, exposure: Column, factors: np.ndarray) -> Column:
+        for factor in self.at_levels(factors):
+            exposure = exposure * factor
+        return exposure
+
+    def balance(self, exposure: Column, wanted: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The factors under which each level expects what is wanted, and the step in their logarithms that is next."""
+        for _ in range(NEWTON_STEPS):
+            shortfall, step = self._newton_step(self.product(exposure, factors), wanted)
+            if (np.abs(shortfall) <= TOLERANCE * wanted).all():
+                return factors, step
+            factors = factors * np.exp(step / max(1.0, step.max()))
+        raise ArithmeticError(f"the rating factors did not balance in {NEWTON_STEPS} steps")
+
+    def _newton_step(self, expected: Column, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        core = min(CORE_LEVELS, self.n_levels)
+        first, second, amounts = self._sums(expected, list(combinations_with_replacement(self.members, 2)), core)
+        totals, crossed = np.bincount(first, amounts * (first == second), self.n_levels), first != second
+        scale = np.divide(1, np.sqrt(totals), out=np.zeros(self.n_levels), where=totals > 0)
+        block = np.zeros((core, core))
+        block[first[crossed], second[crossed]] = (amounts * scale[first] * scale[second])[crossed]
+        strengths, axes = np.linalg.eigh(block + block.T + np.eye(core))
+
+        def preconditioned(residual: np.ndarray) -> np.ndarray:
+            return np.append(axes @ (residual[:core] @ axes / (np.abs(strengths) + DAMPING)), residual[core:])
+
+        def curved(direction: np.ndarray) -> np.ndarray:
+            moved = expected * sum(self.at_levels(scale * direction))
+            levels, _, sums = self._sums(moved, [(member, member) for member in self.members], core)
+            return scale * np.bincount(levels, sums, self.n_levels) + DAMPING * direction
+
+        return wanted - totals, scale * _conjugate_gradients(curved, preconditioned, scale * (wanted - totals))
+
+    def _sums(self, amount: Column, pairs: Sequence[tuple[str, str]], core: int) -> list[np.ndarray]:
+        """An amount summed over the cells of each level, and of each pair of levels in the core."""
+        paired = F.inline(F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs)))
+        rows = self.cells.withColumn("amount", amount).select("amount", paired)
+        summed = rows.where(f"a = b OR greatest(a, b) < {core}").groupBy("a", "b").sum("amount")
+        return [column.to_numpy() for column in summed.toArrow().columns]
+
+
+def _conjugate_gradients(
+    curved: Callable[[np.ndarray], np.ndarray], preconditioned: Callable[[np.ndarray], np.ndarray], residual: np.ndarray
+) -> np.ndarray:
+    solution, direction = np.zeros_like(residual), preconditioned(residual)
+    energy = residual @ direction
+    # Below the second figure, what is left is the rounding of the sums.
+    goal = max(GRADIENT_TOLERANCE * np.linalg.norm(residual), 1e-12)
+    for _ in range(GRADIENT_STEPS):
+        if np.linalg.norm(residual) <= goal or (curvature := direction @ (bent := curved(direction))) <= 0:
+            break
+        solution, residual = solution + energy / curvature * direction, residual - energy / curvature * bent
+        guess = preconditioned(residual)
+        direction, energy = guess + (residual @ guess) / energy * direction, residual @ guess
+    return solution
