@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from motorlake.functions.numbers import is_finite
+from motorlake.functions.numbers import cents, is_finite, is_true
 
 Merges = Mapping[str, Callable[[Column | str], Column]]
 """For each column of partial results, the aggregate that combines them, such as ``F.sum`` or ``F.max``."""
@@ -26,6 +26,15 @@ def finite_sum(column: str) -> Column:
     return F.zeroifnull(F.sum(F.when(is_finite(column), F.col(column))))
 
 
+def total_cents(amount: Column) -> Column:
+    """The exact sum of the finite amounts in whole cents, 0 if there are none.
+
+    No amount is left out: a total that cannot be had in 64 bits is null.
+    """
+    too_large = F.bool_or(is_true(is_finite(amount)) & cents(amount).isNull())
+    return F.when(~too_large, F.try_sum(F.zeroifnull(cents(amount))).try_cast("long"))
+
+
 def distinct_count(column: str) -> Column:
     """The exact number of different values, with null counting as one of them."""
     return F.count_distinct(F.struct(column))

@@ -27,8 +27,8 @@ def floor_div(integer: Column, divisor: int) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """Dollars as whole cents, halves away from zero; null if the amount is not finite or does not fit."""
-    return (amount.try_cast("decimal(19,2)") * 100).try_cast("long")
+    """Dollars as whole cents in a wide decimal, halves away from zero; null unless finite and below 1e30."""
+    return (amount.try_cast("decimal(32,2)") * 100).cast("decimal(38,0)")
 
 
 def rounded_rate(part: Column, whole: Column) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlake.functions.aggregates import finite_sum
-from motorlake.functions.numbers import cents, is_true
+from motorlake.functions.aggregates import finite_sum, total_cents
+from motorlake.functions.numbers import is_true
 from motorlake.operators.components import connected_components
 from motorlake.operators.joins import HotKeys, join_salted, with_key_totals
 from motorlake.plans.claims import distinct_claims
@@ -73,7 +73,10 @@ def monthly_trend(feed: DataFrame) -> DataFrame:
 
 
 def leading_claimants(feed: DataFrame, policies: DataFrame, places: int) -> DataFrame:
-    """The ``places`` people who have claimed the most, with the number of policies that they hold."""
+    """The ``places`` people who have claimed the most, with the number of policies that they hold.
+
+    A total beyond 64 bits of cents is null, and is placed by its approximate value.
+    """
     claims = distinct_claims(feed, "person_id", "claim_date", "claim_amount")
     records = claims.unionByName(policies.select("person_id", "policy_id"), allowMissingColumns=True)
     people = (
@@ -81,14 +84,16 @@ def leading_claimants(feed: DataFrame, policies: DataFrame, places: int) -> Data
         .groupBy("person_id")
         .agg(
             F.count("claim_id").alias("claims"),
-            F.zeroifnull(F.sum(cents(F.col("claim_amount")))).alias("claimed_cents"),
+            total_cents(F.col("claim_amount")).alias("claimed_cents"),
             F.max("claim_date").alias("last_claim_date"),
             F.count("policy_id").alias("policies_held"),
+            F.coalesce(total_cents(F.col("claim_amount")), 100 * finite_sum("claim_amount")).alias("magnitude"),
         )
     )
-    order = F.desc("claimed_cents"), F.asc("person_id")
+    order = F.desc("magnitude"), F.desc("claimed_cents"), F.asc("person_id")
     leaders = people.where("claims > 0").orderBy(*order).limit(places)
-    return leaders.select("person_id", F.row_number().over(Window.orderBy(*order)).alias("place"), *people.columns[1:])
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    return leaders.select("person_id", place, *people.columns[1:]).drop("magnitude")
 
 
 def with_claim_history(feed: DataFrame) -> DataFrame:

@@ -5,34 +5,47 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.aggregates import total_cents
 from motorlake.functions.draws import uniform, uniform_below
 from motorlake.functions.numbers import cents, is_finite, is_true
-from motorlake.operators.joins import join_salted
+from motorlake.operators.joins import join_salted, join_small, most_slices
 
 HISTORICAL, CURRENT = "historical", "current"
 # Historical claims are dated within the last five years, a current one within the last 90 days.
 HISTORICAL_DAYS, CURRENT_DAYS = 1825, 90
 # Added to each claim's squared uniform draw, so that no claim's share of the total is nil.
 LEAST_WEIGHT = 0.05
+# No row is expanded into more claims than this at once.
+CLAIMS_PER_PIECE = 100_000
 
 
 def derive_claims(policies: DataFrame, as_of: date, seed: int) -> DataFrame:
     """Split each policy's ``oldclaim`` into ``clm_freq`` dated claims, and add its current claim if it has one.
 
     Slot 0 is the current claim. A draw depends only on the policy and the slot, so a policy's weights are summed on
-    its own row before it is expanded: there is one scan and no shuffle.
+    its own row before it is expanded: there is one scan and no shuffle. Only a policy with an absurd count is first cut
+    into pieces, which go to different tasks.
     """
 
     def weight(slot: Column) -> Column:
         return uniform(seed, "weight", "policy_id", slot) ** 2 + LEAST_WEIGHT
 
+    def weighed(pieces: DataFrame) -> DataFrame:
+        own = F.aggregate(F.sequence("first", "last"), F.lit(0.0), lambda total, slot: total + weight(slot))
+        return pieces.withColumn("total_weight", own)
+
     past, has_current = F.greatest("clm_freq", F.lit(0)), F.col("claim_flag") == 1
-    total_weight = F.aggregate(F.sequence(F.lit(1), past), F.lit(0.0), lambda total, slot: total + weight(slot))
-    slots = (
-        policies.where(has_current | (F.col("clm_freq") > 0))
-        .withColumn("total_weight", total_weight)
-        .withColumn("slot", F.explode(F.sequence(F.when(has_current, 0).otherwise(1), past)))
-    )
+    claiming = policies.where(has_current | (F.col("clm_freq") > 0)).withColumns({"first": F.lit(1), "last": past})
+    pieces = weighed(claiming.where(past <= CLAIMS_PER_PIECE))
+    if not (absurd := claiming.where(F.col("clm_freq") > CLAIMS_PER_PIECE)).isEmpty():
+        cut = absurd.withColumn("first", F.explode(F.sequence("first", "last", F.lit(CLAIMS_PER_PIECE))))
+        cut = cut.withColumn("last", F.expr(f"first + least(last - first, {CLAIMS_PER_PIECE - 1})"))
+        spread = weighed(cut.repartition(most_slices(cut), "policy_id", "first"))
+        totals = spread.groupBy("policy_id").agg(F.sum(F.col("total_weight").cast("decimal(28,12)")).cast("double"))
+        totalled = join_small(spread.drop("total_weight"), totals.toDF("policy_id", "total_weight"), ["policy_id"])
+        pieces = pieces.unionByName(totalled)
+    first_slot = F.when(has_current & (F.col("first") == 1), 0).otherwise(F.col("first"))
+    slots = pieces.withColumn("slot", F.explode(F.sequence(first_slot, "last")))
     slot = F.col("slot")
 
     def by_kind(current: object, historical: object) -> Column:
@@ -58,17 +71,18 @@ def distinct_claims(feed: DataFrame, *columns: str) -> DataFrame:
 def reconcile(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Each policy's historical claims against its recorded count and total, in whole cents.
 
-    Amounts are rounded one by one, so a policy is ``balanced`` within half a cent per claim.
+    Amounts are rounded one by one, so a policy is ``balanced`` within half a cent per claim. A figure beyond 64 bits
+    is null, and its policy is not balanced.
     """
     historical = distinct_claims(claims.where(F.col("claim_type") == HISTORICAL), "policy_id", "claim_amount")
     totals = historical.groupBy("policy_id").agg(
-        F.count("*").alias("claims"), F.sum(cents(F.col("claim_amount"))).alias("claimed_cents")
-    )
-    expected = policies.select(
-        "policy_id", F.col("clm_freq").alias("expected_claims"), cents(F.col("oldclaim")).alias("expected_cents")
+        F.count("*").alias("claims"), total_cents(F.col("claim_amount")).alias("claimed_cents")
     )
-    both = expected.join(totals, "policy_id", "left").fillna(0, ["claims", "claimed_cents"])
-    gap = F.col("claimed_cents") - F.col("expected_cents")
+    recorded = cents(F.col("oldclaim")).try_cast("long").alias("expected_cents")
+    expected = policies.select("policy_id", F.col("clm_freq").alias("expected_claims"), recorded)
+    filled = {"claims": F.zeroifnull("claims"), "claimed_cents": F.nvl2("claims", "claimed_cents", F.lit(0))}
+    both = expected.join(totals, "policy_id", "left").withColumns(filled)
+    gap = F.try_subtract("claimed_cents", "expected_cents")
     balanced = (F.col("claims") == F.col("expected_claims")) & (F.abs(gap) <= F.col("claims") / 2)
     return both.where("claims > 0 OR expected_claims > 0").select(
         "policy_id",
@@ -85,7 +99,7 @@ def reconciliation_summary(reconciled: DataFrame) -> DataFrame:
     """One row: the largest gap either way, and how many policies with a recorded total do not balance."""
     return reconciled.agg(
         F.max(F.abs("gap_cents")).alias("largest_gap_cents"),
-        F.count_if(F.isnotnull("gap_cents") & ~F.col("balanced")).alias("unbalanced_policies"),
+        F.count_if(F.isnotnull("expected_cents") & ~F.col("balanced")).alias("unbalanced_policies"),
     )
 
 
