@@ -1,11 +1,10 @@
 """Moments per group, and the outlier rules that rest on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.aggregates import exact_mean
 from motorlake.functions.numbers import is_finite
 from motorlake.operators.joins import join_small
 
@@ -13,43 +12,77 @@ OUTLIER_SIGMAS = 4.0
 # Stands in for the standard deviation of a single value.
 LONE_VALUE_DEVIATION = 0.01
 PROFILE_COLUMNS = ("readings", "mean_val", "std_val", "min_val", "max_val")
+HUGE, SCALE_DOWN = 2.0**400, 2.0**-600
 
 
-def deviation(count: Column, low: Column, high: Column, variance: Column) -> Column:
-    """The standard deviation from a sample variance: exactly 0 for equal values, and a stand-in for a single one."""
-    return F.when(count == 1, LONE_VALUE_DEVIATION).when(low == high, 0.0).otherwise(F.sqrt(variance))
+def without_overflow(measure: Callable[[float], Column], low: Column, high: Column) -> Column:
+    """A mean or deviation of values from ``low`` to ``high``, given as a function of a factor that scales them.
+
+    Huge values are scaled down first, since their squares would be infinite. A power of two changes no digit.
+    """
+    huge = F.greatest(F.abs(low), F.abs(high)) > HUGE
+    return F.when(huge, measure(SCALE_DOWN) / SCALE_DOWN).otherwise(measure(1.0))
+
+
+def profile_of(
+    count: Column, low: Column, high: Column, mean: Callable[[float], Column], variance: Callable[[float], Column]
+) -> list[Column]:
+    """The ``PROFILE_COLUMNS``. Equal values have exactly their mean and no deviation; a single one has a stand-in."""
+    deviation = without_overflow(lambda scale: F.sqrt(variance(scale)), low, high)
+    measures = (
+        count,
+        F.when(low == high, low).otherwise(without_overflow(mean, low, high)),
+        F.when(count == 1, LONE_VALUE_DEVIATION).when(low == high, 0.0).otherwise(deviation),
+        low,
+        high,
+    )
+    return [measure.alias(name) for name, measure in zip(PROFILE_COLUMNS, measures)]
 
 
 def value_profile(rows: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
     """The count, mean, sample standard deviation and range of each group's non-null values."""
-    count, low, high = F.count(value), F.min(value), F.max(value)
-    measures = (count, exact_mean(value), deviation(count, low, high, F.var_samp(value)), low, high)
-    return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in zip(PROFILE_COLUMNS, measures)))
+    moments = (lambda scale: F.avg(F.col(value) * scale)), (lambda scale: F.var_samp(F.col(value) * scale))
+    return rows.groupBy(*keys).agg(*profile_of(F.count(value), F.min(value), F.max(value), *moments))
 
 
 def beyond_sigmas(value: Column, sigmas: float = OUTLIER_SIGMAS) -> Column:
-    """Whether a value lies strictly more than so many ``std_val`` from ``mean_val``."""
-    return F.abs(value - F.col("mean_val")) > sigmas * F.col("std_val")
+    """Whether a value lies strictly more than so many ``std_val`` from ``mean_val``. Halves cannot overflow."""
+    return F.abs(value / 2 - F.col("mean_val") / 2) > sigmas / 2 * F.col("std_val")
 
 
-def flag_outliers(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """Add ``<value>_outlier``, judged against all values of the row's group. The rows are read twice.
+def flag_outliers(
+    rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = OUTLIER_SIGMAS, few_groups: bool = False
+) -> DataFrame:
+    """Add ``<value>_outlier``, judged against all values of the row's group.
 
     The flag is null where the value or a key is. A group with an infinite value has no usable mean, so all its values
-    are flagged.
+    are flagged. The rows are computed twice, unless the caller has checked that there are ``few_groups`` enough to
+    broadcast. Then all is one plan, in which statistics and result read the rows' last shuffle.
     """
-    profiled = join_small(rows, value_profile(rows, keys, value), keys)
+    profile = value_profile(rows, keys, value)
+    if few_groups:
+        # Joining on a struct keeps Spark from filtering nulls on one side only, which would part the two plans.
+        by_group = profile.select(F.struct(*keys).alias("_group"), *PROFILE_COLUMNS)
+        profiled = rows.withColumn("_group", F.struct(*keys)).join(F.broadcast(by_group), "_group", "left")
+    else:
+        profiled = join_small(rows, profile, keys)
     unbounded = ~(is_finite("min_val") & is_finite("max_val"))
-    flag = F.when(F.col(value).isNotNull(), unbounded | beyond_sigmas(F.col(value), sigmas))
+    judged = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, value)))
+    flag = F.when(judged, unbounded | beyond_sigmas(F.col(value), sigmas))
     return profiled.select(*rows.columns, flag.alias(f"{value}_outlier"))
 
 
 def merge_profiles(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``value_profile`` of two sets of rows together, from the profile of each (Chan, Golub and LeVeque, 1979)."""
-    count, low, high = F.sum("readings"), F.min("min_val"), F.max("max_val")
-    mean = F.when(low == high, low).otherwise(F.sum(F.col("readings") * F.col("mean_val")) / count)
-    within = F.sum((F.col("readings") - 1) * F.col("std_val") ** 2)
-    between = (F.max("mean_val") - F.min("mean_val")) ** 2 * F.min("readings") * F.max("readings") / count
-    measures = (count, mean, deviation(count, low, high, F.try_divide(within + between, count - 1)), low, high)
-    both = first.unionByName(second)
-    return both.groupBy(*keys).agg(*(measure.alias(name) for name, measure in zip(PROFILE_COLUMNS, measures)))
+    count, readings = F.sum("readings"), F.col("readings")
+
+    def mean(scale: float) -> Column:
+        return F.sum(F.col("mean_val") * scale * readings) / count
+
+    def variance(scale: float) -> Column:
+        within = F.sum((readings - 1) * (F.col("std_val") * scale) ** 2)
+        apart = F.max("mean_val") * scale - F.min("mean_val") * scale
+        return F.try_divide(within + apart**2 * F.min(readings) * F.max(readings) / count, count - 1)
+
+    measures = profile_of(count, F.min("min_val"), F.max("max_val"), mean, variance)
+    return first.unionByName(second).groupBy(*keys).agg(*measures)

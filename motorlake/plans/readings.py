@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motorlake.functions.numbers import floor_div, null_outside
 from motorlake.functions.parsing import is_sensor_value, parse_epoch_seconds
 from motorlake.functions.times import HOUR_MS
+from motorlake.operators.joins import fits_broadcast
 from motorlake.operators.statistics import OUTLIER_SIGMAS, flag_outliers
 from motorlake.schemas import READINGS
 from motorlake.sources.staging import stage
@@ -65,17 +66,25 @@ def device_hour() -> list[Column]:
     return [F.col("device_id"), floor_div(F.col("event_ms"), HOUR_MS)]
 
 
-def clean_readings(readings: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+def clean_readings(readings: DataFrame, sigmas: float = OUTLIER_SIGMAS, pids: DataFrame | None = None) -> DataFrame:
     """Silver: deduplicate, then add ``value_outlier`` against each channel's own values. Outliers stay.
 
-    The distinct rows feed both the statistics and the result, so they are staged: the readings are shuffled once.
+    This is the plan for storing silver: the statistics and the result share one shuffle, and nothing else is written.
+    It rests on a check that the channels are few, for which ``pids`` may name a cheaper column with as many values.
     """
+    if not fits_broadcast((readings.select("pid") if pids is None else pids).distinct()):
+        return staged_silver(readings, sigmas)
+    return flag_outliers(deduplicate_readings(readings), ["pid"], "value", sigmas, few_groups=True)
+
+
+def staged_silver(readings: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+    """The rows of ``clean_readings`` for plans that filter them or read them several times without storing them."""
     return flag_outliers(stage(deduplicate_readings(readings)), ["pid"], "value", sigmas)
 
 
 def clean_channels(raw: DataFrame, pids: Collection[str]) -> DataFrame:
     """The silver readings of some scalar channels. Cleaning is per channel, so the filter can reach the scan."""
-    return clean_readings(conform_readings(raw.where(F.col("variable_name").isin(*pids))))
+    return staged_silver(conform_readings(raw.where(F.col("variable_name").isin(*pids))))
 
 
 def ordinary(silver: DataFrame) -> DataFrame:
