@@ -6,7 +6,8 @@ Chains shrink by half or more with each step, and a node's neighbours are only e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.joins import HotKeys, with_key_totals
+from motorlake.operators import joins
+from motorlake.operators.joins import HotKeys, most_slices, with_key_totals
 from motorlake.sources.staging import Scratch
 
 
@@ -19,12 +20,12 @@ def connected_components(links: DataFrame, scratch: Scratch | None = None) -> Da
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     edges = scratch.stage(edges.distinct())
-    while not _are_stars(edges):
+    while True:
+        settled, hot = _inspect(edges)
+        if settled:
+            return _ends(edges).select("node", F.col("low").alias("component")).distinct()
         # The first step gives no node more lower neighbours, so the hot nodes of both steps are known now.
-        hot = HotKeys.find(_ends(edges), ["node"])
         edges = scratch.stage(_small_star(_large_star(edges, hot), hot), instead_of=edges)
-    centres = edges.select("low").distinct().select("low", "low")
-    return edges.toDF("node", "component").union(centres)
 
 
 def _large_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
@@ -36,14 +37,23 @@ def _large_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
 def _small_star(edges: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return with_key_totals(edges, "high", hot, least=F.min("low")).select(moved, "least").toDF("high", "low").distinct()
+    return with_key_totals(edges, "high", hot, least=F.min("low")).distinct().select(moved, "least").toDF("high", "low")
 
 
 def _ends(edges: DataFrame) -> DataFrame:
     return edges.withColumn("node", F.explode(F.array("high", "low")))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that links downwards has no other link."""
-    degrees = _ends(edges).groupBy("node").agg(F.count("*").alias("links"), F.min("low").alias("least"))
-    return not degrees.where("least < node AND links > 1").orderBy("node").take(1)
+def _inspect(edges: DataFrame) -> tuple[bool, HotKeys | None]:
+    """From one count of the links per node: whether the graph has become stars, and its busiest nodes.
+
+    In stars, a node that links downwards has no other neighbour.
+    """
+    most = most_slices(edges)
+    unsettled = (F.min("low") < F.col("node")) & (F.min("low") < F.max("low"))
+    nodes = _ends(edges).groupBy("node").agg(F.count("*").alias("links"), unsettled.alias("unsettled"))
+    notable = nodes.withColumn("busy", F.col("links") > joins.HOT_ROWS).where("busy OR unsettled")
+    top = notable.select(F.xxhash64("node").alias("hash"), "busy", "unsettled").orderBy(F.desc("links")).take(most)
+    settled = not any(node.unsettled for node in top) and (len(top) < most or nodes.where("unsettled").isEmpty())
+    busy = [node.hash for node in top if node.busy]
+    return settled, HotKeys(["node"], [edges.schema["low"].dataType], {most: busy}) if busy else None
