@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from motorlake.functions.draws import standard_normal, uniform_below
 from motorlake.functions.text import numbered_label
 from motorlake.functions.times import DAY_MS, epoch_ms
-from motorlake.operators.bands import band_arrays, bands_holding, class_bands, highest_label
+from motorlake.operators.bands import band_arrays, class_bands, label_for
 from motorlake.operators.statistics import value_profile
 from motorlake.schemas import READINGS
+from motorlake.sources.staging import stage
 
 DECIMALS = 3
 # A task writes about this many readings for each channel, unless that would leave cores idle.
@@ -41,7 +42,8 @@ def synthesize_fleet(observed: DataFrame, as_of: datetime, seed: int, fleet: Fle
     bands = band_arrays(class_bands(observed, ["pid"], "alarm_class"), ["pid"], "alarm_class")
     channels = value_profile(observed, ["pid"]).join(bands, "pid", "left")
     # Rounding keeps order, so clamping to the rounded range equals rounding after the clamp.
-    channels = channels.withColumns({bound: F.round(bound, DECIMALS) for bound in ("min_val", "max_val")})
+    channels = stage(channels.withColumns({bound: F.round(bound, DECIMALS) for bound in ("min_val", "max_val")}))
+    most_bands = channels.agg(F.zeroifnull(F.max(F.array_size("bands")))).first()[0]
     series = _per_device(channels, fleet)
     slots = series.withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(fleet.readings_per_pid))))
 
@@ -53,7 +55,7 @@ def synthesize_fleet(observed: DataFrame, as_of: datetime, seed: int, fleet: Fle
             "value": F.greatest("min_val", F.least("max_val", rounded)),
         }
     )
-    labelled = readings.withColumn("alarm_class", highest_label(bands_holding(F.col("bands"), F.col("value"))))
+    labelled = readings.withColumn("alarm_class", label_for(F.col("bands"), F.col("value"), most_bands))
     return labelled.select(*READINGS.names)
 
 
