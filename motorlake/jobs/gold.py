@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from motorlake.concurrency import run_together
 from motorlake.operators.audits import count_where, require_key, stack
-from motorlake.operators.scd2 import Dimension, merge_snapshot, open_versions
+from motorlake.operators.scd2 import Dimension, open_versions, revise
 from motorlake.plans.star import POLICYHOLDER, VEHICLE, claims_fact, snapshot, telemetry_fact
+from motorlake.sources import files
+from motorlake.sources.history_folder import HistoryFolder
 from motorlake.sources.swap_folder import SwapFolder
 from motorlake.sources.warehouse import Warehouse
 
@@ -17,30 +19,26 @@ STAR_TABLES = (POLICYHOLDER.name, VEHICLE.name, FACT_CLAIMS, FACT_TELEMATICS)
 WITHOUT_PERSON = "policies_without_person"
 
 
-def next_history(history: DataFrame | None, policies: DataFrame, dimension: Dimension, as_of: datetime) -> DataFrame:
-    """A dimension after loading silver policies. Null or repeated policy keys would corrupt it, and stop the load."""
-    require_key(policies, "policy_id")
-    tonight = snapshot(policies, dimension)
-    return open_versions(tonight, as_of) if history is None else merge_snapshot(history, tonight, dimension, as_of)
-
-
 def adopt_history(warehouse: Warehouse, dimension: Dimension, history: DataFrame) -> None:
     """Take over history that was kept elsewhere, unless the warehouse already has the dimension."""
     if not warehouse.exists(dimension.name):
-        warehouse.swap(dimension.name, history)
+        warehouse.update_history(dimension.name, lambda stored: stored.start(history))
 
 
 def load_dimension(warehouse: Warehouse, policies: DataFrame, dimension: Dimension, as_of: datetime) -> DataFrame:
-    """Create a dimension's table or merge into it, all at once or not at all, and return it as stored."""
-    history = warehouse.read(dimension.name) if warehouse.exists(dimension.name) else None
-    return warehouse.swap(dimension.name, next_history(history, policies, dimension, as_of))
+    """Create a dimension's table or merge silver policies into it, all at once or not at all, and return it as stored.
+
+    Null or repeated policy keys, or a time before that of the last load, would corrupt it and stop the load.
+    """
+    return warehouse.update_history(dimension.name, lambda stored: _load(stored, policies, dimension, as_of))
 
 
 def load_dimension_folder(path: str, policies: DataFrame, dimension: Dimension, as_of: datetime) -> DataFrame:
     """As ``load_dimension``, for a dimension that is kept in a folder and has no name in the catalog."""
-    folder = SwapFolder(policies.sparkSession, path)
-    folder.write(next_history(folder.read(), policies, dimension, as_of))
-    return folder.read()
+    spark = policies.sparkSession
+    stored = HistoryFolder(SwapFolder(spark, files.qualified(spark, path)))
+    _load(stored, policies, dimension, as_of)
+    return spark.sql(stored.query())
 
 
 def load_policyholders(warehouse: Warehouse, policies: DataFrame, as_of: datetime) -> DataFrame:
@@ -82,3 +80,13 @@ def star_report(warehouse: Warehouse) -> DataFrame:
     current, unmatched = {"current_rows": F.col("is_current")}, {"unmatched_rows": ~F.col("matched")}
     checks = {POLICYHOLDER.name: current, VEHICLE.name: current, FACT_CLAIMS: unmatched, FACT_TELEMATICS: {}}
     return stack({name: count_where(warehouse.read(name), **counted) for name, counted in checks.items()}, "table_name")
+
+
+def _load(stored: HistoryFolder, policies: DataFrame, dimension: Dimension, as_of: datetime) -> None:
+    stored.require_in_order(as_of)
+    require_key(policies, "policy_id")
+    tonight = snapshot(policies, dimension)
+    if stored.exists():
+        stored.store(revise(stored.current(), stored.closed(), tonight, dimension, as_of), as_of)
+    else:
+        stored.start(open_versions(tonight, as_of), as_of)

@@ -1,48 +1,88 @@
 """Jobs that keep history: validating nightly extracts, merging them, and repairing what earlier loads damaged."""
 
-from datetime import date
+import logging
+from collections.abc import Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators.scd2 import apply_snapshots
-from motorlake.plans.extracts import EXTRACT, accepted_rows, rejected_rows, validation_report
+from motorlake.functions.times import as_utc
+from motorlake.jobs.gold import load_dimension
+from motorlake.operators.scd2 import apply_snapshots, rewind
+from motorlake.plans.extracts import EXTRACT, accepted_rows, extract_times, rejected_rows, validation_report
 from motorlake.plans.history import ambiguous_policies, repair
 from motorlake.plans.policies import clean_policies, type_policies
-from motorlake.plans.star import POLICYHOLDER, people
-from motorlake.sources.staging import stage
+from motorlake.plans.star import POLICYHOLDER, VEHICLE, people
+from motorlake.sources.history_folder import OutOfOrderError
 from motorlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ACCEPTED_EXTRACTS, REJECTED_EXTRACTS = "accepted_extracts", "rejected_extracts"
 POLICYHOLDER_HISTORY, EXTRACTS_WITHOUT_PERSON = "dim_policyholder_history", "extracts_without_person"
 REPAIRED_HISTORY, UNREPAIRABLE = "repaired_vehicle_history", "unrepairable_policies"
 
 
 def validate_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
-    """Store the rows that may be merged and, with their reason, those that may not. Returns the counts per extract."""
-    accepted = warehouse.replace(ACCEPTED_EXTRACTS, accepted_rows(extracts))
-    rejected = warehouse.replace(REJECTED_EXTRACTS, rejected_rows(extracts, accepted))
+    """Store the rows that may be merged and, with their reason, those that may not. Returns the counts per extract.
+
+    An extract that was stored before is replaced. The others stay, so that a late one can be merged in between them.
+    """
+    offered = F.col(EXTRACT).isin(extract_times(extracts))
+    accepted = _replace_where(warehouse, ACCEPTED_EXTRACTS, offered, accepted_rows(extracts))
+    rejected = _replace_where(warehouse, REJECTED_EXTRACTS, offered, rejected_rows(extracts, accepted))
     return validation_report(extracts, accepted, rejected)
 
 
-def merge_policyholder_extracts(warehouse: Warehouse, accepted: DataFrame, born_by: date) -> DataFrame:
-    """Bring the history of people up to date with accepted extract rows, and return it as stored.
+def merge_policyholder_extracts(warehouse: Warehouse, extracts: DataFrame, born_by: date) -> DataFrame:
+    """Validate extracts, bring the history of people up to date from the stored accepted rows, and return it.
 
-    Without a stored history, the earliest extract creates it. All other extracts are merged in one pass.
+    Without a stored history, the earliest extract creates it. Otherwise it is wound back to the earliest one, so a
+    late extract gives the same history as a rebuild. All extracts from there on are merged in one pass.
     """
-    cleaned = clean_policies(type_policies(accepted), born_by)
-    policies = stage(cleaned.select("policy_id", *POLICYHOLDER.columns, EXTRACT))
-    warehouse.replace(EXTRACTS_WITHOUT_PERSON, policies.where("person_id IS NULL"))
+    validate_extracts(warehouse, extracts)
+    accepted, known = warehouse.read(ACCEPTED_EXTRACTS), warehouse.exists(POLICYHOLDER_HISTORY)
+    times = extract_times(extracts if known else accepted)
+    if known and not times:
+        return warehouse.read(POLICYHOLDER_HISTORY)
+    since = F.lit(min(times, default=None)).cast("timestamp")
+    recent, is_earliest = F.col(EXTRACT) >= since, F.col(EXTRACT) == since
+    cleaned = clean_policies(type_policies(accepted.where(recent)), born_by)
+    policies = cleaned.select("policy_id", *POLICYHOLDER.columns, EXTRACT)
+    _replace_where(warehouse, EXTRACTS_WITHOUT_PERSON, recent, policies.where("person_id IS NULL"))
     sightings = people(policies, EXTRACT)
-    if not warehouse.exists(POLICYHOLDER_HISTORY):
-        is_earliest = F.unix_micros(EXTRACT) == policies.agg(F.unix_micros(F.min(EXTRACT))).first()[0]
-        warehouse.swap(POLICYHOLDER_HISTORY, apply_snapshots(None, sightings.where(is_earliest), POLICYHOLDER, EXTRACT))
-        sightings = sightings.where(~is_earliest)
-    merged = apply_snapshots(warehouse.read(POLICYHOLDER_HISTORY), sightings, POLICYHOLDER, EXTRACT)
-    return warehouse.swap(POLICYHOLDER_HISTORY, merged)
+    if known:
+        history = rewind(warehouse.read(POLICYHOLDER_HISTORY), since)
+    else:
+        first = apply_snapshots(None, sightings.where(is_earliest), POLICYHOLDER, EXTRACT)
+        history, sightings = warehouse.replace(POLICYHOLDER_HISTORY, first), sightings.where(~is_earliest)
+    return warehouse.replace(POLICYHOLDER_HISTORY, apply_snapshots(history, sightings, POLICYHOLDER, EXTRACT))
+
+
+def load_vehicle_extract(warehouse: Warehouse, extract_ts: datetime) -> DataFrame:
+    """Merge the stored accepted rows of one extract into the vehicle dimension, as of that extract's time."""
+    accepted = warehouse.read(ACCEPTED_EXTRACTS).where(F.col(EXTRACT) == F.lit(as_utc(extract_ts)))
+    return load_dimension(warehouse, clean_policies(type_policies(accepted), None), VEHICLE, extract_ts)
+
+
+def catch_up_vehicles(warehouse: Warehouse, times: Sequence[datetime]) -> DataFrame:
+    """Load these validated extracts one by one, passing over those that come too late, and return the change feed."""
+    for extract_ts in times:
+        try:
+            load_vehicle_extract(warehouse, extract_ts)
+        except OutOfOrderError as refusal:
+            log.warning("%s", refusal)
+    return warehouse.changes(VEHICLE.name)
 
 
 def repair_history(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Store and return the repaired vehicle history, and store the policies that need a person's decision."""
     warehouse.replace(UNREPAIRABLE, ambiguous_policies(history))
-    return warehouse.swap(REPAIRED_HISTORY, repair(history))
+    return warehouse.replace(REPAIRED_HISTORY, repair(history))
+
+
+def _replace_where(warehouse: Warehouse, name: str, chosen: Column, rows: DataFrame) -> DataFrame:
+    """Put rows in place of the chosen rows of a table, and return them as stored."""
+    whole = rows.unionByName(warehouse.read(name).where(~chosen)) if warehouse.exists(name) else rows
+    return warehouse.replace(name, whole).where(chosen)

@@ -19,6 +19,7 @@ from motorlake.plans.claims import derive_claims
 from motorlake.plans.fleet import Fleet, synthesize_fleet
 from motorlake.plans.policies import FROZEN_MEDIANS, clean_policies, type_policies
 from motorlake.plans.readings import clean_readings, conform_readings, ordinary
+from motorlake.plans.star import POLICYHOLDER, VEHICLE
 from motorlake.schemas import RAW_TELEMETRY
 from motorlake.sources.run_log import last_finished_layer, logged_stage
 from motorlake.sources.tables import conform
@@ -58,11 +59,16 @@ def run_nightly(
     telemetry: DataFrame | None = None,
     stages: Collection[str] = STAGES,
 ) -> None:
-    """Run the chosen stages in order and log each. A failure stops the later ones. Only bronze needs the sources."""
+    """Run the chosen stages in order and log each. A failure stops the later ones. Only bronze needs the sources.
+
+    A night that lies before the last load of a dimension is refused before anything is written.
+    """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
     if "bronze" in stages and (policies is None or telemetry is None):
         raise ValueError("the bronze stage needs both sources")
+    for dimension in (POLICYHOLDER, VEHICLE):
+        warehouse.history(dimension.name).require_in_order(night.as_of)
     work = {
         "bronze": lambda: bronze_stage(warehouse, policies, telemetry),
         "silver": lambda: silver_stage(warehouse, night),

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.numbers import is_true
 from motorlake.functions.times import as_utc
-from motorlake.operators.joins import join_salted
+from motorlake.operators.audits import union_all
+from motorlake.operators.joins import HotKeys, with_key_totals
 
 VERSION_COLUMNS = ("effective_start", "effective_end", "is_current", "version_no")
+CHANGE_TYPE = "change_type"
 
 
 @dataclass(frozen=True)
@@ -42,28 +44,41 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where("is_current")
 
 
-def open_versions(snapshot: DataFrame, as_of: datetime, version_no: Column | int = 1) -> DataFrame:
+def open_versions(snapshot: DataFrame, as_of: datetime) -> DataFrame:
     """The snapshot's rows as versions that open at ``as_of``. This is a dimension's first load."""
-    values = (F.lit(as_utc(as_of)), F.lit(None).cast("timestamp"), F.lit(True), F.lit(version_no))
+    values = (F.lit(as_utc(as_of)), F.lit(None).cast("timestamp"), F.lit(True), F.lit(1))
     return snapshot.withColumns(dict(zip(VERSION_COLUMNS, values)))
 
 
-def merge_snapshot(history: DataFrame, snapshot: DataFrame, dimension: Dimension, as_of: datetime) -> DataFrame:
-    """The history after one snapshot, which must have one row per non-null key. Merging it again changes nothing.
+def revise(
+    current: DataFrame, closed: DataFrame, snapshot: DataFrame, dimension: Dimension, as_of: datetime
+) -> DataFrame:
+    """What one snapshot, with one row per non-null key, makes of the current versions, and the versions that it adds.
 
-    The history may be damaged: every stored row stays, each current row is judged on its own, and a new version is
-    numbered above the key's highest. Closed rows pass through without a join.
+    ``change_type`` is 'closed', 'opened' or null. The history may be damaged: each current row is judged on its own,
+    and a new version is numbered above the key's highest. Of the closed versions, only those numbers are read.
     """
-    key = dimension.key
-    incoming = snapshot.select(key, dimension.state().alias("_incoming"))
+    key, is_new = dimension.key, is_true(F.col("_new"))
+    offered = open_versions(snapshot, as_of).select(*current.columns, F.lit(True).alias("_new")).drop("version_no")
+    numbers = closed.groupBy(key).agg(F.max("version_no").alias("version_no"))
+    rows, hot = union_all([current, offered, numbers]), HotKeys.find(current, [key])
+    incoming = F.max(F.when(is_new, dimension.state()))
+    rows = with_key_totals(rows, key, hot, _incoming=incoming, _highest=F.max("version_no")).where("is_current")
     stale = is_true(F.col("_incoming") != dimension.state())
-    judged = join_salted(current_rows(history), incoming, [key]).withColumns(
-        {"effective_end": F.when(stale, F.lit(as_utc(as_of))).otherwise(F.col("effective_end")), "is_current": ~stale}
-    )
-    stored = history.where("NOT is_current").unionByName(judged.drop("_incoming"))
-    known = stored.groupBy(key).agg(F.max("version_no").alias("_highest"), F.bool_or("is_current").alias("_open"))
-    lacking = snapshot.join(known, key, "left").where(~is_true(F.col("_open")))
-    return stored.unionByName(open_versions(lacking, as_of, F.zeroifnull("_highest") + 1).select(*history.columns))
+    rows = with_key_totals(rows, key, hot, _served=F.bool_or(~is_new & ~stale)).where(~(is_new & F.col("_served")))
+    outcome = {
+        "effective_end": F.when(stale, F.lit(as_utc(as_of))).otherwise(F.col("effective_end")),
+        "is_current": ~stale,
+        "version_no": F.when(is_new, F.zeroifnull("_highest") + 1).otherwise(F.col("version_no")),
+        CHANGE_TYPE: F.when(stale, "closed").when(is_new, "opened"),
+    }
+    return rows.withColumns(outcome).select(*current.columns, CHANGE_TYPE)
+
+
+def merge_snapshot(history: DataFrame, snapshot: DataFrame, dimension: Dimension, as_of: datetime) -> DataFrame:
+    """The whole history after ``revise``. Every stored row stays, and merging a snapshot again changes nothing."""
+    closed = history.where("NOT is_current")
+    return closed.unionByName(revise(current_rows(history), closed, snapshot, dimension, as_of).drop(CHANGE_TYPE))
 
 
 def mark_changes(sightings: DataFrame, dimension: Dimension, time: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Nightly extracts: copies of the policy table that share one ``extract_ts``."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlake.functions.times import EPOCH
 from motorlake.operators.audits import counts_by, stack
 from motorlake.operators.joins import join_small
 from motorlake.operators.scd2 import mark_changes
@@ -18,6 +19,12 @@ EXTRACT_KEY = ["policy_id", EXTRACT]
 NULL_KEY, CONFLICT = "null_key", "conflict"
 
 
+def extract_times(extracts: DataFrame) -> list[datetime]:
+    """The times of the extracts, one per night, in order."""
+    times = extracts.select(F.unix_micros(EXTRACT)).distinct().collect()
+    return sorted(EPOCH + timedelta(microseconds=micros) for (micros,) in times)
+
+
 def accepted_rows(extracts: DataFrame) -> DataFrame:
     """One row per policy and extract, leaving out rows without a key and keys whose rows disagree.
 

@@ -8,11 +8,11 @@ from motorlake.sources.staging import stage
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Well-formed CSV files with a header. A bad line is an error.
+    """Well-formed CSV files with a header. A bad line is an error, and so is a file with another header.
 
     All columns are text, ready for ``conform``, unless their types are to be inferred in an extra pass.
     """
-    return spark.read.csv(path, header=True, inferSchema=infer_types, escape='"', mode="FAILFAST")
+    return spark.read.csv(path, header=True, inferSchema=infer_types, enforceSchema=False, escape='"', mode="FAILFAST")
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:

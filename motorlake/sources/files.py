@@ -1,5 +1,7 @@
 """The few file-system calls that Spark's readers and writers do not offer, on any storage that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,20 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small text file."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder unless it exists."""
     system, path = _resolve(spark, location)

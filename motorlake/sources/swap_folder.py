@@ -1,6 +1,9 @@
-"""A table in a folder that can be rewritten from its own rows, all at once or not at all."""
+"""A table in a folder that can be rewritten, also from its own rows, all at once or not at all."""
 
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,7 +11,17 @@ from pyspark.sql.types import StructType
 from motorlake.sources import files
 
 SIDES = ("even", "odd")
-MARKER = "_generation-"
+MARKER, LAYOUT = "_generation-", "_layout.json"
+
+
+class Copy(NamedTuple):
+    """One write of a table. Its layout is stored with it, because an empty table has no file to tell it."""
+
+    generation: int
+    folder: str
+    schema: StructType
+    partition_by: list[str]
+    note: str | None
 
 
 @dataclass(frozen=True)
@@ -28,21 +41,36 @@ class SwapFolder:
         markers = files.glob(self.spark, f"{self.location}/{{{','.join(SIDES)}}}/{MARKER}*")
         return max((int(marker.rpartition(MARKER)[2]) for marker in markers), default=0)
 
-    def live_folder(self) -> str | None:
-        """The folder of the latest finished write, if any."""
-        generation = self.generation()
-        return self._side(generation) if generation else None
+    def live(self) -> Copy | None:
+        """The latest finished write, if any."""
+        if not (generation := self.generation()):
+            return None
+        schema, *rest = json.loads(files.read_text(self.spark, f"{self._side(generation)}/{LAYOUT}"))
+        return Copy(generation, self._side(generation), StructType.fromJson(schema), *rest)
 
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         """The rows of the latest finished write, if any."""
-        folder = self.live_folder()
-        return self.spark.read.load(folder, self.table_format, schema) if folder else None
+        copy = self.live()
+        return copy and self.spark.read.load(copy.folder, self.table_format, copy.schema)
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the rows. The new ones may be computed from ``read()``."""
+    def write(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        note: str | None = None,
+        before_commit: Callable[[Copy], None] | None = None,
+    ) -> Copy:
+        """Replace the rows. The new ones may be computed from ``read()``, and count only if ``before_commit`` ends."""
         generation = self.generation() + 1
-        rows.write.save(self._side(generation), self.table_format, mode="overwrite")
-        files.touch(self.spark, f"{self._side(generation)}/{MARKER}{generation}")
+        copy = Copy(generation, self._side(generation), rows.schema.toNullable(), list(partition_by), note)
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.save(copy.folder, self.table_format, mode="overwrite")
+        layout = json.dumps([copy.schema.jsonValue(), copy.partition_by, note])
+        files.write_text(self.spark, f"{copy.folder}/{LAYOUT}", layout)
+        if before_commit is not None:
+            before_commit(copy)
+        files.touch(self.spark, f"{copy.folder}/{MARKER}{generation}")
+        return copy
 
     def _side(self, generation: int) -> str:
         return f"{self.location}/{SIDES[generation % 2]}"

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
-from motorlake.schemas import INPUT_TABLES, SOURCE_NAMES, STRING
+from motorlake.schemas import INPUT_TABLES, SOURCE_NAMES
 from motorlake.sources import files
 
-# By default the file source would pass over a file that is a week older than the newest one.
-STREAM_OPTIONS = {"ignoreMissingFiles": "true", "maxFileAge": "36500d"}
+# By default the file source would pass over a file that is a week older than the newest one, and would take a backlog
+# of any size as one micro-batch.
+STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(32 * 2**30), "ignoreMissingFiles": "false"}
+# A topic's retention may remove messages before they are read. For any other input, a lost file is an error.
+TOPIC_OPTIONS = {"ignoreMissingFiles": "true"}
 
 
 class MissingColumnError(ValueError):
@@ -35,9 +38,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     def converted(field: StructField) -> str:
         value = f"`{found[field.name]}`"
-        if rows.schema[found[field.name]].dataType == STRING and isinstance(field.dataType, IntegralType):
+        may_have_fraction = isinstance(rows.schema[found[field.name]].dataType, StringType | FractionalType)
+        if may_have_fraction and isinstance(field.dataType, IntegralType):
             # Exports often write the whole numbers of a column with gaps as 45.0.
-            value = f"try_cast({value} AS decimal(38, 9))"
+            number = f"try_cast({value} AS decimal(38, 18))"
+            value = f"if({number} = floor({number}), {number}, NULL)"
         return f"try_cast({value} AS {field.dataType.simpleString()}) AS {field.name}"
 
     return rows.selectExpr(*map(converted, schema))
@@ -55,11 +60,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables in a folder, as a stream of the files that arrive there."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    options = TOPIC_OPTIONS if name == "telemetry_messages" else {}
+    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name], **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Stream a Parquet file or folder. Files that expire before they are read are skipped."""
+    """Stream a Parquet file or folder."""
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, _, name = path.rpartition("/")
@@ -77,3 +83,15 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer removes from joins and unions."""
     return literal_rows(spark, [], schema)
+
+
+def folder_in_sql(folder: str, table_format: str = "parquet") -> str:
+    """How SQL names the table in a folder."""
+    return f"{table_format}.`{folder.replace('`', '``')}`"
+
+
+def select_from_folder(folder: str | None, schema: StructType) -> str:
+    """SQL for these columns of a Parquet folder, or for no rows if there is no folder yet."""
+    if folder is None:
+        return f"SELECT {', '.join(f'CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}' for f in schema)} LIMIT 0"
+    return f"SELECT {', '.join(schema.names)} FROM {folder_in_sql(folder)}"

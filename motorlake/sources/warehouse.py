@@ -1,15 +1,20 @@
 """The target of the jobs: a catalog namespace whose tables lie under one folder."""
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 from typing import Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from motorlake.sources import files
+from motorlake.sources.history_folder import HistoryFolder
 from motorlake.sources.staging import shared_folder, unique_name
-from motorlake.sources.swap_folder import SwapFolder
+from motorlake.sources.swap_folder import Copy, SwapFolder
+
+VIEW_FILE, CHANGES_SUFFIX = "_view.sql", "_changes"
+# What shows that a stream has landed rows in a folder, or that jobs have added partitions to it.
+APPENDED_TABLE_SIGNS = "_spark_metadata,*=*"
 
 
 class Warehouse:
@@ -38,6 +43,10 @@ class Warehouse:
         namespace = unique_name("motorlake")
         return cls(spark, namespace, f"{shared_folder(spark)}/{namespace}")
 
+    def within(self, name: str) -> Self:
+        """A warehouse with a namespace of its own, in a subfolder of this one."""
+        return type(self)(self.spark, f"{self.namespace}_{name}", self.folder(name), self.platform, self.table_format)
+
     def table_name(self, name: str) -> str:
         """The name of a table in the catalog."""
         return f"{self.namespace}.{name}"
@@ -48,19 +57,28 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table is there. What an unfinished first write left behind does not count."""
-        return self._stored_at(name) is not None
+        return self._copies(name).generation() > 0 or self._holds(name, f"{{{VIEW_FILE},{APPENDED_TABLE_SIGNS}}}")
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a table."""
-        location = self._stored_at(name)
-        if location is not None:
-            self._register(name, location)
+        """The rows of a table. This also brings its entry in the catalog up to date."""
+        if copy := self._copies(name).live():
+            if files.any_match(self.spark, (history := self.history(name)).log_folder):
+                self._define_view(f"{name}{CHANGES_SUFFIX}", history.changes_query())
+                self._define_view(name, history.query())
+            else:
+                self._point_to(name, copy)
+        elif self._holds(name, VIEW_FILE):
+            self._define_view(name, files.read_text(self.spark, f"{self.folder(name)}/{VIEW_FILE}"))
+        elif self.exists(name):
+            self._register_appended(name)
         return self.spark.table(self.table_name(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table with rows that do not depend on it, and return them as stored."""
-        writer = rows.write.format(self.table_format).mode("overwrite").partitionBy(*partition_by)
-        writer.options(path=self.folder(name), partitionOverwriteMode="static").saveAsTable(self.table_name(name))
+        """Replace a table with rows that may depend on it, and return them as stored.
+
+        The new rows are written beside the old ones, which stay readable until the new ones are complete.
+        """
+        self._point_to(name, self._copies(name).write(rows, partition_by))
         return self.spark.table(self.table_name(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -73,33 +91,65 @@ class Warehouse:
     def append_to_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
         """Add rows under one value of a partition column. Jobs may add under different values at the same time."""
         rows.write.save(f"{self.folder(name)}/{column}={quote(value, safe='')}", self.table_format, mode="append")
-        self._register(name, self.folder(name))
-        self.spark.catalog.recoverPartitions(self.table_name(name))
-
-    def swap(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in one step with rows that may depend on it, and return them as stored.
+        self._register_appended(name)
 
-        This is for tables that cannot be rebuilt, such as history: a stop leaves the old rows or the new ones.
-        """
-        folder = SwapFolder(self.spark, self.folder(name), self.table_format)
-        folder.write(rows)
-        self._register(name, folder.live_folder(), rows.schema)
+    def publish(self, name: str, query: str) -> DataFrame:
+        """Give a name to the SQL by which a stream's stored results are read, and return those rows."""
+        files.write_text(self.spark, f"{self.folder(name)}/{VIEW_FILE}", query)
+        self._define_view(name, query)
         return self.spark.table(self.table_name(name))
 
-    def _stored_at(self, name: str) -> str | None:
-        folder = self.folder(name)
-        if live := SwapFolder(self.spark, folder).live_folder():
-            return live
-        signs = ("_SUCCESS", "_spark_metadata", f"*.{self.table_format}", "*=*")
-        return folder if any(files.any_match(self.spark, f"{folder}/{sign}") for sign in signs) else None
+    def history(self, name: str) -> HistoryFolder:
+        """The storage of a table that keeps type-2 history."""
+        return HistoryFolder(self._copies(name))
 
-    def _register(self, name: str, location: str, schema: StructType | None = None) -> None:
+    def update_history(self, name: str, update: Callable[[HistoryFolder], None]) -> DataFrame:
+        """Start or load a table that keeps history, and return all its versions."""
+        update(self.history(name))
+        return self.read(name)
+
+    def changes(self, name: str) -> DataFrame:
+        """The change feed of a table that keeps history. SQL finds it as ``<name>_changes``."""
+        self.read(name)
+        return self.spark.table(self.table_name(f"{name}{CHANGES_SUFFIX}"))
+
+    def _copies(self, name: str) -> SwapFolder:
+        return SwapFolder(self.spark, self.folder(name), self.table_format)
+
+    def _holds(self, name: str, pattern: str) -> bool:
+        return files.any_match(self.spark, f"{self.folder(name)}/{pattern}")
+
+    def _define_view(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS {query}")
+
+    def _point_to(self, name: str, copy: Copy) -> None:
+        """Moving an entry is one step for its readers. With partitions or new columns it has to be made anew."""
+        catalog, table = self.spark.catalog, self.table_name(name)
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in copy.schema)
+        definition = f"({columns}) USING {self.table_format}"
+        if copy.partition_by:
+            definition += f" PARTITIONED BY ({', '.join(copy.partition_by)})"
+        # The entry's comment tells whether it can serve this copy.
+        serves = f"layout {zlib.crc32(definition.encode())}" + f", write {copy.generation}" * bool(copy.partition_by)
+        if catalog.tableExists(table):
+            entry = catalog.getTable(table)
+            if entry.description == serves:
+                self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, copy.folder])
+                return
+            # Dropping an external table removes its entry and no file.
+            if entry.tableType != "EXTERNAL":
+                raise ValueError(f"{table} is in the catalog, but is not a plain table of this warehouse")
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
+        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {definition} LOCATION ? COMMENT ?"
+        self.spark.sql(create, [table, copy.folder, serves])
+        if copy.partition_by:
+            catalog.recoverPartitions(table)
+
+    def _register_appended(self, name: str) -> None:
         catalog, table = self.spark.catalog, self.table_name(name)
         if not catalog.tableExists(table):
-            catalog.createTable(table, location, self.table_format, schema)
-            if files.any_match(self.spark, f"{location}/*=*"):
-                catalog.recoverPartitions(table)
-            return
-        if location != self.folder(name):
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, location])
-        catalog.refreshTable(table)
+            catalog.createTable(table, self.folder(name), self.table_format)
+        if self._holds(name, "*=*"):
+            catalog.recoverPartitions(table)
+        else:
+            catalog.refreshTable(table)
