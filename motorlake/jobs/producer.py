@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from motorlake.functions.numbers import is_finite
 from motorlake.functions.times import HOUR_MS
@@ -21,13 +22,13 @@ PILOT_FLEET = Fleet(devices=10, readings_per_pid=150, prefix="LIVE", span_ms=HOU
 def publish_readings(readings: DataFrame, topic: Topic, warehouse: Warehouse) -> DataFrame:
     """Send each reading as one JSON message, fail unless all arrived, and return them as the topic holds them.
 
-    JSON has no way to write an infinite value, so such readings are not sent.
+    JSON has no way to write an infinite value, so such readings are not sent. The others are counted on their way out.
     """
-    publication, sendable = unique_name("publication"), readings.where(is_finite("value"))
+    publication, offered = unique_name("publication"), Observation()
+    sendable = readings.where(is_finite("value")).observe(offered, F.count("*").alias("readings"))
     with logged_stage(warehouse, "streaming_producer", publication):
-        topic.send(encode(sendable), publication)
-        delivered = topic.delivered(warehouse.spark, publication)
-        expected, arrived = sendable.count(), delivered.count()
+        delivered = topic.send(encode(sendable), publication)
+        expected, arrived = offered.get["readings"], delivered.count()
         require(arrived == expected, f"all {expected} messages were delivered once; the topic holds {arrived}")
     return delivered
 

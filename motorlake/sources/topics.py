@@ -2,17 +2,21 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.operators.joins import join_small
-from motorlake.schemas import MESSAGES, STRING, schema_of
+from motorlake.functions.times import MINUTE_MS, epoch_ms
+from motorlake.schemas import MESSAGES
 from motorlake.sources import files
-from motorlake.sources.tables import no_rows, stream_parquet
+from motorlake.sources.tables import TOPIC_OPTIONS, stream_parquet
 
 TAG = "publication"
+# Executors and brokers stamp messages by their own clocks, which may be behind by this much.
+CLOCK_ALLOWANCE_MS = 5 * MINUTE_MS
+MESSAGES_PER_BATCH = 10**9
 # Spark's row serial holds the position within the task in its lower 33 bits.
 POSITIONS_PER_TASK = 2**33
 # Decoding JSON is slow per byte, so files are cut into small row groups that many tasks can share.
@@ -25,18 +29,15 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest one on, as a stream."""
 
-    def send(self, bodies: DataFrame, publication: str) -> None:
-        """Send each ``body`` as a message, tagged with the name of this publication."""
-
-    def delivered(self, spark: SparkSession, publication: str) -> DataFrame:
-        """The messages of one publication that the topic holds."""
+    def send(self, bodies: DataFrame, publication: str) -> DataFrame:
+        """Send each ``body`` as a message of this publication, and return those that the topic then holds."""
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A topic on a Kafka-protocol broker. Spark's Kafka connector must be on the class path.
 
-    ``options`` go to the connector unchanged, such as ``kafka.security.protocol`` and ``kafka.sasl.jaas.config``.
+    ``options`` go to the connector unchanged, such as ``kafka.sasl.jaas.config`` and ``maxOffsetsPerTrigger``.
     """
 
     servers: str
@@ -55,18 +56,26 @@ class KafkaTopic:
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(spark)).load())
+        options = {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH)} | self.reader_options(spark)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+    def options_since(self, spark: SparkSession, start: datetime) -> dict[str, str]:
+        """Read, with their headers, only the messages that can have been sent from this time on."""
+        return self.reader_options(spark) | {
+            "startingTimestamp": str(epoch_ms(start) - CLOCK_ALLOWANCE_MS),
+            "startingOffsetsByTimestampStrategy": "latest",
+            "includeHeaders": "true",
+        }
 
-    def send(self, bodies: DataFrame, publication: str) -> None:
+    def send(self, bodies: DataFrame, publication: str) -> DataFrame:
+        spark, start = bodies.sparkSession, datetime.now(UTC)
         tag = F.struct(F.lit(TAG).alias("key"), F.lit(publication).cast("binary").alias("value"))
         records = bodies.select(F.col("body").alias("value"), F.array(tag).alias("headers"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         records.write.format("kafka").options(**options).mode("append").save()
-
-    def delivered(self, spark: SparkSession, publication: str) -> DataFrame:
-        records = spark.read.format("kafka").options(**self.reader_options(spark), includeHeaders="true").load()
+        recent = spark.read.format("kafka").options(**self.options_since(spark, start)).load()
         tagged = F.exists("headers", lambda tag: (tag["key"] == TAG) & (tag["value"].cast("string") == publication))
-        return from_kafka_records(records.where(tagged))
+        return from_kafka_records(recent.where(tagged))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -76,29 +85,37 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files in a folder, for one publisher at a time. Each sending task is a partition."""
+    """Messages as Parquet files in a folder, for one publisher at a time.
+
+    Each publication has a subfolder, and each task that sends it is a new partition of the topic. ``options`` go to
+    the file source, such as ``maxBytesPerTrigger``.
+    """
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGES)
-
-    def send(self, bodies: DataFrame, publication: str) -> None:
-        ends = self._stored(bodies.sparkSession).groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("end"))
-        numbered = bodies.withColumns(
-            {"msg_partition": F.spark_partition_id(), "position": F.monotonically_increasing_id() % POSITIONS_PER_TASK}
-        )
-        messages = join_small(numbered, ends, ["msg_partition"]).withColumns(
-            {"msg_offset": F.zeroifnull("end") + F.col("position"), "msg_time": F.now(), TAG: F.lit(publication)}
-        )
-        writer = messages.select(*MESSAGES.names, TAG).write.option("parquet.block.size", ROW_GROUP_BYTES)
-        writer.mode("append").parquet(self.path)
-
-    def delivered(self, spark: SparkSession, publication: str) -> DataFrame:
-        return self._stored(spark).where(F.col(TAG) == publication).drop(TAG)
-
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        schema = schema_of(*MESSAGES, **{TAG: STRING})
-        if not files.any_match(spark, self.path):
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(self.path)
+        options = {**TOPIC_OPTIONS, "recursiveFileLookup": "true", **self.options}
+        return stream_parquet(spark, self.path, MESSAGES, **options)
+
+    def send(self, bodies: DataFrame, publication: str) -> DataFrame:
+        spark = bodies.sparkSession
+        first = self._next_partition(spark)
+        envelope = {
+            "msg_partition": F.spark_partition_id() + first,
+            "msg_offset": F.monotonically_increasing_id() % POSITIONS_PER_TASK,
+            "msg_time": F.now(),
+        }
+        folder = f"{self.path}/{TAG}={first:010d}-{publication}"
+        messages = bodies.withColumns(envelope).select(*MESSAGES.names)
+        messages.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+        return spark.read.schema(MESSAGES).parquet(folder)
+
+    def _next_partition(self, spark: SparkSession) -> int:
+        """A publication's folder is named by its first partition, so only the latest one needs to be read."""
+        folders = files.glob(spark, f"{self.path}/{TAG}=*")
+        if not folders:
+            return 0
+        latest = max(folders).rpartition(f"/{TAG}=")[2].partition("-")[0]
+        messages = spark.read.schema(MESSAGES).parquet(f"{self.path}/{TAG}={latest}-*")
+        return messages.agg(F.coalesce(F.max("msg_partition") + 1, F.lit(int(latest)))).first()[0]
