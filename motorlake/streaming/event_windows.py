@@ -3,7 +3,7 @@
 Each micro-batch reads the days that it touches and writes only the results that it changes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.aggregates import merged
@@ -14,8 +14,8 @@ from motorlake.plans.driving import DEVICE, PAUSE_MS
 from motorlake.plans.readings import SPEED, valid_alarm_class
 from motorlake.plans.risk import is_high_alarm
 from motorlake.schemas import BIGINT, DOUBLE, INT, READINGS, STRING, schema_of
-from motorlake.streaming.fresh_readings import Arrival, follow_readings
-from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog
+from motorlake.streaming.fresh_readings import Arrival, keep_current
+from motorlake.streaming.micro_batches import BATCH, DAY, Publish, UpsertTable
 
 BURST_WINDOW_MS, BURST_SLIDE_MS, BURST_ALARMS = 10 * MINUTE_MS, 5 * MINUTE_MS, 3
 CONTEXT_MS = MINUTE_MS
@@ -38,12 +38,15 @@ SESSION_DAYS = schema_of(
 ALARM_CONTEXTS = schema_of(*READINGS, speed_readings=BIGINT, min_speed=DOUBLE, max_speed=DOUBLE, event_day=BIGINT)
 
 
-def track_hourly_counts(messages: DataFrame, folder: str) -> DataFrame:
-    """Keep the readings, high alarms and greatest value per channel and hour."""
-    hours, key = BatchLog(messages.sparkSession, f"{folder}/hours", HOURS), ["pid", "hour_ms"]
-    merges = {"readings": F.sum, "high_alarms": F.sum, "unclassed": F.sum, "max_value": F.max, BATCH: F.max}
+class HourlyCounts(UpsertTable):
+    """The readings, high alarms and greatest value per channel and hour."""
 
-    def update(arrival: Arrival) -> None:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/hours", HOURS, ["pid", "hour_ms"])
+
+    def update(self, arrival: Arrival) -> None:
+        """Add the fresh readings to their hours."""
+        merges = {"readings": F.sum, "high_alarms": F.sum, "unclassed": F.sum, "max_value": F.max, BATCH: F.max}
         added = arrival.fresh().select(
             "pid",
             floor_ms(F.col("event_ms"), HOUR_MS).alias("hour_ms"),
@@ -54,67 +57,100 @@ def track_hourly_counts(messages: DataFrame, folder: str) -> DataFrame:
             DAY,
             BATCH,
         )
-        known = hours.latest(key, arrival.days, before=arrival.batch_id)
-        totals = known.unionByName(added).groupBy(*key, DAY).agg(*merged(merges))
-        hours.add(totals.where(arrival.touched()), arrival.batch_id)
+        known = self.latest(arrival.days, before=arrival.batch_id)
+        totals = known.unionByName(added).groupBy(*self.keys, DAY).agg(*merged(merges))
+        self.upsert(totals.where(arrival.touched()), arrival.batch_id)
 
-    follow_readings(messages, folder, update)
-    return hours.latest(key).drop(DAY, BATCH)
 
+class AlarmBursts(UpsertTable):
+    """An alert for each device and sliding ten-minute window with several high alarms."""
 
-def track_alarm_bursts(messages: DataFrame, folder: str, least_alarms: int = BURST_ALARMS) -> DataFrame:
-    """Keep an alert for each device and sliding ten-minute window with several high alarms."""
-    alerts, key = BatchLog(messages.sparkSession, f"{folder}/alerts", BURSTS), [*DEVICE, "window_start_ms"]
+    def __init__(self, spark: SparkSession, folder: str, least_alarms: int = BURST_ALARMS):
+        super().__init__(spark, f"{folder}/alerts", BURSTS, [*DEVICE, "window_start_ms"])
+        self.least_alarms = least_alarms
 
-    def update(arrival: Arrival) -> None:
+    def update(self, arrival: Arrival) -> None:
+        """Count anew the windows that hold a fresh alarm."""
         last_start = floor_ms(F.col("event_ms"), BURST_SLIDE_MS)
         starts = (F.try_subtract(last_start, F.lit(back)) for back in range(0, BURST_WINDOW_MS, BURST_SLIDE_MS))
-        alarms = arrival.with_neighbours().withColumn("window_start_ms", F.explode(F.array(*starts)))
-        windows = alarms.groupBy(*key).agg(
+        alarms = arrival.with_neighbours(BURST_WINDOW_MS).where(is_high_alarm())
+        placed = alarms.withColumn("window_start_ms", F.explode(F.array(*starts)))
+        windows = placed.groupBy(*self.keys).agg(
             F.count("*").alias("high_alarms"),
             F.count_distinct("pid").alias("pids"),
             F.max("alarm_class").alias("max_alarm_class"),
             F.max(BATCH).alias(BATCH),
         )
-        changed = windows.where(arrival.touched() & (F.col("high_alarms") >= least_alarms))
-        alerts.add(changed.withColumn(DAY, epoch_day(F.col("window_start_ms"))), arrival.batch_id)
-
-    follow_readings(messages, folder, update, wanted=is_high_alarm())
-    return alerts.latest(key).drop(DAY, BATCH)
+        changed = windows.where(arrival.touched() & (F.col("high_alarms") >= self.least_alarms))
+        self.upsert(changed.withColumn(DAY, epoch_day(F.col("window_start_ms"))), arrival.batch_id)
 
 
-def track_drive_sessions(messages: DataFrame, folder: str) -> DataFrame:
-    """Keep each device's driving sessions, open ones included. A late reading extends or joins them.
+class DriveSessions(UpsertTable):
+    """Each device's driving sessions, open ones included. A late reading extends or joins them.
 
     Sessions are stored cut at midnight, so that a micro-batch needs only its own days, and are joined up when read.
     """
-    pieces, key = BatchLog(messages.sparkSession, f"{folder}/session_days", SESSION_DAYS), [*DEVICE, DAY]
-    merges = {"readings": F.sum, "high_alarms": F.sum}
 
-    def update(arrival: Arrival) -> None:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/session_days", SESSION_DAYS, [*DEVICE, DAY])
+
+    def update(self, arrival: Arrival) -> None:
+        """Merge the fresh readings into the sessions of their device and day."""
         counts = F.count("*").alias("readings"), F.count_if(is_high_alarm()).alias("high_alarms")
-        added = slot_intervals(with_slot(arrival.fresh(), PAUSE_MS), [*key, BATCH], *counts)
-        known = pieces.latest(key, arrival.days, before=arrival.batch_id)
-        joined = sessions(known.unionByName(added), key, PAUSE_MS, merges | {BATCH: F.max})
-        days = joined.withColumn(BATCH, F.max(BATCH).over(Window.partitionBy(*key)))
-        pieces.add(days.where(arrival.touched()), arrival.batch_id)
+        added = slot_intervals(with_slot(arrival.fresh(), PAUSE_MS), [*self.keys, BATCH], *counts)
+        known = self.latest(arrival.days, before=arrival.batch_id)
+        merges = {"readings": F.sum, "high_alarms": F.sum, BATCH: F.max}
+        joined = sessions(known.unionByName(added), self.keys, PAUSE_MS, merges)
+        days = joined.withColumn(BATCH, F.max(BATCH).over(Window.partitionBy(*self.keys)))
+        self.upsert(days.where(arrival.touched()), arrival.batch_id)
+
+    def query(self) -> str:
+        """SQL for the whole sessions. A device has at most one piece per pause, which bounds its window."""
+        in_order = "OVER (PARTITION BY device_id ORDER BY start_ms)"
+        return f"""
+            SELECT device_id, min(start_ms) AS start_ms, max(end_ms) AS end_ms,
+                sum(readings) AS readings, sum(high_alarms) AS high_alarms
+            FROM (
+                SELECT *, count_if(pause IS NULL OR pause > {PAUSE_MS}) {in_order} AS session_no
+                FROM (SELECT *, try_subtract(start_ms, lag(end_ms) {in_order}) AS pause FROM ({super().query()}))
+            )
+            GROUP BY device_id, session_no"""
+
+
+class AlarmContexts(UpsertTable):
+    """Each high alarm with the speeds that its device reported in the minute up to it, whichever came first."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/alarm_contexts", ALARM_CONTEXTS, READINGS.names)
+
+    def update(self, arrival: Arrival) -> None:
+        """Describe anew the alarms whose minute holds a fresh speed or alarm."""
+        instant, is_speed = [*DEVICE, "event_ms"], F.col("pid") == SPEED
+        merges = {"speed_readings": F.sum, "min_speed": F.min, "max_speed": F.max, BATCH: F.max}
+        readings = arrival.with_neighbours(CONTEXT_MS).where(is_speed | is_high_alarm())
+        speed = F.when(is_speed, F.col("value"))
+        speeds = readings.withColumns({"speed_readings": is_speed.cast("long"), "min_speed": speed, "max_speed": speed})
+        trailing = with_trailing(speeds.groupBy(*instant).agg(*merged(merges)), DEVICE, CONTEXT_MS, merges)
+        alarms = readings.where(is_high_alarm()).drop(BATCH)
+        self.upsert(join_salted(alarms, trailing.where(arrival.touched()), instant, "inner"), arrival.batch_id)
 
-    follow_readings(messages, folder, update)
-    return sessions(pieces.latest(key), DEVICE, PAUSE_MS, merges)
 
+def track_hourly_counts(messages: DataFrame, folder: str, publish: Publish | None = None) -> DataFrame:
+    """Keep ``HourlyCounts`` in a folder, and return them."""
+    return keep_current(HourlyCounts(messages.sparkSession, folder), messages, folder, publish)
 
-def track_speed_before_alarms(messages: DataFrame, folder: str) -> DataFrame:
-    """Keep each high alarm with the speeds that its device reported in the minute up to it, whichever came first."""
-    contexts = BatchLog(messages.sparkSession, f"{folder}/alarm_contexts", ALARM_CONTEXTS)
-    instant, is_speed = [*DEVICE, "event_ms"], F.col("pid") == SPEED
-    merges = {"speed_readings": F.sum, "min_speed": F.min, "max_speed": F.max, BATCH: F.max}
 
-    def update(arrival: Arrival) -> None:
-        readings, speed = arrival.with_neighbours(), F.when(is_speed, F.col("value"))
-        speeds = readings.withColumns({"speed_readings": is_speed.cast("long"), "min_speed": speed, "max_speed": speed})
-        trailing = with_trailing(speeds.groupBy(*instant).agg(*merged(merges)), DEVICE, CONTEXT_MS, merges)
-        alarms = readings.where(is_high_alarm()).drop(BATCH)
-        contexts.add(join_salted(alarms, trailing.where(arrival.touched()), instant, "inner"), arrival.batch_id)
+def track_alarm_bursts(messages: DataFrame, folder: str, publish: Publish | None = None) -> DataFrame:
+    """Keep ``AlarmBursts`` in a folder, and return them."""
+    return keep_current(AlarmBursts(messages.sparkSession, folder), messages, folder, publish, is_high_alarm())
+
+
+def track_drive_sessions(messages: DataFrame, folder: str, publish: Publish | None = None) -> DataFrame:
+    """Keep ``DriveSessions`` in a folder, and return them."""
+    return keep_current(DriveSessions(messages.sparkSession, folder), messages, folder, publish)
+
 
-    follow_readings(messages, folder, update, wanted=is_speed | is_high_alarm())
-    return contexts.latest(READINGS.names).drop(DAY, BATCH)
+def track_speed_before_alarms(messages: DataFrame, folder: str, publish: Publish | None = None) -> DataFrame:
+    """Keep ``AlarmContexts`` in a folder, and return them."""
+    wanted = (F.col("pid") == SPEED) | is_high_alarm()
+    return keep_current(AlarmContexts(messages.sparkSession, folder), messages, folder, publish, wanted)

@@ -7,7 +7,7 @@ from motorlake.functions.times import epoch_day
 from motorlake.plans.claims import distinct_claims, screen, with_policy
 from motorlake.plans.messages import dead_letters
 from motorlake.schemas import BIGINT, BINARY, BOOLEAN, INT, STRING, TIMESTAMP, schema_of
-from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, drain
+from motorlake.streaming.micro_batches import DAY, BatchLog, Publish, drain
 
 DEAD_LETTERS = schema_of(
     msg_partition=INT,
@@ -30,7 +30,7 @@ SCREENED_CLAIMS = schema_of(
 )
 
 
-def quarantine_messages(messages: DataFrame, folder: str) -> DataFrame:
+def quarantine_messages(messages: DataFrame, folder: str, publish: Publish | None = None) -> DataFrame:
     """Store each message that gives no complete reading once, with its body and the reason."""
     letters = BatchLog(messages.sparkSession, f"{folder}/dead_letters", DEAD_LETTERS)
 
@@ -39,10 +39,12 @@ def quarantine_messages(messages: DataFrame, folder: str) -> DataFrame:
         letters.add_unseen(unusable, ["msg_partition", "msg_offset"], batch_id)
 
     drain(messages, folder, store)
-    return letters.read().drop(DAY, BATCH)
+    return (publish or messages.sparkSession.sql)(letters.query())
 
 
-def screen_claims(claims: DataFrame, bronze_policies: DataFrame, folder: str) -> DataFrame:
+def screen_claims(
+    claims: DataFrame, bronze_policies: DataFrame, folder: str, publish: Publish | None = None
+) -> DataFrame:
     """Store each claim of the stream once, with the outcome of the intake checks."""
     screened = BatchLog(claims.sparkSession, f"{folder}/screened_claims", SCREENED_CLAIMS)
 
@@ -53,4 +55,4 @@ def screen_claims(claims: DataFrame, bronze_policies: DataFrame, folder: str) ->
         screened.add_unseen(screen(with_policy(once, bronze_policies, sized_by=batch)), ["claim_id"], batch_id)
 
     drain(claims, folder, store)
-    return screened.read().drop(DAY, BATCH)
+    return (publish or claims.sparkSession.sql)(screened.query())

@@ -8,10 +8,10 @@ from motorlake.operators.scd2 import apply_snapshots, rewind
 from motorlake.plans.extracts import EXTRACT, clean_extracts
 from motorlake.plans.star import VEHICLE
 from motorlake.schemas import BIGINT, POLICY_EXTRACTS, VEHICLE_HISTORY, schema_of
-from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, StateTable, drain
+from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, Publish, StateTable, drain
 
 
-def track_vehicle_history(extracts: DataFrame, folder: str) -> DataFrame:
+def track_vehicle_history(extracts: DataFrame, folder: str, publish: Publish | None = None) -> DataFrame:
     """Keep the history in ``folder`` up to date, and return it.
 
     A late row can open a version in the past, or put an accepted row in doubt. So the extracts are kept, and each
@@ -20,13 +20,15 @@ def track_vehicle_history(extracts: DataFrame, folder: str) -> DataFrame:
     """
     received = BatchLog(extracts.sparkSession, f"{folder}/extracts", schema_of(*POLICY_EXTRACTS, event_day=BIGINT))
     history = StateTable(extracts.sparkSession, f"{folder}/history", VEHICLE_HISTORY)
+    publish = publish or extracts.sparkSession.sql
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         received.add(batch.withColumn(DAY, epoch_day(F.unix_millis(EXTRACT))), batch_id)
         history.update(batch_id, lambda known: _revised(known, received.read(), batch_id))
+        publish(history.query())
 
     drain(extracts, folder, apply)
-    return history.read()
+    return publish(history.query())
 
 
 def _revised(history: DataFrame, received: DataFrame, batch_id: int) -> DataFrame:
