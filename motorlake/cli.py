@@ -6,18 +6,20 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.jobs import consumer, database, nightly, producer
+from motorlake.jobs import consumer, dashboard, database, nightly, parity, producer, reports
+from motorlake.operators.audits import row_counts
 from motorlake.plans.fleet import Fleet
 from motorlake.plans.risk import HIGH_ALARM_CLASS
 from motorlake.queries import audits, batch, claims, csv_files, driving, history, live, models, sensors
 from motorlake.session import build_session
 from motorlake.sources.csv_files import read_csv, read_csv_lines
-from motorlake.sources.database import Database
+from motorlake.sources.database import CONNECTIONS, Database
 from motorlake.sources.topics import FolderTopic, KafkaTopic, Topic
 from motorlake.sources.warehouse import Warehouse
 
@@ -70,18 +72,37 @@ def _nightly(spark: SparkSession, warehouse: Warehouse, options: argparse.Namesp
     fleet = Fleet(options.devices, options.readings_per_pid)
     night = nightly.Night(options.as_of or datetime.now(UTC), options.seed, fleet)
     stages = nightly.unfinished_stages(warehouse, night) if options.resume else options.stages
-    policies = _source(spark, options.policies, database.read_policies)
-    telemetry = _source(spark, options.telemetry, database.read_telemetry)
+    policies = _source(spark, options.policies, database.read_policies, options.connections)
+    telemetry = _source(spark, options.telemetry, database.read_telemetry, options.connections)
     nightly.run_nightly(warehouse, night, policies, telemetry, stages)
     return nightly.warehouse_report(warehouse)
 
 
 def _consume(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    messages = options.topic.stream(spark)
+    messages = _messages(spark, options)
     risk = consumer.run_consumer(messages, warehouse, options.progress, options.replay, options.high_alarm_class)
     return risk.orderBy(F.desc("anomaly_rate"), "device_id")
 
 
+def _dashboard(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return row_counts(dashboard.refresh_dashboard(_messages(spark, options), warehouse, options.progress))
+
+
+def _reports(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return reports.refresh_reports(warehouse).orderBy("risk_rank", "device_id")
+
+
+def _compare(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    builds = (Warehouse(spark, *build.split("=", 1), table_format=options.format) for build in options.builds)
+    return parity.compare_builds(*builds, warehouse, options.tables)
+
+
+def _messages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    topic, limit = options.topic, options.batch_size
+    setting = "maxOffsetsPerTrigger" if isinstance(topic, KafkaTopic) else "maxBytesPerTrigger"
+    return (replace(topic, options={**topic.options, setting: str(limit)}) if limit else topic).stream(spark)
+
+
 def _publish(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     if options.pilot:
         silver = warehouse.read(nightly.SILVER_READINGS)
@@ -92,14 +113,17 @@ def _publish(spark: SparkSession, warehouse: Warehouse, options: argparse.Namesp
 
 
 def _load_database(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    settings = Database.from_environment()
+    settings = Database.from_environment(options.connections)
     paths = {"policy_csv": options.policies, "telemetry_csv": options.telemetry}
     lines = {source: read_csv_lines(spark, path) for source, path in paths.items()}
     return database.load_database(lines, settings, warehouse)
 
 
 def _source(
-    spark: SparkSession, source: str | None, from_database: Callable[[SparkSession, Database, str], DataFrame]
+    spark: SparkSession,
+    source: str | None,
+    from_database: Callable[[SparkSession, Database, str], DataFrame],
+    connections: int,
 ) -> DataFrame | None:
     if source is None:
         return None
@@ -109,7 +133,7 @@ def _source(
         case "table", name:
             return spark.table(name)
         case "database", name:
-            return from_database(spark, Database.from_environment(), name)
+            return from_database(spark, Database.from_environment(connections), name)
     return spark.read.parquet(source)
 
 
@@ -151,8 +175,11 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--resume", action="store_true", help="skip the stages that this night has finished")
 
     consume = command("consume", _consume, "land new messages and rebuild the anomaly and risk tables")
-    consume.add_argument("--topic", type=_topic, required=True, help=TOPIC_HELP)
-    consume.add_argument("--progress", help="where to record the progress; in the warehouse by default")
+    live_tables = command("dashboard", _dashboard, "take new messages into the tables of the live dashboard")
+    for reader in (consume, live_tables):
+        reader.add_argument("--topic", type=_topic, required=True, help=TOPIC_HELP)
+        reader.add_argument("--progress", help="where to record the progress; in the warehouse by default")
+        reader.add_argument("--batch-size", type=int, help="of a micro-batch: Kafka messages, or bytes of a folder")
     consume.add_argument("--replay", metavar="NAME", help="read the topic from its start into a further landing table")
     consume.add_argument("--high-alarm-class", type=int, default=HIGH_ALARM_CLASS)
 
@@ -166,4 +193,12 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-database", _load_database, "replace the source database's tables from CSV files")
     load.add_argument("--policies", required=True, help="the policy CSV files")
     load.add_argument("--telemetry", required=True, help="the sensor CSV files")
+    for client in (night, load):
+        client.add_argument("--connections", type=int, default=CONNECTIONS, help="to the database at a time")
+
+    command("reports", _reports, "refresh the device reports and the scorecard from the stored silver readings")
+
+    compare = command("compare", _compare, "compare two builds row by row, and store the differences in the warehouse")
+    compare.add_argument("builds", nargs=2, metavar="NAMESPACE=FOLDER")
+    compare.add_argument("--tables", nargs="+", default=parity.CLEANED_TABLES)
     return parser

@@ -1,17 +1,22 @@
-"""A scorecard for the risk that a claim is fraudulent.
+"""The risk that a claim is fraudulent: a scorecard of fixed points, and a model that learns from closed reviews.
 
-No claim is labelled as fraud, so nothing can be learnt or calibrated: the points are judgement, and the score only
-orders claims for review. A claim is judged by itself, its policy and earlier claims, never by later ones.
+The points are judgement and need no labels; that score only orders claims for review. Either way a claim is judged by
+itself, its policy and earlier claims, never by later ones.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.times import utc_date
+from motorlake.models.claim_models import HOLD_OUT_EVERY
 from motorlake.operators.joins import join_salted
 from motorlake.plans.claim_reports import with_claim_history
 from motorlake.plans.claims import screen, with_policy
+from motorlake.sources.tables import literal_rows
 
 POINTS = {
     "possible_double": 40,
@@ -31,15 +36,13 @@ REVIEW_POINTS = 30
 RAPID_DAYS, FREQUENT_CLAIMS = 14, 3
 EVEN_DOLLARS = 500
 
+# The ways in which a claim reaches the insurer.
+CHANNELS = ("phone", "agent", "web", "app", "letter")
+RIDGE_PENALTY = 0.01
 
-def score_claims(
-    feed: DataFrame, policies: DataFrame, points: Mapping[str, float] = POINTS, review_points: float = REVIEW_POINTS
-) -> DataFrame:
-    """One row per claim: its ``fraud_score`` from 0 to 1, whether it ``needs_review``, and the ``reasons``.
 
-    ``policies`` are bronze. The score is a half at ``review_points``, and each further such amount halves its
-    distance to 1.
-    """
+def with_signals(feed: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each claim once, with a column for each of the ``POINTS`` and the ``value_share`` of the vehicle it asks for."""
     screened = screen(with_policy(with_claim_history(feed), policies, "revoked", sized_by=feed))
     holdings = policies.groupBy("person_id").agg(F.count("*").alias("policies_held"))
     vehicles = F.coalesce("policies_held", F.lit(1))
@@ -53,8 +56,20 @@ def score_claims(
     )
     valued = ~F.col("bad_amount") & (F.col("policy.bluebook") > 0)
     value_share = F.when(valued, F.least(F.lit(1.0), F.col("claim_amount") / F.col("policy.bluebook"))).otherwise(0.0)
+    return claims.withColumn("value_share", value_share)
+
+
+def score_claims(
+    feed: DataFrame, policies: DataFrame, points: Mapping[str, float] = POINTS, review_points: float = REVIEW_POINTS
+) -> DataFrame:
+    """One row per claim: its ``fraud_score`` from 0 to 1, whether it ``needs_review``, and the ``reasons``.
+
+    ``policies`` are bronze. The score is a half at ``review_points``, and each further such amount halves its
+    distance to 1.
+    """
+    claims = with_signals(feed, policies)
     earned = sum(F.when(F.col(signal), worth).otherwise(0) for signal, worth in points.items())
-    total = earned + VALUE_SHARE_POINTS * value_share
+    total = earned + VALUE_SHARE_POINTS * F.col("value_share")
     return claims.select(
         "claim_id",
         "policy_id",
@@ -63,3 +78,55 @@ def score_claims(
         (total >= review_points).alias("needs_review"),
         F.concat_ws(",", *(F.when(F.col(signal), signal) for signal in points)).alias("reasons"),
     )
+
+
+def review_outcomes(reviews: DataFrame) -> DataFrame:
+    """The ``label`` of each claim that a closed review decided, 1 for fraud. The last one counts; a tie is fraud."""
+    decided = reviews.where("closed_ts IS NOT NULL AND outcome IN ('fraud', 'cleared')")
+    last = F.max(F.struct("closed_ts", (F.col("outcome") == "fraud").cast("int").alias("label")))
+    return decided.groupBy("claim_id").agg(last["label"].alias("label"))
+
+
+def fraud_examples(feed: DataFrame, policies: DataFrame, intake: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each claim once, with its ``features`` at intake, its ``label`` if it has one, and whether it is ``held_out``."""
+    receipt = F.max(F.struct("received_ts", "channel", "police_report")).alias("intake")
+    claims = with_signals(feed, policies).join(intake.groupBy("claim_id").agg(receipt), "claim_id", "left")
+    features = F.struct(*(F.zeroifnull(value.cast("double")).alias(name) for name, value in _features().items()))
+    held_out = F.pmod(F.xxhash64("claim_id"), F.lit(HOLD_OUT_EVERY)) == 0
+    labelled = claims.join(review_outcomes(reviews), "claim_id", "left")
+    return labelled.select("claim_id", "label", held_out.alias("held_out"), features.alias("features"))
+
+
+def fit_fraud_model(examples: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``feature``, and of the intercept, in a ridge logistic regression.
+
+    Suspicious claims are reviewed more often, so the model gives the chance of fraud among claims like those reviewed.
+    """
+    spark, names = examples.sparkSession, examples.schema["features"].dataType.names
+    known = examples.where("label IS NOT NULL AND NOT held_out").selectExpr("label", "array(features.*) AS features")
+    # A blank example of each label lets a book without reviews be fitted too.
+    blanks = spark.range(2, numPartitions=1).select("id", F.array_repeat(F.lit(0.0), len(names)))
+    training = known.union(blanks).withColumn("features", array_to_vector(F.col("features")))
+    fitted = LogisticRegression(regParam=RIDGE_PENALTY).fit(training)
+    weights = [("intercept", fitted.intercept), *zip(names, fitted.coefficients.toArray().tolist())]
+    return literal_rows(spark, weights, "feature string, weight double")
+
+
+def apply_fraud_model(model: DataFrame, examples: DataFrame) -> DataFrame:
+    """The examples with the ``probability`` of fraud in place of their features."""
+    weights = dict(model.collect())
+    logit = weights.pop("intercept") + sum(F.col("features")[name] * weight for name, weight in sorted(weights.items()))
+    return examples.withColumn("probability", 1 / (1 + F.exp(-logit))).drop("features")
+
+
+def _features() -> dict[str, Column]:
+    delay = F.datediff(utc_date(F.unix_millis("intake.received_ts")), "claim_date")
+    return {
+        **{signal: F.col(signal) for signal in (*POINTS, "value_share")},
+        **{f"by_{channel}": F.lower(F.trim("intake.channel")) == channel for channel in CHANNELS},
+        "log_amount": F.when(~F.col("bad_amount"), F.log1p("claim_amount")),
+        "log_delay": F.log1p(F.greatest(delay, F.lit(0))),
+        "received_early": delay < 0,
+        "no_receipt": F.isnull("intake"),
+        "police_report": F.col("intake.police_report"),
+    }

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlake.jobs import gold, nightly
+from motorlake.concurrency import run_together
+from motorlake.jobs import gold, nightly, parity
 from motorlake.operators.audits import row_counts
 from motorlake.plans.claims import derive_claims
 from motorlake.plans.fleet import fleet_summary, synthesize_fleet
-from motorlake.plans.readings import ordinary
+from motorlake.plans.policies import fitted_medians
+from motorlake.plans.readings import clean_readings, conform_readings, ordinary
 from motorlake.plans.star import VEHICLE, claims_fact
 from motorlake.queries.inputs import AS_OF, SEED, Inputs, target
 from motorlake.sources.warehouse import Warehouse
@@ -36,7 +38,9 @@ def silver_policies(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def silver_readings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the distinct readings, with invalid classes blanked and each channel's outliers flagged."""
-    return target(spark, warehouse).replace(nightly.SILVER_READINGS, Inputs(spark, data_dir).silver_readings())
+    raw = Inputs(spark, data_dir).table("raw_telemetry")
+    silver = clean_readings(conform_readings(raw), pids=raw.select("variable_name"))
+    return target(spark, warehouse).replace(nightly.SILVER_READINGS, silver)
 
 
 def derived_claim_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -47,7 +51,7 @@ def derived_claim_events(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def synthetic_fleet(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store 500 devices that follow the observed channels, and summarise them by device, channel and class."""
-    readings = synthesize_fleet(ordinary(Inputs(spark, data_dir).silver_readings()), AS_OF, SEED)
+    readings = synthesize_fleet(ordinary(Inputs(spark, data_dir, warehouse).silver_readings()), AS_OF, SEED)
     return fleet_summary(target(spark, warehouse).replace(nightly.SYNTHETIC_FLEET, readings))
 
 
@@ -70,4 +74,18 @@ def fact_claims_from_feed(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 def fact_observed_readings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the cleaned readings by UTC date, so that a day can be read on its own."""
-    return gold.store_by_day(target(spark, warehouse), gold.FACT_TELEMATICS, Inputs(spark, data_dir).silver_readings())
+    readings = Inputs(spark, data_dir, warehouse).distinct_readings()
+    return gold.store_by_day(target(spark, warehouse), gold.FACT_TELEMATICS, readings)
+
+
+def build_parity_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Count what would change if missing times were not recovered and gaps were filled with today's medians."""
+    inputs, warehouse = Inputs(spark, data_dir), target(spark, warehouse)
+    a, b = (warehouse.within(name) for name in ("build_a", "build_b"))
+    sources = inputs.bronze_policies(), inputs.table("raw_telemetry"), AS_OF
+    run_together(
+        spark,
+        lambda: parity.build_cleaned_tables(a, *sources),
+        lambda: parity.build_cleaned_tables(b, *sources, fitted_medians(sources[0]), recover_times=False),
+    )
+    return parity.compare_builds(a, b, warehouse)

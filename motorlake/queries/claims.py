@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.jobs.claims import reconcile_claims
-from motorlake.plans import claim_reports, star
-from motorlake.queries.inputs import Inputs, target
+from motorlake.plans import claim_reports, reserving, star
+from motorlake.queries.inputs import AS_OF, Inputs, stream_target, target
 from motorlake.sources.warehouse import Warehouse
 from motorlake.streaming.intake import screen_claims
 
@@ -25,8 +25,8 @@ def orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_claim_screening(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Check each arriving claim against the policy book, and flag those that need review."""
-    inputs, folder = Inputs(spark, data_dir), target(spark, warehouse).folder("claim_screening")
-    return screen_claims(inputs.stream("claim_feed"), inputs.bronze_policies(), folder)
+    inputs, (folder, publish) = Inputs(spark, data_dir), stream_target(spark, warehouse, "claim_screening")
+    return screen_claims(inputs.stream("claim_feed"), inputs.bronze_policies(), folder, publish)
 
 
 def claims_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,12 @@ def monthly_claim_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_reports.monthly_trend(Inputs(spark, data_dir).table("claim_feed"))
 
 
+def unreported_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each month's final claim count and cost, with those not reported yet, from past reporting delays."""
+    inputs = Inputs(spark, data_dir)
+    return reserving.chain_ladder(inputs.table("claim_feed"), inputs.table("claim_intake"), AS_OF.date())
+
+
 def top_claimants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the hundred people whose claims add up to the most."""
     inputs = Inputs(spark, data_dir)

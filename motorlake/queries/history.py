@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.jobs import gold
-from motorlake.jobs.history import merge_policyholder_extracts, repair_history, validate_extracts
+from motorlake.jobs.history import catch_up_vehicles, merge_policyholder_extracts, repair_history, validate_extracts
 from motorlake.plans import extracts, history
 from motorlake.plans.star import VEHICLE
-from motorlake.queries.inputs import AS_OF, Inputs, target
+from motorlake.queries.inputs import AS_OF, Inputs, stream_target, target
 from motorlake.sources.run_log import logged_stage
 from motorlake.sources.warehouse import Warehouse
 from motorlake.streaming.vehicle_history import track_vehicle_history
@@ -18,10 +18,11 @@ BOOK_MONTHS = 60
 
 def gold_star_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the star schema on top of the existing vehicle history, from the claim feed and the observed readings."""
-    inputs, warehouse = Inputs(spark, data_dir), target(spark, warehouse)
+    inputs, warehouse = Inputs(spark, data_dir, warehouse), target(spark, warehouse)
     gold.adopt_history(warehouse, VEHICLE, inputs.table("vehicle_history"))
     with logged_stage(warehouse, "gold"):
-        gold.load_star(warehouse, inputs.silver_policies(), inputs.table("claim_feed"), inputs.silver_readings(), AS_OF)
+        claims, readings = inputs.table("claim_feed"), inputs.distinct_readings()
+        gold.load_star(warehouse, inputs.silver_policies(), claims, readings, AS_OF)
     return gold.star_report(warehouse)
 
 
@@ -38,15 +39,24 @@ def extract_key_validation(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 
 def dim_policyholder_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the history of people from the nightly extracts."""
-    accepted = extracts.accepted_rows(Inputs(spark, data_dir).table("policy_extracts"))
-    return merge_policyholder_extracts(target(spark, warehouse), accepted, AS_OF.date())
+    """Validate the nightly extracts, and build the history of people from the accepted rows."""
+    offered = Inputs(spark, data_dir).table("policy_extracts")
+    return merge_policyholder_extracts(target(spark, warehouse), offered, AS_OF.date())
+
+
+def vehicle_change_feed_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Catch the vehicle history up night by night, and list each version that a load closed or opened."""
+    inputs, warehouse = Inputs(spark, data_dir), target(spark, warehouse)
+    gold.adopt_history(warehouse, VEHICLE, inputs.table("vehicle_history"))
+    validate_extracts(warehouse, offered := inputs.table("policy_extracts"))
+    feed = catch_up_vehicles(warehouse, extracts.extract_times(offered))
+    return feed.select("load_ts", "change_type", *VEHICLE.columns, "effective_start", "version_no")
 
 
 def stream_vehicle_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the history of vehicles up to date from a stream of extracts, in whatever order they come."""
-    folder = target(spark, warehouse).folder("vehicle_history_stream")
-    return track_vehicle_history(Inputs(spark, data_dir).stream("policy_extracts"), folder)
+    arriving = Inputs(spark, data_dir).stream("policy_extracts")
+    return track_vehicle_history(arriving, *stream_target(spark, warehouse, "vehicle_history_stream"))
 
 
 def extract_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """The layers of a folder of input tables, computed on demand."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motorlake.jobs.nightly import SILVER_READINGS
 from motorlake.plans.messages import decode
 from motorlake.plans.policies import clean_policies, type_policies
-from motorlake.plans.readings import clean_readings, conform_readings
+from motorlake.plans.readings import clean_channels, conform_readings, deduplicate_readings, staged_silver
 from motorlake.sources.tables import read_input, stream_input
 from motorlake.sources.warehouse import Warehouse
+from motorlake.streaming.micro_batches import Publish
 
 # The ready-made queries describe the book at this time, with this seed. The jobs behind them take any.
 AS_OF = datetime(2024, 2, 1, tzinfo=UTC)
@@ -18,10 +22,14 @@ SEED = 42
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``."""
+    """A folder that holds each input table as ``<name>.parquet``.
+
+    Silver readings that the ``warehouse`` already holds are read from there, and not built again.
+    """
 
     spark: SparkSession
     data_dir: str
+    warehouse: Warehouse | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table as delivered."""
@@ -43,15 +51,30 @@ class Inputs:
         """The numeric batch readings."""
         return conform_readings(self.table("raw_telemetry"))
 
-    def silver_readings(self) -> DataFrame:
-        """The cleaned batch readings."""
-        return clean_readings(self.bronze_readings())
+    def silver_readings(self, pids: Collection[str] | None = None) -> DataFrame:
+        """The cleaned batch readings, or those of some scalar channels."""
+        if self.warehouse and self.warehouse.exists(SILVER_READINGS):
+            stored = self.warehouse.read(SILVER_READINGS)
+            return stored.where(stored.pid.isin(*pids)) if pids else stored
+        return clean_channels(self.table("raw_telemetry"), pids) if pids else staged_silver(self.bronze_readings())
+
+    def distinct_readings(self) -> DataFrame:
+        """The silver readings without their outlier flags, which spares a pass where they are not stored."""
+        if self.warehouse and self.warehouse.exists(SILVER_READINGS):
+            return self.silver_readings().drop("value_outlier")
+        return deduplicate_readings(self.bronze_readings())
 
     def live_silver_readings(self) -> DataFrame:
         """The cleaned readings of all messages."""
-        return clean_readings(decode(self.table("telemetry_messages")))
+        return staged_silver(decode(self.table("telemetry_messages")))
 
 
 def target(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     """The caller's warehouse, or a new one."""
     return warehouse or Warehouse.scratch(spark)
+
+
+def stream_target(spark: SparkSession, warehouse: Warehouse | None, name: str) -> tuple[str, Publish]:
+    """The folder in which a stream keeps its state, and the function that names its result in the catalog."""
+    warehouse = target(spark, warehouse)
+    return warehouse.folder(name), partial(warehouse.publish, name)

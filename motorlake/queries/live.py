@@ -1,6 +1,7 @@
 """The live leg: publishing messages, consuming them, and the results that are kept current as they arrive.
 
-Run again on the same warehouse, each streaming query takes only the files that have arrived since.
+Run again on the same warehouse, each streaming query takes only the files that have arrived since. Its result has a
+name in the catalog.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motorlake.jobs import consumer, live_merge, producer
 from motorlake.plans.messages import ENVELOPE, decode, distinct_readings
 from motorlake.plans.sensors import channel_profile
-from motorlake.queries.inputs import AS_OF, SEED, Inputs, target
+from motorlake.queries.inputs import Inputs, stream_target, target
 from motorlake.schemas import READINGS
 from motorlake.sources.topics import FolderTopic
 from motorlake.sources.warehouse import Warehouse
@@ -25,14 +26,6 @@ def reading_publish_job(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return decode(delivered).select(*READINGS.names)
 
 
-def pilot_feed_device_risk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Try the live leg end to end: publish ten synthetic devices that follow the batch readings, and consume them."""
-    warehouse = target(spark, warehouse)
-    topic = FolderTopic(warehouse.folder("pilot_topic"))
-    producer.publish_pilot_feed(Inputs(spark, data_dir).silver_readings(), topic, warehouse, AS_OF, SEED)
-    return consumer.run_consumer(topic.stream(spark), warehouse)
-
-
 def stream_consumer_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run the consumer from the messages to the stored anomalies, and return its risk summary per device."""
     return consumer.run_consumer(Inputs(spark, data_dir).stream(), target(spark, warehouse))
@@ -67,8 +60,8 @@ def stream_gold_anomalies(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine the messages that give no usable reading, and say what is wrong with each."""
-    folder = target(spark, warehouse).folder("quarantine")
-    return quarantine_messages(Inputs(spark, data_dir).stream(), folder).drop("body")
+    folder, publish = stream_target(spark, warehouse, "quarantine")
+    return quarantine_messages(Inputs(spark, data_dir).stream(), folder, publish).drop("body")
 
 
 def live_readings_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -81,46 +74,48 @@ def live_readings_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each complete live reading exactly once."""
-    return follow_readings(Inputs(spark, data_dir).stream(), target(spark, warehouse).folder("distinct_readings"))
+    folder, publish = stream_target(spark, warehouse, "distinct_readings")
+    return follow_readings(Inputs(spark, data_dir).stream(), folder, publish=publish)
 
 
 def stream_baseline_device_risk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Score live readings against the batch baseline as they arrive, and keep the totals per device."""
-    inputs, folder = Inputs(spark, data_dir), target(spark, warehouse).folder("baseline_device_risk")
-    return totals.track_device_risk(inputs.stream(), folder, lambda: channel_profile(inputs.silver_readings()))
+    inputs = Inputs(spark, data_dir, warehouse)
+    folder, publish = stream_target(spark, warehouse, "baseline_device_risk")
+    return totals.track_device_risk(inputs.stream(), folder, lambda: channel_profile(inputs.silver_readings()), publish)
 
 
 def stream_running_sensor_stats(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each channel's live statistics current."""
-    folder = target(spark, warehouse).folder("running_sensor_stats")
-    return totals.track_channel_statistics(Inputs(spark, data_dir).stream(), folder)
+    folder, publish = stream_target(spark, warehouse, "running_sensor_stats")
+    return totals.track_channel_statistics(Inputs(spark, data_dir).stream(), folder, publish)
 
 
 def stream_latest_sensor_state(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the latest value of every channel of every device."""
-    folder = target(spark, warehouse).folder("latest_sensor_state")
-    return totals.track_sensor_state(Inputs(spark, data_dir).stream(), folder)
+    folder, publish = stream_target(spark, warehouse, "latest_sensor_state")
+    return totals.track_sensor_state(Inputs(spark, data_dir).stream(), folder, publish)
 
 
 def stream_hourly_alarm_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the number of live readings and high alarms per channel and hour of event time."""
-    folder = target(spark, warehouse).folder("hourly_alarm_counts")
-    return event_windows.track_hourly_counts(Inputs(spark, data_dir).stream(), folder)
+    folder, publish = stream_target(spark, warehouse, "hourly_alarm_counts")
+    return event_windows.track_hourly_counts(Inputs(spark, data_dir).stream(), folder, publish)
 
 
 def stream_alarm_bursts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep an alert for each device that raises three high alarms within ten minutes."""
-    folder = target(spark, warehouse).folder("alarm_bursts")
-    return event_windows.track_alarm_bursts(Inputs(spark, data_dir).stream(), folder)
+    folder, publish = stream_target(spark, warehouse, "alarm_bursts")
+    return event_windows.track_alarm_bursts(Inputs(spark, data_dir).stream(), folder, publish)
 
 
 def stream_drive_sessions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each device's live driving sessions."""
-    folder = target(spark, warehouse).folder("drive_sessions")
-    return event_windows.track_drive_sessions(Inputs(spark, data_dir).stream(), folder)
+    folder, publish = stream_target(spark, warehouse, "drive_sessions")
+    return event_windows.track_drive_sessions(Inputs(spark, data_dir).stream(), folder, publish)
 
 
 def stream_speed_before_alarms(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each live high alarm with the speeds of the minute that led up to it."""
-    folder = target(spark, warehouse).folder("speed_before_alarms")
-    return event_windows.track_speed_before_alarms(Inputs(spark, data_dir).stream(), folder)
+    folder, publish = stream_target(spark, warehouse, "speed_before_alarms")
+    return event_windows.track_speed_before_alarms(Inputs(spark, data_dir).stream(), folder, publish)

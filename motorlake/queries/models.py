@@ -9,11 +9,11 @@ from motorlake.functions.numbers import is_true
 from motorlake.functions.times import epoch_ms
 from motorlake.models import alarm_classes, claim_models, driving_styles, fraud, rating, unusual_minutes
 from motorlake.plans.driving import MAIN_CHANNELS, minute_table
-from motorlake.plans.readings import clean_channels, ordinary
+from motorlake.plans.readings import ordinary
 from motorlake.queries.inputs import SEED, Inputs, target
 from motorlake.schemas import READINGS
 from motorlake.sources.run_log import report
-from motorlake.sources.staging import stage
+from motorlake.sources.staging import Scratch, stage
 from motorlake.sources.warehouse import Warehouse
 
 # The alarm model is measured on the readings from this time on, and learns from none of them.
@@ -29,7 +29,7 @@ def rating_relativities(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def driving_style_clusters(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fit and store four driving styles, and put each device into one."""
-    silver = clean_channels(Inputs(spark, data_dir).table("raw_telemetry"), driving_styles.HABITS.values())
+    silver = Inputs(spark, data_dir, warehouse).silver_readings(driving_styles.HABITS.values())
     habits = stage(driving_styles.device_habits(silver))
     model = target(spark, warehouse).replace("driving_style_model", driving_styles.fit_styles(habits, seed=SEED))
     return driving_styles.assign_styles(model, habits)
@@ -61,7 +61,7 @@ def alarm_class_model(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Fit and store a model of alarm classes, and predict the class of every reading that is no outlier."""
     warehouse = target(spark, warehouse)
     held_out = is_true(F.col("event_ms") >= epoch_ms(READINGS_HELD_OUT_FROM)).alias("held_out")
-    readings = ordinary(Inputs(spark, data_dir).silver_readings()).select(*READINGS.names, held_out)
+    readings = ordinary(Inputs(spark, data_dir, warehouse).silver_readings()).select(*READINGS.names, held_out)
     model = warehouse.replace("alarm_class_model", alarm_classes.fit_alarm_classes(readings.where("NOT held_out")))
     predicted = alarm_classes.predict_alarm_classes(model, readings)
     warehouse.replace("alarm_class_confusion", alarm_classes.confusion_counts(predicted.where("held_out")))
@@ -70,7 +70,7 @@ def alarm_class_model(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def driving_anomaly_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Fit and store how the main channels vary together, and score each device-minute by how far it departs."""
-    silver = clean_channels(Inputs(spark, data_dir).table("raw_telemetry"), [name.upper() for name in MAIN_CHANNELS])
+    silver = Inputs(spark, data_dir, warehouse).silver_readings([name.upper() for name in MAIN_CHANNELS])
     minutes = stage(unusual_minutes.complete_minutes(minute_table(silver)))
     model = target(spark, warehouse).replace("driving_anomaly_model", unusual_minutes.fit_minute_model(minutes))
     return unusual_minutes.score_minutes(model, minutes)
@@ -80,3 +80,15 @@ def claim_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each claim for signs of fraud from what is known at its intake, and give the reasons."""
     inputs = Inputs(spark, data_dir)
     return fraud.score_claims(inputs.table("claim_feed"), inputs.bronze_policies())
+
+
+def claim_fraud_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Fit and store a model of fraud from the closed reviews, and score every claim by what is known at its intake."""
+    inputs, warehouse = Inputs(spark, data_dir), target(spark, warehouse)
+    feed, intake, reviews = map(inputs.table, ("claim_feed", "claim_intake", "claim_reviews"))
+    with Scratch(spark) as scratch:
+        examples = scratch.stage(fraud.fraud_examples(feed, inputs.bronze_policies(), intake, reviews))
+        model = warehouse.replace("claim_fraud_model", fraud.fit_fraud_model(examples))
+        scores = warehouse.replace("claim_fraud_scores", fraud.apply_fraud_model(model, examples))
+    report(warehouse, "claim_fraud_metrics", claim_models.propensity_metrics(scores))
+    return scores

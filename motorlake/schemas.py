@@ -83,6 +83,8 @@ VEHICLE_HISTORY = schema_of(
 CLAIM_FEED = schema_of(
     claim_id=BIGINT, policy_id=BIGINT, person_id=BIGINT, claim_date=DATE, claim_amount=DOUBLE, claim_type=STRING
 )
+CLAIM_INTAKE = schema_of(claim_id=BIGINT, received_ts=TIMESTAMP, channel=STRING, police_report=BOOLEAN)
+CLAIM_REVIEWS = schema_of(review_id=BIGINT, claim_id=BIGINT, opened_ts=TIMESTAMP, closed_ts=TIMESTAMP, outcome=STRING)
 CSV_LINES = schema_of(file_name=STRING, line_no=BIGINT, line_text=STRING)
 STAGE_RUNS = schema_of(platform=STRING, layer=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP)
 
@@ -93,6 +95,8 @@ INPUT_TABLES = {
     "telemetry_messages": MESSAGES,
     "vehicle_history": VEHICLE_HISTORY,
     "claim_feed": CLAIM_FEED,
+    "claim_intake": CLAIM_INTAKE,
+    "claim_reviews": CLAIM_REVIEWS,
     "policy_csv": CSV_LINES,
     "telemetry_csv": CSV_LINES,
     "stage_runs": STAGE_RUNS,
