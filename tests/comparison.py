@@ -19,7 +19,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     for name in INPUT_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
 
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from motorlake.session import build_session
-from motorlake.sources.database import Database, trial_database
+from motorlake.sources.database import Database
 from motorlake.sources.staging import unique_name
 from motorlake.sources.warehouse import Warehouse
+from tests.embedded_database import embedded_database
 from tests.helpers import large_table_paths
 from tests.rough_tables import write_rough_tables
 
@@ -30,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,7 +60,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def database(spark: SparkSession) -> Iterator[Database]:
-    with trial_database(spark) as settings:
+    with embedded_database(spark) as settings:
         yield settings
 
 

@@ -172,6 +172,17 @@ class Damage:
         header, line = records[0]["line_text"], records[1]["line_text"]
         return records + _file("odd.csv", 1, [line, *SENSOR_LINES, line]) + _file("headless.csv", 5, [header, line])
 
+    def claim_intake(self, records: list[Record]) -> list[Record]:
+        records = list({record["claim_id"]: record for record in records}.values())
+        self.set(records, 0.1, received_ts=[utc(2024, 1, 31, 23, 59, 59, 999_999), utc(2024, 2, 1), utc(1999, 1, 1)])
+        self.blank(records, filled=["claim_id"])
+        return self.with_copies(records)
+
+    def claim_reviews(self, records: list[Record]) -> list[Record]:
+        self.set(records, 1 / 3, claim_id=[records[0]["claim_id"]])
+        self.blank(records, filled=["review_id"])
+        return records
+
     def stage_runs(self, records: list[Record]) -> list[Record]:
         start = utc(2024, 1, 1)
         for platform in ("twin", "Twin"):

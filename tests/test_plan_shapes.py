@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from motorlake.operators.scd2 import merge_snapshot
 from motorlake.plans import driving
 from motorlake.plans.claims import derive_claims
 from motorlake.plans.csv_lines import check_lines, readings_from_lines
 from motorlake.plans.fleet import synthesize_fleet
 from motorlake.plans.messages import distinct_readings
 from motorlake.plans.policy_audits import cleaning_report, rule_violations
+from motorlake.plans.readings import clean_readings
+from motorlake.plans.star import VEHICLE, claims_fact, snapshot
 from motorlake.queries import batch, claims
 from motorlake.queries.inputs import AS_OF, Inputs
 from motorlake.schemas import RAW_TELEMETRY
@@ -72,3 +75,21 @@ def test_one_day_of_the_fact_reads_one_folder(spark, tiny_dir, warehouse, inputs
     fact = batch.fact_observed_readings(spark, tiny_dir, warehouse)
     plan = physical_plan(fact.where(fact.event_date == fact.dropna().first().event_date))
     assert "InMemoryFileIndex(1 paths)" in plan and "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_silver_statistics_and_rows_share_one_scan_and_shuffle(spark, inputs):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(clean_readings(inputs.bronze_readings()))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 1) and "BroadcastHashJoin" in plan
+
+
+def test_a_merge_takes_at_most_four_scans_and_no_join(inputs):
+    tonight = snapshot(inputs.silver_policies(), VEHICLE)
+    plan = physical_plan(merge_snapshot(inputs.table("vehicle_history"), tonight, VEHICLE, AS_OF))
+    assert plan.count("FileScan") <= 4 and "Join" not in plan
+
+
+def test_a_salted_join_reads_only_the_columns_that_are_asked_for(spark, rough_dir, inputs, as_if_large):
+    rough = Inputs(spark, rough_dir)
+    plan = physical_plan(claims_fact(rough.table("claim_feed"), rough.table("vehicle_history")).select("matched"))
+    assert "_salt" in plan and "claim_amount" not in plan
