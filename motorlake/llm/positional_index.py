@@ -16,8 +16,8 @@ from motorlake.llm.rows import document_key, named, text_or_empty
 from motorlake.operators.joins import join_stored, prefilter
 from motorlake.sources.staging import Scratch
 
-# A term is a run of ASCII digits, small ASCII letters and anything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and small letters parts terms.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Before a shuffle, postings are thinned to the blocks of 2 ** BLOCK_BITS positions that a candidate touches.
 BLOCK_BITS = 5
@@ -28,7 +28,7 @@ def terms(text: Column) -> Column:
     """The terms of a text, with A to Z lowered."""
     is_ascii = F.length(text) == F.octet_length(text)
     lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, CAPITALS, CAPITALS.lower()))
-    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
+    return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
 def postings_of(documents: DataFrame) -> DataFrame:
