@@ -103,10 +103,10 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*firsts, len(sizes)]))
 
 
-def text_batches(texts: pa.Array) -> Iterator[Texts]:
+def text_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[Texts]:
     """The texts of an array in batches of bounded size."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    return (Texts.of(texts[chunk]) for chunk in chunks(sizes, BATCH_BYTES))
+    return (Texts.of(texts[chunk]) for chunk in chunks(sizes, limit))
 
 
 def per_text(kernel: Callable[[Texts], pa.Array], result_type: str, text: Column) -> Column:

@@ -28,11 +28,10 @@ class SubwordBags(NamedTuple):
     """The n-grams of a batch of texts: each text counts its distinct words, and each such word lists its buckets."""
 
     n_texts: int
-    n_words: int
     text_of_use: np.ndarray
     word_of_use: np.ndarray
     share_of_use: np.ndarray
-    word_of_ngram: np.ndarray
+    ngrams_of_word: np.ndarray
     bucket_of_ngram: np.ndarray
 
     @classmethod
@@ -42,17 +41,17 @@ class SubwordBags(NamedTuple):
         plain = between(texts.data, ord("a"), ord("z")) | between(texts.data, ord("0"), ord("9")) | (texts.data >= 0x80)
         words = texts.runs(plain | (texts.in_words() & np.roll(plain, 1) & np.roll(plain, -1)))
         word_codes, vocabulary = codes(texts.cut(words))
-        word_of_ngram, bucket_of_ngram = _hashed_ngrams(Texts.of(vocabulary))
+        ngrams_of_word, bucket_of_ngram = _hashed_ngrams(Texts.of(vocabulary))
         uses, repeats = np.unique(word_codes * texts.size + words.owners, return_counts=True)
-        word_of_use, text_of_use = np.divmod(uses, texts.size)
-        ngrams = np.bincount(text_of_use, repeats * np.bincount(word_of_ngram)[word_of_use])
-        uses = text_of_use.astype(np.int32), word_of_use.astype(np.int32), repeats / ngrams[text_of_use]
-        return cls(texts.size, len(vocabulary), *uses, word_of_ngram, bucket_of_ngram)
+        word_of_use, text_of_use = (part.astype(np.int32) for part in np.divmod(uses, texts.size))
+        shares = repeats / np.bincount(text_of_use, repeats * ngrams_of_word[word_of_use])[text_of_use]
+        return cls(texts.size, text_of_use, word_of_use, shares.astype(np.float32), ngrams_of_word, bucket_of_ngram)
 
     def mean(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its n-grams; 0 if it has none."""
-        per_word = np.bincount(self.word_of_ngram, per_bucket[self.bucket_of_ngram], self.n_words)
-        return np.bincount(self.text_of_use, per_word[self.word_of_use] * self.share_of_use, self.n_texts)
+        firsts = np.cumsum(self.ngrams_of_word) - self.ngrams_of_word
+        per_word = np.add.reduceat(per_bucket.take(self.bucket_of_ngram), firsts)
+        return np.bincount(self.text_of_use, per_word.take(self.word_of_use) * self.share_of_use, self.n_texts)
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of ``mean``, which carries a gradient back to the buckets."""
@@ -60,8 +59,8 @@ class SubwordBags(NamedTuple):
 
     def gather(self, per_use: np.ndarray) -> np.ndarray:
         """For each bucket, the sum of a value over the uses of the words that have it."""
-        per_word = np.bincount(self.word_of_use, per_use, self.n_words)
-        return np.bincount(self.bucket_of_ngram, per_word[self.word_of_ngram], BUCKETS)
+        per_word = np.bincount(self.word_of_use, per_use, len(self.ngrams_of_word))
+        return np.bincount(self.bucket_of_ngram, np.repeat(per_word, self.ngrams_of_word), BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -123,15 +122,16 @@ def _evidence(batches: Sequence[SubwordBags], labels: Sequence[np.ndarray]) -> n
 
 
 def _hashed_ngrams(words: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The word and bucket of every n-gram. The line breaks around a word mark its two ends."""
+    """How many n-grams each word has, and their buckets word by word. The line breaks around a word mark its ends."""
     lowered = "\n" + words.data.tobytes().decode(errors="replace").lower()
-    points = np.frombuffer(lowered.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    word = np.cumsum(points == ord("\n"), dtype=np.int32) - 1
-    hashes, owners, buckets = points * MULTIPLIER, [], []
+    points = np.frombuffer(lowered.encode("utf-32-le"), np.uint32)
+    word = np.cumsum(points == ord("\n"), dtype=np.int32)
+    hashes, buckets = points * MULTIPLIER, np.full((len(points), len(NGRAM_LENGTHS)), -1, np.int32)
     for length in range(2, NGRAM_LENGTHS.stop):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(32)) ^ points[length - 1 :]) * MULTIPLIER
         if length in NGRAM_LENGTHS:
             within_word = word[: len(hashes)] == word[length - 2 : -1]
-            owners.append(word[: len(hashes)][within_word])
-            buckets.append((hashes[within_word] >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
-    return np.concatenate(owners), np.concatenate(buckets)
+            leading_bits = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+            buckets[: len(hashes), NGRAM_LENGTHS.index(length)] = np.where(within_word, leading_bits, -1)
+    marked_lengths = np.diff(np.flatnonzero(points == ord("\n"))) + 1
+    return sum(np.maximum(marked_lengths - length + 1, 0) for length in NGRAM_LENGTHS), buckets[buckets >= 0]

@@ -10,6 +10,8 @@ from motorlake.llm.rows import named, packed, text_or_empty, unpacked
 from motorlake.llm.subword_model import SubwordBags, SubwordClassifier
 
 THRESHOLD = 0.5
+# A batch lists the n-grams of each of its words once, so a few large batches take less memory than many small ones.
+TRAINING_BATCH_BYTES = 3 * 2**20
 
 
 def fit_toxicity(
@@ -40,7 +42,7 @@ def fit_toxicity(
     drawn = F.expr(f"digest IN ({', '.join(f'{key}L' for key in label_of) or 'NULL'})")
     sample = documents.select(*named(digest=digest, text=text_or_empty().cast("binary"))).where(drawn).distinct()
     sample = sample.toArrow().sort_by("digest")
-    batches = [SubwordBags.of(batch) for batch in text_batches(sample["text"].combine_chunks())]
+    batches = list(map(SubwordBags.of, text_batches(sample["text"].combine_chunks(), TRAINING_BATCH_BYTES)))
     sample_labels = np.array([label_of[key] for key in sample["digest"].to_pylist()], np.int64)
     return SubwordClassifier.fit(batches, sample_labels, seed=seed)
 

@@ -41,7 +41,7 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, model):
 
 def test_the_score_is_the_softmax_of_the_mean_embedding(model):
     bags = SubwordBags.of(batch(["ab, AB quizzlewump"]))
-    repeats = np.array([2, 1])[bags.word_of_ngram]
+    repeats = np.repeat([2, 1], bags.ngrams_of_word)
     assert repeats.sum() == 2 * 3 + (11 + 10 + 9 + 8)
     logits = np.average(model.embeddings[bags.bucket_of_ngram], axis=0, weights=repeats) @ model.output + model.bias
     assert model.predictor()(bags) == pytest.approx(np.exp(logits[1] - np.logaddexp(*logits)))
