@@ -1,9 +1,14 @@
 """From raw documents to training shards: drop what is toxic, repeated or quoted from a benchmark, then mix and shard.
 
-Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder, which also
-holds the labels and the benchmark.
+Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder, which holds
+the labelled documents and the benchmark. Every stage passes all columns on unchanged and turns an empty table into an
+empty one. Texts are processed whole, and a null text counts as an empty one.
+
+    python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.llm.decontamination import drop_contaminated
@@ -13,31 +18,32 @@ from motorlake.llm.rows import text_or_empty, word_count
 from motorlake.llm.sharding import assign_shards
 from motorlake.llm.simhash import drop_near_duplicates
 from motorlake.llm.toxicity import drop_toxic
+from motorlake.session import build_session
 from motorlake.sources.staging import Scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labelled ones, finds toxic."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    """Drop what a classifier, fitted on the folder's labelled documents, finds toxic. Texts without words stay."""
+    return drop_toxic(docs, toxicity_model(read_table(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that SimHash links."""
+    """Keep one row of each group that SimHash links. Repeated rows are a group, and so are all texts without words."""
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the rows whose own text quotes the benchmark, whatever other rows share their id."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its target in words."""
+    """Leave out or repeat documents until each source, null being one, has its target in words."""
     return mix_sources(docs, word_count(text_or_empty()), MIXTURE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's size, shard and slot."""
+    """Add each row's size, shard and slot, in place of any columns of those names. Repeats get their own slots."""
     return assign_shards(docs, SHARDS)
 
 
@@ -56,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.stage(stage(spark, docs, sf_dir), instead_of=docs)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write its result to a new folder with a subfolder per shard."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into training shards.")
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
