@@ -44,6 +44,9 @@ def fit_toxicity(
     sample = sample.toArrow().sort_by("digest")
     batches = list(map(SubwordBags.of, text_batches(sample["text"].combine_chunks(), TRAINING_BATCH_BYTES)))
     sample_labels = np.array([label_of[key] for key in sample["digest"].to_pylist()], np.int64)
+    # Arrow would otherwise hold on to its working memory for the life of the application.
+    del sample
+    pa.default_memory_pool().release_unused()
     return SubwordClassifier.fit(batches, sample_labels, seed=seed)
 
 
