@@ -6,22 +6,22 @@ Chains shrink by half or more with each step, and a node's neighbours are only e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.operators import joins
-from motorlake.operators.joins import HotKeys, most_slices, with_key_totals
+from motorlake.operators.joins import HOT_ROWS, HotKeys, most_slices, with_key_totals
 from motorlake.sources.staging import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch | None = None, busy_links: int = HOT_ROWS) -> DataFrame:
     """From links between non-null ids in two columns, each linked ``node`` and the least id of its ``component``.
 
-    The result is read from a table staged in ``scratch``. Those of earlier steps are freed on the way.
+    The result is read from a table staged in ``scratch``. Those of earlier steps are freed on the way. The links of
+    a node with more than ``busy_links`` are aggregated where they lie, and not sent to one task.
     """
     scratch = scratch or Scratch(links.sparkSession)
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     edges = scratch.stage(edges.distinct())
     while True:
-        settled, hot = _inspect(edges)
+        settled, hot = _inspect(edges, busy_links)
         if settled:
             return _ends(edges).select("node", F.col("low").alias("component")).distinct()
         # The first step gives no node more lower neighbours, so the hot nodes of both steps are known now.
@@ -44,7 +44,7 @@ def _ends(edges: DataFrame) -> DataFrame:
     return edges.withColumn("node", F.explode(F.array("high", "low")))
 
 
-def _inspect(edges: DataFrame) -> tuple[bool, HotKeys | None]:
+def _inspect(edges: DataFrame, busy_links: int) -> tuple[bool, HotKeys | None]:
     """From one count of the links per node: whether the graph has become stars, and its busiest nodes.
 
     In stars, a node that links downwards has no other neighbour.
@@ -52,7 +52,7 @@ def _inspect(edges: DataFrame) -> tuple[bool, HotKeys | None]:
     most = most_slices(edges)
     unsettled = (F.min("low") < F.col("node")) & (F.min("low") < F.max("low"))
     nodes = _ends(edges).groupBy("node").agg(F.count("*").alias("links"), unsettled.alias("unsettled"))
-    notable = nodes.withColumn("busy", F.col("links") > joins.HOT_ROWS).where("busy OR unsettled")
+    notable = nodes.withColumn("busy", F.col("links") > busy_links).where("busy OR unsettled")
     top = notable.select(F.xxhash64("node").alias("hash"), "busy", "unsettled").orderBy(F.desc("links")).take(most)
     settled = not any(node.unsettled for node in top) and (len(top) < most or nodes.where("unsettled").isEmpty())
     busy = [node.hash for node in top if node.busy]

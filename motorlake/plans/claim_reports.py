@@ -130,7 +130,7 @@ def linked_people(policies: DataFrame, feed: DataFrame) -> DataFrame:
     pair = ["policy_id", "person_id"]
     touches = policies.select(*pair).unionByName(feed.select(*pair)).dropna()
     hot = HotKeys.find(touches, ["policy_id"])
-    links = stage(with_key_totals(touches.distinct(), "policy_id", hot, hub=F.min("person_id")).drop("policy_id"))
+    links = stage(with_key_totals(touches, "policy_id", hot, hub=F.min("person_id")).distinct().drop("policy_id"))
     members = connected_components(links).toDF("person_id", "group_id")
     # A policy lies in the group of its hub, so counting per hub counts each policy once.
     counted = members.join(links.where("person_id = hub").groupBy("person_id").count(), "person_id", "left")

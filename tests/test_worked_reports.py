@@ -69,7 +69,8 @@ def test_segments_take_their_area_from_the_holders_lowest_policy(spark):
     book = [(1, 7, "Van", "Town"), (2, 7, "z_SUV", "Country"), (3, None, "Van", "Town")]
     records = (dict(zip(["policy_id", "person_id", "car_type", "urbanicity"], policy)) for policy in book)
     policies = clean_policies(type_policies(table(spark, RAW_POLICIES, *records)), None)
-    feed = claims(spark, "policy_id claim_amount", (1, 1, 90.0), (1, 1, 90.0), (2, 2, -30.0), (3, 2, math.nan), (4, 9, 5.0))
+    amounts = [(1, 1, 90.0), (1, 1, 90.0), (2, 2, -30.0), (3, 2, math.nan), (4, 9, 5.0)]
+    feed = claims(spark, "policy_id claim_amount", *amounts)
     assert rows(claim_reports.segment_report(feed, policies)) == [
         ("area", None, None, 1, 0, 0.0, 0.0, 0.0),
         ("area", "Town", None, 2, 3, 60.0, 1.5, 30.0),
@@ -105,7 +106,8 @@ def test_the_usual_shift_of_a_clock_is_the_lowest_of_the_most_frequent(spark):
 
 def test_each_orphan_has_its_first_reason(spark):
     versions = [dict(policy_id=1, person_id=7, is_current=True), dict(policy_id=2, person_id=7, is_current=False)]
-    feed = claims(spark, "policy_id person_id", (0, 1, 7), (1, None, None), (2, 9, 7), (3, 2, 7), (4, 1, None), (5, 1, 8))
+    owners = [(0, 1, 7), (1, None, None), (2, 9, 7), (3, 2, 7), (4, 1, None), (5, 1, 8)]
+    feed = claims(spark, "policy_id person_id", *owners)
     reasons = rows(orphans(feed.union(feed), table(spark, VEHICLE_HISTORY, *versions)), "claim_id", "reason")
     expected = ["no_policy_id", "unknown_policy", "no_current_version", "no_person_id", "other_person"]
     assert reasons == list(enumerate(expected, 1))
@@ -141,7 +143,8 @@ def test_the_largest_gap_counts_either_way_and_an_impossible_total_is_null(spark
     recorded = {1: "$10.00", 2: "$50.00", 3: "$1", 4: "$1"}
     book = table(spark, RAW_POLICIES, *(dict(policy_id=n, oldclaim=total, clm_freq=2) for n, total in recorded.items()))
     amounts = [(1, 5.0), (1, 5.01), (2, 1.0), (3, 1e17), (3, 1.0), (4, 1e300), (4, 1.0)]
-    feed = claims(spark, "policy_id claim_amount claim_type", *((n, *own, "historical") for n, own in enumerate(amounts)))
+    historical = [(n, *own, "historical") for n, own in enumerate(amounts)]
+    feed = claims(spark, "policy_id claim_amount claim_type", *historical)
     reconciled = reconcile(feed, type_policies(book))
     balances = rows(reconciled, "policy_id", "claimed_cents", "balanced")
     assert balances == [(1, 1_001, True), (2, 100, False), (3, None, False), (4, None, False)]
