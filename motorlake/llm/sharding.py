@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.llm.rows import long_array, packed, shuffle_partitions, text_or_empty, unpacked
-from motorlake.sources.staging import Scratch
+from motorlake.operators.joins import HOT_ROWS
+from motorlake.sources.staging import Scratch, stage
 
 TEXT_BITS, ID_BITS = 36, 24
 KEY_BITS = TEXT_BITS + ID_BITS
@@ -39,11 +40,11 @@ class Boundary(NamedTuple):
 
 
 class Interval(NamedTuple):
-    """The keys from one boundary up to the next. It is divisible if its rows do not all have the same key."""
+    """The keys from one boundary up to the next, and the ``only_key`` if all its rows have the same."""
 
     low: Boundary
     high: Boundary
-    divisible: bool
+    only_key: int | None = None
 
 
 class Goal(NamedTuple):
@@ -58,13 +59,34 @@ def assign_shards(documents: DataFrame, shards: int, *, tolerance: float = 0.001
 
     The size is the text's UTF-8 bytes plus 1, so 1 for null. Each boundary between shards misses its share of all bytes
     by at most ``tolerance`` of a shard, or else lies as near as whole documents allow. Equal texts lie side by side,
-    and a boundary parts them only where it cannot be met otherwise. Rows equal in id and text always share a shard.
-    With few rows, some shards stay empty. The result depends on the rows and the seed, not on their partitioning.
+    and a boundary parts them only where it cannot be met otherwise. With few rows, some shards stay empty.
+
+    The result depends on the rows and the seed, not on their partitioning. The exception is a row that is repeated
+    thousands of times, id and all: if it stands in the way of a splitter, its repeats are told apart by position.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     rows = packed(documents, key=_sort_key(seed), size=F.octet_length(text_or_empty()).cast("long") + 1)
-    with Scratch(documents.sparkSession) as scratch:
+    goals, brackets = _search(rows, shards, tolerance)
+    if crowded := {part.only_key for part in brackets if part.high.rows - part.low.rows > HOT_ROWS} - {None}:
+        # Positions are not repeatable, so the rows are stored with their new keys.
+        apart = F.col("key").bitwiseXOR(_leading_bits(F.xxhash64(F.monotonically_increasing_id()), ID_BITS))
+        rows = stage(rows.withColumn("key", F.when(F.col("key").isin(*crowded), apart).otherwise(F.col("key"))))
+        goals, brackets = _search(rows, shards, tolerance)
+
+    splitters, per_shard = list(map(_nearest, goals, brackets)), len(goals) // shards
+    shard_starts, range_starts = sorted(splitters[::per_shard]), sorted(set(splitters))
+    owners = [bisect_right(shard_starts, start) - 1 for start in range_starts]
+    first_slots = [start.rows - shard_starts[owner].rows for start, owner in zip(range_starts, owners)]
+    ranged = rows.withColumn("range", _last_at_or_below([start.key for start in range_starts], F.col("key")))
+    position = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id", "row.text")) - 1
+    shard, slot = long_array(owners)[F.col("range")].cast("int"), long_array(first_slots)[F.col("range")] + position
+    return unpacked(ranged, size=F.col("size"), shard=shard, slot=slot)
+
+
+def _search(rows: DataFrame, shards: int, tolerance: float) -> tuple[list[Goal], list[Interval]]:
+    """The goal of each splitter, equally many for every shard, and the interval at one of whose ends it is met."""
+    with Scratch(rows.sparkSession) as scratch:
         keys = scratch.stage(rows.select("key", "size"))
         end = Boundary(2**KEY_BITS, *keys.agg(F.zeroifnull(F.sum("size")), F.count("*")).first())
         wanted = min(MOST_RANGES, max(RANGES_PER_TASK * shuffle_partitions(rows), end.bytes / RANGE_BYTES))
@@ -74,25 +96,17 @@ def assign_shards(documents: DataFrame, shards: int, *, tolerance: float = 0.001
             Goal(number * step, step * (RANGE_TOLERANCE if number % per_shard else tolerance * per_shard))
             for number in range(shards * per_shard)
         ]
-        splitters = find_splitters(keys, goals, end)
-
-    shard_starts, range_starts = sorted(splitters[::per_shard]), sorted(set(splitters))
-    owners = [bisect_right(shard_starts, start) - 1 for start in range_starts]
-    first_slots = [start.rows - shard_starts[owner].rows for start, owner in zip(range_starts, owners)]
-    ranged = rows.withColumn("range", _last_at_or_below([start.key for start in range_starts], F.col("key")))
-    position = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id", "row.text")) - 1
-    shard, slot = long_array(owners)[F.col("range")].cast("int"), long_array(first_slots)[F.col("range")] + position
-    return unpacked(ranged, size=F.col("size"), shard=shard, slot=slot)
+        return goals, _refine(keys, goals, end)
 
 
-def find_splitters(keys: DataFrame, goals: Sequence[Goal], end: Boundary) -> list[Boundary]:
-    """A boundary for each goal, from a table of ``key, size`` whose totals are in ``end``."""
-    brackets = [Interval(Boundary(0, 0, 0), end, True)] * len(goals)
+def _refine(keys: DataFrame, goals: Sequence[Goal], end: Boundary) -> list[Interval]:
+    """Narrow an interval around each goal, in a table of ``key, size`` whose totals are in ``end``."""
+    brackets = [Interval(Boundary(0, 0, 0), end)] * len(goals)
     for width_bits in range(KEY_BITS, 0, -PROBE_BITS):
         unmet = [
             number
             for number, (goal, bracket) in enumerate(zip(goals, brackets))
-            if bracket.divisible and abs(_nearest(goal, bracket).bytes - goal.bytes) > goal.tolerance
+            if bracket.only_key is None and abs(_nearest(goal, bracket).bytes - goal.bytes) > goal.tolerance
         ]
         if not unmet:
             break
@@ -100,7 +114,7 @@ def find_splitters(keys: DataFrame, goals: Sequence[Goal], end: Boundary) -> lis
         for number in unmet:
             finer = parts[brackets[number].low]
             brackets[number] = next(part for part in finer if part.high.bytes >= goals[number].bytes)
-    return list(map(_nearest, goals, brackets))
+    return brackets
 
 
 def _nearest(goal: Goal, bracket: Interval) -> Boundary:
@@ -114,20 +128,24 @@ def _probe(keys: DataFrame, lows: set[Boundary], width_bits: int) -> dict[Bounda
     histogram = (
         keys.where(f"shiftright(key, {width_bits}) IN ({', '.join(f'{prefix}L' for prefix in by_prefix)})")
         .groupBy(F.shiftright("key", part_bits))
-        .agg(F.sum("size"), F.count("*"), F.min("key") < F.max("key"))
+        .agg(F.sum("size"), F.count("*"), F.when(F.min("key") == F.max("key"), F.min("key")))
     )
     parts = defaultdict(list)
-    for prefix, size, count, divisible in sorted(histogram.collect()):
+    for prefix, size, count, only_key in sorted(histogram.collect()):
         start = by_prefix[prefix >> PROBE_BITS]
         low = (parts[start][-1].high if parts[start] else start)._replace(key=prefix << part_bits)
         high = Boundary((prefix + 1) << part_bits, low.bytes + size, low.rows + count)
-        parts[start].append(Interval(low, high, divisible))
+        parts[start].append(Interval(low, high, only_key))
     return parts
 
 
 def _sort_key(seed: int) -> Column:
-    by_text = F.shiftrightunsigned(F.xxhash64(F.lit(seed), text_or_empty()), 64 - TEXT_BITS)
-    return F.shiftleft(by_text, ID_BITS) + F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - ID_BITS)
+    by_text = _leading_bits(F.xxhash64(F.lit(seed), text_or_empty()), TEXT_BITS)
+    return F.shiftleft(by_text, ID_BITS) + _leading_bits(F.xxhash64(F.lit(seed), "doc_id"), ID_BITS)
+
+
+def _leading_bits(digest: Column, count: int) -> Column:
+    return F.shiftrightunsigned(digest, 64 - count)
 
 
 def _last_at_or_below(starts: Sequence[int], key: Column) -> Column:
