@@ -47,13 +47,14 @@ def plan_mixture(documents: DataFrame, size: Column, mixture: Mixture) -> DataFr
 
     ``size`` gives a row's tokens. Where it is null or not positive it is 0, and the row is taken only with the whole
     source. A null source is a source. Each source's copies times sizes sum to its target, or as near as its lengths
-    allow. Repeated rows are drawn one by one. The result depends on the rows and the seed, not on their partitioning.
+    allow. Rows are drawn by their id or, if it is null, their values; repeats are taken one by one. The result depends
+    on the rows and the seed, not on their partitioning.
     """
     rows = packed(
         documents,
         source=F.struct(F.col("source").cast("string").alias("name")),
         size=F.greatest(size.cast("long"), F.lit(0)),
-        draw=uniform(mixture.seed, "mixture", "doc_id"),
+        draw=uniform(mixture.seed, "mixture", "doc_id", F.when(F.isnull("doc_id"), F.struct("*").cast("string"))),
     )
     # Documents of one source and length are ranked within slices of their draws, so no task ranks them all.
     rows = rows.withColumn("slice", F.floor(F.col("draw") * shuffle_partitions(rows)))
