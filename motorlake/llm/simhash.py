@@ -18,6 +18,9 @@ from motorlake.sources.staging import Scratch, stage
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
+HASHES_PER_BLOCK = 2**16
+# Most fingerprints have a link or two, so the centre of even a modest cloud of near copies stands out.
+BUSY_LINKS = 128
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -46,8 +49,11 @@ def fingerprint_texts(texts: Texts, shingle_words: int) -> pa.Array:
     bounds = zip(memoryview(word_starts[firsts]), memoryview(word_starts[firsts + np.repeat(widths, n_shingles)] - 1))
     hashes = np.fromiter((xxh64_intdigest(spaced[start:end], HASH_SEED) for start, end in bounds), "<u8", len(firsts))
 
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    votes = np.array([own.sum(axis=0, dtype=np.uint32) for own in np.split(bits, np.cumsum(n_shingles)[:-1])])
+    votes = np.zeros((texts.size, 64), np.int64)
+    for own_votes, own in zip(votes, np.split(hashes, np.cumsum(n_shingles)[:-1])):
+        for start in range(0, len(own), HASHES_PER_BLOCK):
+            bits = np.unpackbits(own[start : start + HASHES_PER_BLOCK].view(np.uint8))
+            own_votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return pa.array(np.packbits(votes > n_shingles[:, None] // 2).view("<i8"))
 
 
@@ -93,7 +99,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, result
         claim = F.struct(F.isnull("key.doc_id").alias("nameless"), "key")
         nodes = scratch.stage(signed.groupBy("fingerprint").agg(F.min(claim).alias("claim")))
         links = spanning_links(nodes.select("fingerprint"), max_distance, scratch)
-        roots = connected_components(links, scratch).toDF("fingerprint", "root")
+        roots = connected_components(links, scratch, BUSY_LINKS).toDF("fingerprint", "root")
         rooted = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         rooted = scratch.stage(rooted)
         keepers = rooted.groupBy("root").agg(F.min("claim")["key"].alias("keeper"))
