@@ -17,7 +17,7 @@ class UnigramTokenizer:
     """The normaliser, pieces and scores of a model file, which is read once and then travels with the tasks.
 
     The counts are those of the best-scoring segmentation. For a unigram model that is its own. A BPE model's scores
-    are ranks; it is read in the same way, and the counts are then near those of its merges but not equal to them.
+    are ranks; it is read in the same way, and the counts then differ from those of its merges.
     """
 
     def __init__(self, model_path: str | Path):
