@@ -5,7 +5,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from motorlake.concurrency import run_together
 from motorlake.functions.times import as_utc
