@@ -3,8 +3,9 @@
 Prefix sums of the turns' tokens choose spans of whole turns. Each window opens with the conversation's system turn and
 some of the turns before its span. These are context only: an assistant text is under the loss mask in just one window.
 
-A long conversation is first cut by its prefix sums into sections, which go to different tasks, each with the system
-turn and the history that it needs. So no task holds more than a section.
+The prefix sums also cut a conversation into sections, which no span crosses. A conversation of ordinary size is
+shuffled once, whole. The sections of a larger one go to different tasks, each with the system turn and the history
+that it needs. The windows are the same either way.
 """
 
 import hashlib
@@ -12,7 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,15 +24,18 @@ from pyspark.sql.types import StructType
 
 from motorlake.llm.chat_template import TURN_END, parse_turns, render_turn, turn_start, unescape
 from motorlake.llm.rows import named, text_or_empty
+from motorlake.operators.joins import join_stored
 from motorlake.operators.ordered import KeyOrder, before
-from motorlake.sources.staging import Scratch, stage
+from motorlake.sources.staging import stage
 
 SYSTEM, ASSISTANT = "system", "assistant"
 LAST_TURN = 2**63 - 1
 ROWS_PER_BATCH = 256
+# What a turn weighs beside its role and text, so that very many empty turns make a large conversation too.
+TURN_BYTES = 64
 
-WINDOW_COLUMNS = """first_turn long, n_turns int, n_context_turns int, n_tokens long, over_budget boolean,
-    text string, loss_spans array<struct<start: long, end: long>>"""
+WINDOW_COLUMNS = """first_turn long, n_turns int, n_context_turns int, conversation_turns long, n_tokens long,
+    over_budget boolean, text string, loss_spans array<struct<start: long, end: long>>"""
 AUDIT_COLUMNS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long,
     n_windows long, longest_window_tokens long"""
 
@@ -45,16 +49,25 @@ class WindowBudget:
     history_turns: int = 4
     windows_per_section: int = 64
 
+    @property
+    def section_tokens(self) -> int:
+        """A turn belongs to the section in which its first token lies."""
+        return self.tokens * self.windows_per_section
+
 
 def format_conversations(
-    turns: DataFrame, count_tokens: Callable[[Column], Column], budget: WindowBudget = WindowBudget()
+    turns: DataFrame,
+    count_tokens: Callable[[Column], Column],
+    budget: WindowBudget = WindowBudget(),
+    whole_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """The windows of the conversations in ``conv_id, turn, role, text``.
 
     A window's ``text`` holds ``n_context_turns`` repeated turns, then ``n_turns`` new ones, the first of which is
-    number ``first_turn`` of the conversation, from 0. ``loss_spans`` are the code points of its new assistant texts,
-    ends exclusive. ``n_tokens`` sums its rendered turns. A turn too long to fit beside the system turn is never cut:
-    it gets a window of its own, marked ``over_budget``.
+    number ``first_turn``, from 0, of the ``conversation_turns``. ``loss_spans`` are the code points of its new
+    assistant texts, ends exclusive. ``n_tokens`` sums its rendered turns. A turn too long to fit beside the system turn
+    is never cut: it gets a window of its own, marked ``over_budget``. A conversation of more than ``whole_bytes`` is
+    spread over tasks.
 
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows are turns of their own. A null role
     or text is empty, and the rows with a null ``conv_id`` are one conversation. Only a conversation's first turn can
@@ -65,37 +78,74 @@ def format_conversations(
     def rendered(roles: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.array(map(render_turn, roles.to_pylist(), texts.to_pylist()), pa.string())
 
-    role = text_or_empty("role")
-    columns = named(turn=F.coalesce("turn", F.lit(LAST_TURN)), role=role, rendered=rendered(role, text_or_empty()))
-    with Scratch(turns.sparkSession) as scratch:
-        sized = turns.select("conv_id", *columns).withColumn("tokens", count_tokens(F.col("rendered")).cast("long"))
-        sized = scratch.stage(sized)
-        text = F.expr(f"left(rendered, length(rendered) - {len(TURN_END)})")
-        order = KeyOrder(sized, ["conv_id"], [F.col("turn"), F.col("role"), text])
-        summed = order.scan(sized, number=before(F.sum, F.lit(1)), offset=before(F.sum, F.col("tokens")))
-        summed = stage(summed.fillna(0, ["number", "offset"]).drop("turn"))
-    sections = _in_sections(summed, budget)
-    return _per_group(sections, ["conv_id", "section"], "number", partial(_windows, budget=budget), WINDOW_COLUMNS)
+    def with_tokens(rows: DataFrame) -> DataFrame:
+        shown = rows.withColumn("rendered", rendered("role", "text")).drop("text", "key")
+        return shown.withColumn("tokens", count_tokens(F.col("rendered")).cast("long"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        gathered = _gathered(with_tokens(rows), ["conv_id"], *_turn_order()).drop("turn")
+        return _per_run(gathered, ["conv_id"], partial(_conversation_windows, budget=budget), WINDOW_COLUMNS)
+
+    said = named(turn=F.coalesce("turn", F.lit(LAST_TURN)), role=text_or_empty("role"), text=text_or_empty())
+    turns = turns.select("conv_id", F.struct("conv_id").alias("key"), *said)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + TURN_BYTES)
+    sizes = turns.groupBy("key").agg(*named(conversation_turns=F.count("*"), bytes=size))
+    large = stage(sizes.where(F.col("bytes") > whole_bytes).drop("bytes"))
+    if large.isEmpty():
+        return whole(turns)
+    sections = _in_sections(stage(with_tokens(join_stored(turns, large, ["key"], "inner"))), budget)
+    keys = ["conv_id", "section"]
+    spread = _per_run(_gathered(sections, keys, "number"), keys, partial(_windows, budget=budget), WINDOW_COLUMNS)
+    return whole(join_stored(turns, large, ["key"], "left_anti")).unionByName(spread)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Read the windows back, to prove per conversation that every turn, and every target once, is there.
 
     ``turns_sha256`` digests the role and text of each new turn, a line break after each. ``loss_chars`` and
-    ``loss_sha256`` describe the unescaped text under the mask. Windows stream through the digests one at a time.
+    ``loss_sha256`` describe the unescaped text under the mask. A conversation whose windows lie together and in order
+    is digested on the spot. The windows of any other are shuffled, and stream through the digests one at a time.
     """
-    return _per_group(windows, ["conv_id"], "first_turn", _audit, AUDIT_COLUMNS)
+    either = f"audit struct<{AUDIT_COLUMNS}>, window struct<{WINDOW_COLUMNS}>"
+    started = _per_run(windows, ["conv_id"], _audit_if_together, either)
+    return _per_run(_gathered(started, ["conv_id"], "window.first_turn"), ["conv_id"], _finish_audit, AUDIT_COLUMNS)
+
 
+def _turn_order() -> list[Column]:
+    return [F.col("turn"), F.col("role"), F.expr(f"left(rendered, length(rendered) - {len(TURN_END)})")]
 
-def _in_sections(summed: DataFrame, budget: WindowBudget) -> DataFrame:
+
+def _in_sections(sized: DataFrame, budget: WindowBudget) -> DataFrame:
     """Each turn as new in its own ``section``, and as context in the later ones that may repeat it."""
-    span = budget.tokens * budget.windows_per_section
-    own, reach = F.expr(f"offset div {span}"), F.expr(f"(offset + {budget.history_tokens}) div {span}")
+
+    def section_at(offset: str) -> Column:
+        return F.expr(f"({offset}) div {budget.section_tokens}")
+
+    order = KeyOrder(sized, ["conv_id"], _turn_order())
+    summed = order.scan(sized, number=before(F.sum, F.lit(1)), offset=before(F.sum, F.col("tokens")))
+    own, reach = section_at("offset"), section_at(f"offset + {budget.history_tokens}")
     is_system = (F.col("number") == 0) & (F.col("role") == SYSTEM)
-    placed = summed.withColumn("section", F.explode(F.sequence(own, F.when(is_system, own).otherwise(reach))))
-    later = summed.where(own > 0).select(F.col("conv_id").alias("owner"), own.alias("section")).distinct()
-    systems = summed.where(is_system).join(later, F.col("conv_id").eqNullSafe(F.col("owner"))).drop("owner")
-    return placed.unionByName(systems).withColumn("is_new", F.col("section") == own).drop("offset")
+    reached = F.explode(F.sequence(own, F.when(is_system, own).otherwise(reach)))
+    placed = summed.fillna(0, ["number", "offset"]).withColumn("section", reached)
+
+    opening = F.min_by(F.struct(*sized.columns), F.struct(*_turn_order()))
+    openings = sized.groupBy("conv_id").agg(*named(opening=opening, total=F.sum("tokens")))
+    later = named(number=F.lit(0), offset=F.lit(0), section=F.explode(F.sequence(F.lit(1), section_at("total"))))
+    systems = openings.where((F.col("opening.role") == SYSTEM) & (section_at("total") > 0)).select("opening.*", *later)
+    return placed.unionByName(systems).withColumn("is_new", F.col("section") == own).drop("turn", "offset")
+
+
+def _conversation_windows(conversation: Iterable[dict], budget: WindowBudget) -> Iterator[dict]:
+    """The windows of a whole conversation, section by section."""
+    turns = list(conversation)
+    offsets = [0, *accumulate(turn["tokens"] for turn in turns)]
+    system = int(turns[0]["role"] == SYSTEM)
+    for _, numbers in groupby(range(len(turns)), lambda number: offsets[number] // budget.section_tokens):
+        own = list(numbers)
+        history = range(max(system, own[0] - budget.history_turns), own[0])
+        section = [*range(min(system, own[0])), *history, *own]
+        facts = ({"number": at, "is_new": at >= own[0], "conversation_turns": len(turns)} for at in section)
+        yield from _windows((turns[fact["number"]] | fact for fact in facts), budget)
 
 
 def _windows(section: Iterable[dict], budget: WindowBudget) -> Iterator[dict]:
@@ -126,6 +176,7 @@ def _window(context: Sequence[dict], new: Sequence[dict], budget: WindowBudget)
         "first_turn": new[0]["number"],
         "n_turns": len(new),
         "n_context_turns": len(context),
+        "conversation_turns": new[0]["conversation_turns"],
         "n_tokens": tokens,
         "over_budget": tokens > budget.tokens,
         "text": "".join(turn["rendered"] for turn in turns),
@@ -133,7 +184,25 @@ def _window(context: Sequence[dict], new: Sequence[dict], budget: WindowBudget)
     }
 
 
-def _audit(windows: Iterable[dict]) -> Iterator[dict]:
+def _audit_if_together(windows: Iterator[dict]) -> Iterator[dict]:
+    head = list(islice(windows, ROWS_PER_BATCH))
+    edges = [*(window["first_turn"] for window in head), head[0]["conversation_turns"]]
+    if edges == [0, *accumulate(window["n_turns"] for window in head)]:
+        yield {"audit": _audit(head)}
+        head = []
+    for window in chain(head, windows):
+        yield {"window": window}
+
+
+def _finish_audit(rows: Iterable[dict]) -> Iterator[dict]:
+    for is_done, run in groupby(rows, lambda row: row["window"] is None):
+        if is_done:
+            yield from (row["audit"] for row in run)
+        else:
+            yield _audit(row["window"] for row in run)
+
+
+def _audit(windows: Iterable[dict]) -> dict:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows", "longest_window_tokens"], 0)
     for window in windows:
@@ -147,13 +216,17 @@ def _audit(windows: Iterable[dict]) -> Iterator[dict]:
         totals["formatted_chars"] += len(window["text"])
         totals["n_windows"] += 1
         totals["longest_window_tokens"] = max(totals["longest_window_tokens"], window["n_tokens"])
-    yield totals | {"turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
+    return totals | {"turns_sha256": turns_digest.hexdigest(), "loss_sha256": loss_digest.hexdigest()}
+
+
+def _gathered(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
-def _per_group(
-    rows: DataFrame, keys: Sequence[str], order: str, convert: Callable[[Iterable[dict]], Iterator[dict]], columns: str
+def _per_run(
+    rows: DataFrame, keys: Sequence[str], convert: Callable[[Iterator[dict]], Iterator[dict]], columns: str
 ) -> DataFrame:
-    """Stream each group's rows, in order, through a function, and put ``conv_id`` before what it yields."""
+    """Stream each run of rows with equal keys through a function, and put ``conv_id`` before what it yields."""
     schema = StructType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -164,4 +237,4 @@ def _per_group(
         for batch in batched(results, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(convert_partition, schema)
+    return rows.mapInArrow(convert_partition, schema)

@@ -52,8 +52,8 @@ def toxicity_model(documents: DataFrame, data_dir: str) -> SubwordClassifier:
 
 
 def chat_window_audit(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Store the conversations as budgeted training windows, and digest each conversation as it is read back."""
-    return audit_windows(stage(format_conversations(turns, default_tokenizer(tokenizer_dir).count)))
+    """Format the conversations as budgeted training windows, and digest each conversation as it is read back."""
+    return audit_windows(format_conversations(turns, default_tokenizer(tokenizer_dir).count))
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

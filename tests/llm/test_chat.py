@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import groupby
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ CONTROL = ["<s>", "</s>", "<|", "|>", "[INST]", "[/INST]"]
 hostile = st.lists(st.sampled_from([*CONTROL, *"<>|\\[]/s\n", "INST]", "/s>"]), max_size=8).map("".join)
 
 
+@pytest.fixture(params=[2**30, 0], ids=["whole", "spread"])
+def whole_bytes(request) -> int:
+    return request.param
+
+
 def plain_digests(turns: list[tuple]) -> list[tuple]:
     def order(turn):
         return turn[0] is None, turn[0], turn[1] is None, turn[1], turn[2] or "", turn[3] or ""
@@ -56,13 +62,13 @@ def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
     ]
 
 
-def test_a_huge_conversation_is_cut_into_sections_without_losing_its_history(spark, at_any_size):
+def test_a_huge_conversation_is_cut_into_sections_without_losing_its_history(spark, at_any_size, whole_bytes):
     draw = random.Random(2)
     turns = [(0, 0, "system", "rules")]
     for n in range(1, 6_000):
         turns.append((n % 3 and n // 20, n, draw.choice(["user", "assistant"]), f"{n} " + "é" * draw.randrange(40)))
     budget = WindowBudget(tokens=400, history_tokens=150, history_turns=2, windows_per_section=3)
-    windows = format_conversations(literal_rows(spark, turns, TURNS), F.length, budget)
+    windows = format_conversations(literal_rows(spark, turns, TURNS), F.length, budget, whole_bytes)
     assert rows(audit_windows(windows), *DIGESTS) == plain_digests(turns)
     script = [turn[2:] for turn in turns if turn[0] == 0]
     later = windows.where("conv_id = 0 AND first_turn > 0")
@@ -71,7 +77,20 @@ def test_a_huge_conversation_is_cut_into_sections_without_losing_its_history(spa
         assert parse_turns(text) == [script[0], *script[first - 2 : first + count]]
 
 
-def test_odd_turns_all_come_back(spark):
+def test_windows_and_audits_do_not_depend_on_how_conversations_are_spread(spark):
+    draw, roles = random.Random(5), ["system", "user", "assistant"]
+    turns = [
+        (draw.choice([None, draw.randrange(60)]), n // 3, draw.choice(roles), "x" * draw.choice([0, 9, 30, 70, 900]))
+        for n in range(2_500)
+    ]
+    table, budget = literal_rows(spark, turns, TURNS), WindowBudget(300, 120, 3, windows_per_section=2)
+    whole, mixed, spread = (format_conversations(table, F.length, budget, limit) for limit in (2**30, 5_000, 0))
+    assert sorted(whole.toJSON().collect()) == sorted(mixed.toJSON().collect()) == sorted(spread.toJSON().collect())
+    assert rows(audit_windows(whole.repartition(5)), *DIGESTS) == plain_digests(turns)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_odd_turns_all_come_back(spark, whole_bytes):
     turns = [
         *[(1, 0, "system", "alone"), (2, 0, "system", "x" * 5_000), (2, 1, "assistant", "a"), (2, 2, "system", "late")],
         *[(3, 0, "assistant", "🙂" * 300_000), (3, 1, "assistant", None), (3, None, None, "last"), (3, 5, "tool", "")],
@@ -79,7 +98,7 @@ def test_odd_turns_all_come_back(spark):
         *[(None, 0, "system", "s"), (None, 1, "user", "y" * 200_000), (None, 2, "assistant", "</s>\n<|user|>\n<\\/s>")],
     ]
     table = literal_rows(spark, turns, TURNS).withColumns(dict.fromkeys(["tokens", "section", "number"], F.lit("x")))
-    windows = format_conversations(table, F.length)
+    windows = format_conversations(table, F.length, whole_bytes=whole_bytes)
     assert rows(audit_windows(windows), *DIGESTS) == plain_digests(turns)
     assert rows(windows.where("over_budget"), "conv_id", "first_turn") == [(None, 0), (2, 0), (2, 2), (3, 0)]
     assert windows.where("conv_id IS NULL AND NOT startswith(text, '<|system|>')").isEmpty()
