@@ -36,6 +36,11 @@ def rounded_rate(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.call_function("div", part * 20_000 + whole, whole * 2) / 10_000)
 
 
+def rounded_rate_sql(part: str, whole: str) -> str:
+    """``rounded_rate`` of two named columns, for the text of a view."""
+    return f"if({whole} > 0, (({part} * 20000 + {whole}) div ({whole} * 2)) / 10000, NULL)"
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with false in place of null."""
     return condition.eqNullSafe(True)

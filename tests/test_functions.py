@@ -92,7 +92,10 @@ def test_cents_round_halves_away_from_zero(check):
 
 
 def test_rates_round_ties_up(check):
-    check(lambda whole: numbers.rounded_rate(F.lit(57), whole), "long", {800: 0.0713, 57: 1.0, 171: 0.3333, 0: None})
+    rates = {800: 0.0713, 57: 1.0, 171: 0.3333, 0: None}
+    check(lambda whole: numbers.rounded_rate(F.lit(57), whole), "long", rates)
+    for whole, rate in rates.items():
+        check(lambda _: F.expr(numbers.rounded_rate_sql("57L", f"{whole}L")), "long", {whole: rate})
 
 
 def test_integer_division_floors_over_the_whole_range(check):
