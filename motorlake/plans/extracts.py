@@ -28,12 +28,15 @@ def extract_times(extracts: DataFrame) -> list[datetime]:
 def accepted_rows(extracts: DataFrame) -> DataFrame:
     """One row per policy and extract, leaving out rows without a key and keys whose rows disagree.
 
-    A key's rows are all equal exactly when its least and greatest are, and those can be found before the shuffle.
+    A key's rows agree if their least and greatest 64-bit hashes do, so each task passes on one row per key. Two rows
+    that differ are taken for equal once in 2 ** 64 times.
     """
-    row = F.struct(*KEYLESS_POLICIES.names)
-    keys = extracts.where("policy_id IS NOT NULL").groupBy(*EXTRACT_KEY)
-    extremes = keys.agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
-    return extremes.where("least = greatest").select("policy_id", "least.*", EXTRACT)
+    names = KEYLESS_POLICIES.names
+    # The hash skips nulls, so it would not see a value move into an empty column beside it.
+    digest = F.xxhash64(*names, *map(F.isnull, names))
+    keys = extracts.where("policy_id IS NOT NULL").withColumn("digest", digest).groupBy(*EXTRACT_KEY)
+    merged = keys.agg(F.any_value(F.struct(*names)).alias("row"), (F.min("digest") == F.max("digest")).alias("agreed"))
+    return merged.where("agreed").select("policy_id", "row.*", EXTRACT)
 
 
 def rejected_rows(extracts: DataFrame, accepted: DataFrame) -> DataFrame:
