@@ -30,21 +30,27 @@ def load_dimension(warehouse: Warehouse, policies: DataFrame, dimension: Dimensi
 
     Null or repeated policy keys, or a time before that of the last load, would corrupt it and stop the load.
     """
-    return warehouse.update_history(dimension.name, lambda stored: _load(stored, policies, dimension, as_of))
+    require_key(policies, "policy_id")
+    return _load_table(warehouse, policies, dimension, as_of)
 
 
 def load_dimension_folder(path: str, policies: DataFrame, dimension: Dimension, as_of: datetime) -> DataFrame:
     """As ``load_dimension``, for a dimension that is kept in a folder and has no name in the catalog."""
     spark = policies.sparkSession
     stored = HistoryFolder(SwapFolder(spark, files.qualified(spark, path)))
+    require_key(policies, "policy_id")
     _load(stored, policies, dimension, as_of)
     return spark.sql(stored.query())
 
 
 def load_policyholders(warehouse: Warehouse, policies: DataFrame, as_of: datetime) -> DataFrame:
     """Load the dimension of people, and set aside the policies that name none."""
-    warehouse.replace(WITHOUT_PERSON, policies.where("person_id IS NULL"))
-    return load_dimension(warehouse, policies, POLICYHOLDER, as_of)
+    stored, _ = run_together(
+        warehouse.spark,
+        lambda: load_dimension(warehouse, policies, POLICYHOLDER, as_of),
+        lambda: warehouse.replace(WITHOUT_PERSON, policies.where("person_id IS NULL")),
+    )
+    return stored
 
 
 def store_by_day(warehouse: Warehouse, name: str, readings: DataFrame, gather: bool = True) -> DataFrame:
@@ -69,7 +75,8 @@ def load_star(
 
     def load_book() -> DataFrame:
         load_policyholders(warehouse, policies, as_of)
-        vehicles = load_dimension(warehouse, policies, VEHICLE, as_of)
+        # That load has checked the policy keys.
+        vehicles = _load_table(warehouse, policies, VEHICLE, as_of)
         return warehouse.replace(FACT_CLAIMS, claims_fact(claims, vehicles))
 
     run_together(warehouse.spark, load_book, lambda: store_by_day(warehouse, FACT_TELEMATICS, readings, gather_days))
@@ -82,9 +89,12 @@ def star_report(warehouse: Warehouse) -> DataFrame:
     return stack({name: count_where(warehouse.read(name), **counted) for name, counted in checks.items()}, "table_name")
 
 
+def _load_table(warehouse: Warehouse, policies: DataFrame, dimension: Dimension, as_of: datetime) -> DataFrame:
+    return warehouse.update_history(dimension.name, lambda stored: _load(stored, policies, dimension, as_of))
+
+
 def _load(stored: HistoryFolder, policies: DataFrame, dimension: Dimension, as_of: datetime) -> None:
     stored.require_in_order(as_of)
-    require_key(policies, "policy_id")
     tonight = snapshot(policies, dimension)
     if stored.exists():
         stored.store(revise(stored.current(), stored.closed(), tonight, dimension, as_of), as_of)
