@@ -123,3 +123,17 @@ def rewind(history: DataFrame, moment: Column) -> DataFrame:
     end = F.when(F.col("effective_end") < moment, F.col("effective_end"))
     earlier = history.where(F.col("effective_start") < moment)
     return earlier.withColumns({"effective_end": end, "is_current": end.isNull()})
+
+
+def corrections(history: DataFrame, sightings: DataFrame, dimension: Dimension, time: str, since: Column) -> DataFrame:
+    """The versions of a sound history that differ once it is wound back to ``since`` and given all sightings from then.
+
+    A version that no longer exists has nothing but its key and number. Those that ended earlier are not looked at.
+    """
+    identity = [dimension.key, "version_no"]
+    values = F.struct(*(name for name in history.columns if name not in identity))
+    unsettled = history.where(~is_true(F.col("effective_end") < since))
+    reopened = rewind(unsettled, since).withColumn("is_current", F.lit(True))
+    revised = apply_snapshots(reopened, sightings, dimension, time).select(*identity, values.alias("_new"))
+    compared = revised.join(unsettled.select(*identity, values.alias("_old")), identity, "full")
+    return compared.where("_new IS DISTINCT FROM _old").select(*identity, "_new.*").select(*history.columns)

@@ -4,37 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.times import epoch_day
-from motorlake.operators.scd2 import apply_snapshots, rewind
+from motorlake.operators.joins import prefilter
+from motorlake.operators.scd2 import corrections
 from motorlake.plans.extracts import EXTRACT, clean_extracts
 from motorlake.plans.star import VEHICLE
 from motorlake.schemas import BIGINT, POLICY_EXTRACTS, VEHICLE_HISTORY, schema_of
-from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, Publish, StateTable, drain
+from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, MergedTable, Publish, drain
+
+# A version as the micro-batch numbered ``revision`` left it.
+REVISED_VERSIONS = schema_of(*VEHICLE_HISTORY, revision=BIGINT)
+LAST_REVISIONS = """SELECT policy_id, version.*, version_no, revision FROM (
+    SELECT policy_id, version_no, max(revision) AS revision,
+        max_by(struct(* EXCEPT (policy_id, version_no, revision)), revision) AS version
+    FROM {rows} GROUP BY policy_id, version_no)"""
 
 
 def track_vehicle_history(extracts: DataFrame, folder: str, publish: Publish | None = None) -> DataFrame:
     """Keep the history in ``folder`` up to date, and return it.
 
     A late row can open a version in the past, or put an accepted row in doubt. So the extracts are kept, and each
-    micro-batch winds the history back to its earliest extract and applies the stored ones from there. An extract that
-    comes in order costs no more than an ordinary merge.
+    micro-batch winds its own policies back to its earliest extract and applies the stored ones from there. It writes
+    only the versions that this opens, changes or withdraws.
     """
-    received = BatchLog(extracts.sparkSession, f"{folder}/extracts", schema_of(*POLICY_EXTRACTS, event_day=BIGINT))
-    history = StateTable(extracts.sparkSession, f"{folder}/history", VEHICLE_HISTORY)
-    publish = publish or extracts.sparkSession.sql
+    spark = extracts.sparkSession
+    received = BatchLog(spark, f"{folder}/extracts", schema_of(*POLICY_EXTRACTS, event_day=BIGINT))
+    versions = MergedTable(spark, f"{folder}/versions", REVISED_VERSIONS, LAST_REVISIONS)
+    publish = publish or spark.sql
+
+    def history() -> str:
+        return f"SELECT * EXCEPT (revision) FROM ({versions.query()}) WHERE effective_start IS NOT NULL"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         received.add(batch.withColumn(DAY, epoch_day(F.unix_millis(EXTRACT))), batch_id)
-        history.update(batch_id, lambda known: _revised(known, received.read(), batch_id))
-        publish(history.query())
+        changed = _changed_versions(spark.sql(history()), received.read(), batch_id)
+        versions.upsert(changed.withColumn("revision", F.lit(batch_id).cast(BIGINT)), batch_id)
+        publish(history())
 
     drain(extracts, folder, apply)
-    return publish(history.query())
+    return publish(history())
 
 
-def _revised(history: DataFrame, received: DataFrame, batch_id: int) -> DataFrame:
-    earliest = received.where(F.col(BATCH) == batch_id).agg(F.unix_micros(F.min(EXTRACT))).first()[0]
+def _changed_versions(history: DataFrame, received: DataFrame, batch_id: int) -> DataFrame:
+    arrived = received.where(F.col(BATCH) == batch_id)
+    earliest = arrived.agg(F.unix_micros(F.min(EXTRACT))).first()[0]
     if earliest is None:
-        return history
+        return history.limit(0)
     since = F.timestamp_micros(F.lit(earliest))
     recent = received.where((F.col(DAY) >= epoch_day(F.unix_millis(since))) & (F.col(EXTRACT) >= since))
-    return apply_snapshots(rewind(history, since), clean_extracts(recent, born_by=None), VEHICLE, EXTRACT)
+    if batch_id > 0:
+        # Both sides pass the same filter, so a policy that passes needlessly is worked out as it was.
+        history, recent = (prefilter(rows, arrived, [VEHICLE.key]) for rows in (history, recent))
+    return corrections(history, clean_extracts(recent, born_by=None), VEHICLE, EXTRACT, since)
