@@ -2,6 +2,9 @@
 
 A source is taken whole as often as its target allows. For the budget that remains, its documents are counted by exact
 length, a bounded knapsack says how many of each length to take, and a seeded draw says which.
+
+All this is worked out on sizes and draws alone. It ends in one cutoff for the draws of each source and length, so the
+documents themselves are never sorted, and are not shuffled either while the cutoffs are few enough to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,8 +19,11 @@ from motorlake.functions.draws import uniform
 from motorlake.llm.knapsack import fit_budget
 from motorlake.llm.rows import packed, shuffle_partitions, unpacked
 from motorlake.operators.joins import join_stored
+from motorlake.operators.ordered import KeyOrder, before
 from motorlake.sources.staging import Scratch, stage
 
+LENGTH_KEY = ["source", "size"]
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -56,19 +62,14 @@ def plan_mixture(documents: DataFrame, size: Column, mixture: Mixture) -> DataFr
         size=F.greatest(size.cast("long"), F.lit(0)),
         draw=uniform(mixture.seed, "mixture", "doc_id", F.when(F.isnull("doc_id"), F.struct("*").cast("string"))),
     )
-    # Documents of one source and length are ranked within slices of their draws, so no task ranks them all.
-    rows = rows.withColumn("slice", F.floor(F.col("draw") * shuffle_partitions(rows)))
-    cell = ["source", "size", "slice"]
     with Scratch(documents.sparkSession) as scratch:
-        cells = scratch.stage(rows.groupBy(*cell).count())
-        quotas = scratch.stage(_length_quotas(cells, mixture))
-        earlier = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-        left = F.col("quota") - F.zeroifnull(F.sum("count").over(earlier))
-        shares = stage(join_stored(cells, quotas, ["source", "size"], "inner").withColumn("quota", left).drop("count"))
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("draw", F.xxhash64(F.col("row").cast("string"))))
-    copies = F.col("passes") + (rank <= F.col("quota")).cast("int")
+        cutoffs = stage(_cutoffs(scratch.stage(rows.drop("row")), mixture, scratch))
+    placed = join_stored(rows, cutoffs, LENGTH_KEY).withColumn("drawn", F.col("draw") < F.col("cutoff"))
+    if not cutoffs.where("ties > 0").isEmpty():
+        is_tied = F.expr("draw = cutoff AND ties > 0")
+        placed = placed.where(~is_tied).unionByName(_break_ties(placed.where(is_tied)))
     facts = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unpacked(rows.join(shares, cell), **facts, copies=copies)
+    return unpacked(placed, **facts, copies=F.col("passes") + F.col("drawn").cast("int"))
 
 
 def mix_sources(documents: DataFrame, size: Column, mixture: Mixture) -> DataFrame:
@@ -98,6 +99,38 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+def _cutoffs(draws: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFrame:
+    """Per source and length: the draws below ``cutoff`` are taken once more, and ``ties`` of those equal to it.
+
+    The draws are counted in slices, and only the slice in which a quota runs out is sorted.
+    """
+    sliced = draws.withColumn("slice", F.floor(F.col("draw") * shuffle_partitions(draws)))
+    cells = scratch.stage(sliced.groupBy(*LENGTH_KEY, "slice").count())
+    quotas = scratch.stage(_length_quotas(cells, mixture))
+    last_cells = _where_quota_ends(cells.join(quotas.select(*LENGTH_KEY, "quota"), LENGTH_KEY), "slice")
+    near = join_stored(sliced, scratch.stage(last_cells), [*LENGTH_KEY, "slice"], "inner")
+    ends = _where_quota_ends(near.groupBy(*LENGTH_KEY, "quota", "draw").count(), "draw")
+    ends = ends.withColumnsRenamed({"draw": "cutoff", "quota": "ties"})
+    return quotas.drop("quota").join(ends, LENGTH_KEY, "left").fillna({"cutoff": 1.0, "ties": 0})
+
+
+def _where_quota_ends(counts: DataFrame, order: str) -> DataFrame:
+    """Of each length's counts in this order, the first that its ``quota`` does not cover, with what is left of that."""
+    earlier = Window.partitionBy(*LENGTH_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    left = counts.withColumn("quota", F.col("quota") - F.zeroifnull(F.sum("count").over(earlier)))
+    return left.where("quota >= 0 AND quota < count").drop("count")
+
+
+def _break_ties(tied: DataFrame) -> DataFrame:
+    """Of the rows that share the id at a cutoff, mark ``ties`` as ``drawn``, in an order that their values fix."""
+    # Positions part equal rows, so that these too can be ranked by many tasks. They are not repeatable unless stored.
+    stored = stage(tied.withColumn("position", F.monotonically_increasing_id()))
+    by_values = F.shiftrightunsigned(F.xxhash64(F.col("row").cast("string")), 32)
+    order = KeyOrder(stored, LENGTH_KEY, [by_values + uniform(0, "ties", "position"), F.col("position")])
+    ranked = order.scan(stored, rank=before(F.sum, F.lit(1)))
+    return ranked.withColumn("drawn", F.zeroifnull("rank") < F.col("ties")).drop("position", "rank")
+
+
 def _length_quotas(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source and length: the whole ``passes`` over the source, and the ``quota`` of documents taken once more.
 
@@ -114,7 +147,7 @@ def _length_quotas(cells: DataFrame, mixture: Mixture) -> DataFrame:
         problems = zip(lengths, counts, budgets.to_pylist(), seeds.to_pylist())
         return pa.array([fit(a.values.to_numpy(), b.values.to_numpy(), *rest) for a, b, *rest in problems])
 
-    lengths = cells.groupBy("source", "size").agg(F.sum("count").alias("count"))
+    lengths = cells.groupBy(*LENGTH_KEY).agg(F.sum("count").alias("count"))
     sources = lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     histograms = lengths.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("size", "count"))).alias("bins"))
     passes = F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int")
