@@ -51,24 +51,29 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     robust Mahalanobis ``distance`` from their group, and the ``scope`` of that group. ``kept`` is false if a fixed
     rule failed or the distance is too great.
 
-    A null language or source is a value of its own. Documents with equal statistics count once in an estimate, so a
-    mass of copies cannot capture it. If even the corpus has fewer than ``least_group`` of them, distance and scope
-    are null and the fixed rules decide alone. Other columns are ignored.
+    A null language or source is a value of its own. Every different text of a group counts once in its estimate, so a
+    mass of exact copies cannot capture it. If even the corpus has fewer than ``least_group`` such texts, distance and
+    scope are null and the fixed rules decide alone. Other columns are ignored.
     """
     spark = documents.sparkSession
     too_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeated_percent * F.col("n_words")
     labels = named(lang=F.col("lang").cast("string"), source=F.col("source").cast("string"))
-    counted = documents.select("doc_id", *labels, text_statistics(F.col("text")).alias("counts"))
+    measures = named(text_hash=F.xxhash64("text"), counts=text_statistics(F.col("text")))
+    counted = documents.select("doc_id", *labels, *measures)
     counted = stage(
-        counted.select("doc_id", "lang", "source", "counts.*")
+        counted.select("doc_id", "lang", "source", "text_hash", "counts.*")
         .withColumn("base_failed", (F.col("n_words") < max(1, rules.least_words)) | too_repetitive)
         .withColumns({axis: _coordinate(*rule) for axis, rule in AXES.items()})
     )
     with Scratch(spark) as scratch:
-        groups = F.explode(F.array(*map(_group, SCOPES))).alias("group")
-        points = scratch.stage(counted.where("NOT base_failed").select(groups, *AXES).distinct())
         estimates = fit_estimates(
-            points, list(AXES), scratch, support=rules.support, least_spread=STEPS, least_points=rules.least_group
+            scratch.stage(_points(counted)),
+            list(AXES),
+            scratch,
+            support=rules.support,
+            least_spread=STEPS,
+            least_points=rules.least_group,
+            weight="texts",
         )
         chosen = stage(_narrowest_estimates(counted, estimates))
     compared = join_stored(counted.withColumn("own_group", _group("source")), chosen, ["own_group"])
@@ -88,6 +93,13 @@ def _group(scope: str) -> Column:
     return F.struct(*named(scope=F.lit(scope), **labels))
 
 
+def _points(counted: DataFrame) -> DataFrame:
+    """Each group's points, with the number of different ``texts`` that lie on each."""
+    groups = F.explode(F.array(*map(_group, SCOPES))).alias("group")
+    different = counted.where("NOT base_failed").select(groups, "text_hash", *AXES).distinct()
+    return different.groupBy("group", *AXES).agg(F.count("*").alias("texts"))
+
+
 def _narrowest_estimates(counted: DataFrame, estimates: DataFrame) -> DataFrame:
     """For each language and source, the estimate of the first scope that has one."""
     choices = F.posexplode(F.array(*map(_group, SCOPES))).alias("width", "group")

@@ -4,7 +4,7 @@ A concentration step refits a group on the rows nearest to its last estimate, wh
 a step is one aggregation over all rows: moments are summed per thin shell of distance, and shells are then taken from
 the inside out until the support is full. No task holds a group's rows, only its bounded list of shells.
 
-Points have whole coordinates, so their sums are exact and no estimate depends on the partitioning.
+Points have whole coordinates and weights, so their sums are exact and no estimate depends on the partitioning.
 """
 
 from collections.abc import Sequence
@@ -51,14 +51,24 @@ def squared_distance(axes: Sequence[str]) -> Column:
 
 
 def fit_estimates(
-    points: DataFrame, axes: Sequence[str], scratch: Scratch, *, support: float, least_spread: float, least_points: int
+    points: DataFrame,
+    axes: Sequence[str],
+    scratch: Scratch,
+    *,
+    support: float,
+    least_spread: float,
+    least_points: int,
+    weight: str | None = None,
 ) -> DataFrame:
     """The reweighted ``estimate`` of each ``group`` that has ``least_points``, staged in ``scratch``.
 
     ``points`` is a stored table with a non-null ``group`` and the axes. Each group is concentrated on the ``support``
     share of its points from two starts, the classical estimate and the ball around the median, and the lesser
     determinant wins. Every variance is raised by ``least_spread`` squared, so constant axes leave it regular.
+
+    ``weight`` names a column of positive whole numbers. A row counts as so many points, or as one without it.
     """
+    points = points.select("group", *axes, (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight"))
     fit = ["group", "start"]
     concentrated = _estimator(len(axes), support, consistency_factor(support, len(axes)), least_spread)
     fits = scratch.stage(_starts(points, axes, least_spread, least_points))
@@ -84,7 +94,8 @@ def fit_estimates(
 def _starts(points: DataFrame, axes: Sequence[str], least_spread: float, least_points: int) -> DataFrame:
     """Under a whitening of zeros all points tie, so the step from it gives the classical estimate."""
     quartiles = points.groupBy("group").agg(
-        F.count("*").alias("points"), *(F.percentile(axis, [0.25, 0.5, 0.75]).alias(axis) for axis in axes)
+        F.sum("_weight").alias("points"),
+        *(F.percentile(axis, [0.25, 0.5, 0.75], F.col("_weight")).alias(axis) for axis in axes),
     )
     scales = {axis: f"start / hypot(({axis}[2] - {axis}[0]) / {QUARTILE_SPREAD}, {least_spread})" for axis in axes}
     estimate = F.struct(
@@ -97,9 +108,9 @@ def _starts(points: DataFrame, axes: Sequence[str], least_spread: float, least_p
 
 
 def _shells(points: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    """Per fit, the sums of products of 1 and the axes in each shell, innermost first."""
+    """Per fit, the weighted sums of products of 1 and the axes in each shell, innermost first."""
     factors = ["1L", *(f"bigint({axis})" for axis in axes)]
-    sums = F.expr(f"array({', '.join(f'sum({a} * {b})' for i, a in enumerate(factors) for b in factors[i:])})")
+    sums = F.array(*(F.expr(f"sum(_weight * {a} * {b})") for i, a in enumerate(factors) for b in factors[i:]))
     shell = F.floor(F.log2(1 + squared_distance(axes)) * SHELLS_PER_DOUBLING).alias("shell")
     summed = points.groupBy(*keys, "estimate.log_determinant", shell).agg(sums.alias("sums"))
     ordered = F.sort_array(F.collect_list(F.struct("shell", "sums")))["sums"]

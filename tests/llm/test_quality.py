@@ -56,6 +56,18 @@ def test_estimates_ignore_a_large_cluster_of_outliers(spark, at_any_size):
         assert np.linalg.inv(whitening.T @ whitening)[:2, :2] == pytest.approx(covariance, rel=0.15)
 
 
+def test_a_weight_counts_as_so_many_rows(spark):
+    draw = np.random.default_rng(2)
+    cloud = [(round(x), round(y), int(draw.integers(1, 30)) if x > 0 else 1) for x, y in draw.normal(0, 50, (80, 2))]
+    repeated = [("repeated", x, y, 1) for x, y, n in cloud for _ in range(n)]
+    points = [("weighted", *point) for point in cloud] + repeated
+    table = literal_rows(spark, points, "group string, x int, y int, n int")
+    with Scratch(spark) as scratch:
+        fits = fit_estimates(table, ["x", "y"], scratch, support=0.6, least_spread=1, least_points=100, weight="n")
+        estimates = dict(rows(fits.selectExpr("group", "to_json(estimate)")))
+    assert estimates["weighted"] == estimates["repeated"]
+
+
 def test_a_document_is_judged_by_its_own_source_despite_a_mass_of_copies(spark):
     plain = [(n, prose(n, 60 + n), "en", "plain") for n in range(150)]
     loud = [(1_000 + n, prose(-n, 60 + n).upper(), "en", None) for n in range(150)]
@@ -66,6 +78,27 @@ def test_a_document_is_judged_by_its_own_source_despite_a_mass_of_copies(spark):
     assert {scope for *_, scope in judged} == {"source"}
 
 
+def reordered(text, seed):
+    return " ".join(np.random.default_rng(seed).permutation(text.split()))
+
+
+def test_different_texts_with_equal_statistics_all_count(spark):
+    # Made up for the test: 900 clean texts on 30 points, and a quarter of junk in which symbols replace spaces.
+    clean = [(n, reordered(prose(n % 30, 100), n)) for n in range(900)]
+    junk = [(1_000 + n, prose(-n, 100).replace(" ", "$$$ ", 40 + n % 50)) for n in range(300)]
+    judged = rows(judge_quality(documents(spark, clean + junk)), "doc_id", "kept", "base_failed")
+    assert not any(base_failed for *_, base_failed in judged)
+    assert [doc_id for doc_id, kept, _ in judged if kept] == list(range(900))
+
+
+def test_a_group_is_as_large_as_its_number_of_different_texts(spark):
+    different = [reordered(prose("shared", 100), n) for n in range(100)]
+    enough = [(n, text, "en", "enough") for n, text in enumerate(different)]
+    copied = [(100 + n, text, "de", f"mirror {n // 99}") for n, text in enumerate(different[:99] * 2)]
+    judged = rows(judge_quality(documents(spark, enough + copied)), "doc_id", "scope")
+    assert [scope for _, scope in judged] == ["source"] * 100 + ["corpus"] * 198
+
+
 def test_the_sample_is_counted_exactly_and_judged_as_labelled(spark, data_dir, sample):
     judged = {row["doc_id"]: row for row in queries.quality_outliers(spark, data_dir).toArrow().to_pylist()}
     for document in sample("documents"):
