@@ -29,12 +29,6 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes of all files under a folder."""
-    system, path = _resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file. It fails if the file exists."""
     system, path = _resolve(spark, location)

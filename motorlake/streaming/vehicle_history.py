@@ -9,10 +9,10 @@ from motorlake.operators.scd2 import corrections
 from motorlake.plans.extracts import EXTRACT, clean_extracts
 from motorlake.plans.star import VEHICLE
 from motorlake.schemas import BIGINT, POLICY_EXTRACTS, VEHICLE_HISTORY, schema_of
-from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, MergedTable, Publish, drain
+from motorlake.streaming.micro_batches import BATCH, DAY, BatchLog, Publish, drain, refuse_earlier_layout
 
 # A version as the micro-batch numbered ``revision`` left it.
-REVISED_VERSIONS = schema_of(*VEHICLE_HISTORY, revision=BIGINT)
+REVISED_VERSIONS = schema_of(*VEHICLE_HISTORY, revision=BIGINT, event_day=BIGINT)
 LAST_REVISIONS = """SELECT policy_id, version.*, version_no, revision FROM (
     SELECT policy_id, version_no, max(revision) AS revision,
         max_by(struct(* EXCEPT (policy_id, version_no, revision)), revision) AS version
@@ -23,21 +23,25 @@ def track_vehicle_history(extracts: DataFrame, folder: str, publish: Publish | N
     """Keep the history in ``folder`` up to date, and return it.
 
     A late row can open a version in the past, or put an accepted row in doubt. So the extracts are kept, and each
-    micro-batch winds its own policies back to its earliest extract and applies the stored ones from there. It writes
-    only the versions that this opens, changes or withdraws.
+    micro-batch winds its own policies back to its earliest extract and applies the stored ones from there. It logs
+    only the versions that this opens, changes or withdraws, and the history is the last revision of each.
     """
     spark = extracts.sparkSession
     received = BatchLog(spark, f"{folder}/extracts", schema_of(*POLICY_EXTRACTS, event_day=BIGINT))
-    versions = MergedTable(spark, f"{folder}/versions", REVISED_VERSIONS, LAST_REVISIONS)
+    versions = BatchLog(spark, f"{folder}/versions", REVISED_VERSIONS)
+    refuse_earlier_layout(spark, versions.folder)
     publish = publish or spark.sql
 
-    def history() -> str:
-        return f"SELECT * EXCEPT (revision) FROM ({versions.query()}) WHERE effective_start IS NOT NULL"
+    def history(before: int | None = None) -> str:
+        logged = versions.query() if before is None else f"SELECT * FROM ({versions.query()}) WHERE revision < {before}"
+        latest = LAST_REVISIONS.format(rows=f"({logged})")
+        return f"SELECT * EXCEPT (revision) FROM ({latest}) WHERE effective_start IS NOT NULL"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         received.add(batch.withColumn(DAY, epoch_day(F.unix_millis(EXTRACT))), batch_id)
-        changed = _changed_versions(spark.sql(history()), received.read(), batch_id)
-        versions.upsert(changed.withColumn("revision", F.lit(batch_id).cast(BIGINT)), batch_id)
+        changed = _changed_versions(spark.sql(history(before=batch_id)), received.read(), batch_id)
+        # Revisions are never read by day. Without one, those of a batch share a partition and appear together.
+        versions.add(changed.withColumns({"revision": F.lit(batch_id), DAY: F.lit(None).cast(BIGINT)}), batch_id)
         publish(history())
 
     drain(extracts, folder, apply)
