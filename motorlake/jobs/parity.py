@@ -1,10 +1,12 @@
 """Checking one build of the warehouse against another, row by row, such as before a change of the cleaning rules."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorlake.concurrency import run_together
 from motorlake.functions.times import as_utc
@@ -15,6 +17,7 @@ from motorlake.operators.comparison import row_tally
 from motorlake.plans.policies import FROZEN_MEDIANS, clean_policies
 from motorlake.plans.readings import clean_readings, conform_readings
 from motorlake.plans.star import POLICYHOLDER, VEHICLE
+from motorlake.sources.swap_folder import Buckets
 from motorlake.sources.tables import literal_rows
 from motorlake.sources.warehouse import Warehouse
 
@@ -22,6 +25,26 @@ CLEANED_TABLES = (BRONZE_READINGS, SILVER_READINGS, SILVER_POLICIES, POLICYHOLDE
 PARITY_REPORT = "parity_report"
 PARITY = "table_name string, rows_a long, rows_b long, common_rows long, only_a long, only_b long"
 
+# All that cleaning leaves unchanged, so that a busy device or the readings without a time still spread evenly.
+BUCKET_COLUMNS = ("device_id", "pid", "event_ms", "value")
+BUCKET_ROWS = 2_000_000
+# One report in this many is looked at to choose the buckets. They steer the layout, never the result.
+SAMPLE_EVERY = 1_000
+
+
+def reading_buckets(raw_telemetry: DataFrame, recover_times: bool = True) -> Buckets | None:
+    """Buckets that a task can count in memory. Their number is a power of two, so builds of like size agree on it.
+
+    There are none if the copies of one reading would hold up their task. Those are better counted where they lie.
+    """
+    sample = conform_readings(raw_telemetry.sample(1 / SAMPLE_EVERY, seed=0), recover_times)
+    copies = sample.groupBy(*BUCKET_COLUMNS).count()
+    total, most = ((count or 0) * SAMPLE_EVERY for count in copies.agg(F.sum("count"), F.max("count")).first())
+    cores = raw_telemetry.sparkSession.sparkContext.defaultParallelism
+    if most > max(BUCKET_ROWS, total / cores):
+        return None
+    return Buckets(2 ** math.ceil(math.log2(max(cores, total / BUCKET_ROWS))), BUCKET_COLUMNS)
+
 
 def build_cleaned_tables(
     warehouse: Warehouse,
@@ -31,11 +54,16 @@ def build_cleaned_tables(
     fill_values: Mapping[str, float | None] = FROZEN_MEDIANS,
     recover_times: bool = True,
 ) -> None:
-    """Store the tables that the cleaning rules decide, under the given rules."""
+    """Store the tables that the cleaning rules decide, under the given rules.
+
+    The readings are shuffled once, into buckets. Deduplicating them needs no further shuffle, nor does comparing them
+    with those of a build that has as many buckets.
+    """
 
     def readings() -> None:
-        bronze = warehouse.replace(BRONZE_READINGS, conform_readings(raw_telemetry, recover_times))
-        warehouse.replace(SILVER_READINGS, clean_readings(bronze))
+        buckets = reading_buckets(raw_telemetry, recover_times)
+        bronze = warehouse.replace(BRONZE_READINGS, conform_readings(raw_telemetry, recover_times), buckets=buckets)
+        warehouse.replace(SILVER_READINGS, clean_readings(bronze), buckets=buckets)
 
     def book() -> None:
         silver = warehouse.replace(SILVER_POLICIES, clean_policies(bronze_policies, as_utc(as_of).date(), fill_values))

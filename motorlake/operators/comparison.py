@@ -9,11 +9,17 @@ from motorlake.operators.audits import require, stack
 
 
 def row_tally(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Each distinct row of two tables with the same columns, and how often it occurs ``in_a`` and ``in_b``."""
+    """Each distinct row of two tables with the same columns, and how often it occurs ``in_a`` and ``in_b``.
+
+    Tables that are bucketed alike are counted bucket by bucket, without a shuffle.
+    """
     unlike = sorted(set(a.dtypes) ^ set(b.dtypes))
     require(not unlike, f"both tables have the same columns; they differ in {unlike}")
     counts = (F.count_if(F.col("_side") == side).alias(side) for side in ("in_a", "in_b"))
-    return stack({"in_a": a, "in_b": b}, "_side").groupBy(*a.columns).agg(*counts)
+    # A union keeps its inputs' buckets only if the columns no longer bear the names of their tables.
+    places = [f"_{place}" for place in range(len(a.columns))]
+    sides = {side: rows.select(*a.columns).toDF(*places) for side, rows in (("in_a", a), ("in_b", b))}
+    return stack(sides, "_side").groupBy(*places).agg(*counts).toDF(*a.columns, *sides)
 
 
 def key_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
