@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.numbers import is_finite
+from motorlake.sources.staging import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,12 @@ def with_amount_label(policies: DataFrame) -> DataFrame:
 
 def fit_propensity(labelled: DataFrame) -> PipelineModel:
     """A ridge logistic regression, fitted on the labelled policies that are not held out."""
-    return _fit(labelled, LogisticRegression(regParam=PROPENSITY_PENALTY, probabilityCol="chances"), prior=[0.0, 1.0])
+    regression = LogisticRegression(regParam=PROPENSITY_PENALTY, probabilityCol="chances")
+    *encoders, fitted = _fit(labelled, regression, prior=[0.0, 1.0]).stages
+    # The training summary holds the session, which cannot always be sent to tasks. A loaded model has no summary.
+    folder = f"{temporary_folder(labelled.sparkSession, 'model')}/fitted"
+    fitted.save(folder)
+    return PipelineModel([*encoders, fitted.load(folder)])
 
 
 def score_propensity(model: PipelineModel, policies: DataFrame) -> DataFrame:
